@@ -12,6 +12,7 @@ from registry_lake.operators.standardize import standardize
 from registry_lake.operators.timeline import rebuild
 from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES
 from registry_lake.sources.landing import LandingFolder
+from registry_lake.sources.parquet import read_spread
 from registry_lake.spec import TableSpec
 
 SCHEMAS = {
@@ -48,6 +49,10 @@ class Dataset:
         """A table as delivered."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """A table as delivered, for jobs that do much work on every row."""
+        return read_spread(self.spark, self.path(name), SCHEMAS[name])
+
     def snapshots(self, spec: TableSpec = ESTABLISHMENTS) -> list[date]:
         """The table's snapshot dates, oldest first: one a month, whatever the number of rows."""
         return sorted(row[0] for row in self.read(spec.name).select(SNAPSHOT).distinct().collect())
@@ -58,7 +63,7 @@ class Dataset:
 
     def silver(self, spec: TableSpec = ESTABLISHMENTS) -> DataFrame:
         """The cleaned rows of all snapshots."""
-        return clean_snapshots(self.read(spec.name), spec)
+        return clean_snapshots(self.spread(spec.name), spec)
 
     def gold(self, spec: TableSpec = ESTABLISHMENTS) -> DataFrame:
         """The current-state table after all snapshots, derived on the fly rather than stored."""
@@ -71,4 +76,4 @@ class Dataset:
     def lines(self) -> DataFrame:
         """The unpacked establishment files as ``(file_path, line_no, line)``."""
         line = F.decode("line_bytes", ESTABLISHMENTS.encoding)
-        return self.read("shard_lines").select("file_path", "line_no", line.alias("line"))
+        return self.spread("shard_lines").select("file_path", "line_no", line.alias("line"))

@@ -21,7 +21,8 @@ def compact_date(text: Column) -> Column:
 
 def digits_only(text: Column) -> Column:
     """The digits 0-9 of ``text``, which may leave an empty string."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+    # Most values are clean already, and searching them costs far less than rewriting them.
+    return F.when(text.rlike("[^0-9]"), F.regexp_replace(text, "[^0-9]+", "")).otherwise(text)
 
 
 def to_number(text: Column) -> Column:

@@ -1,10 +1,12 @@
 """Rule-driven cleaning: raw text in; typed, fingerprinted rows out. No shuffle, no lost rows."""
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from registry_lake.columns import HASH, IMPORTED_AT, UPDATED_AT
 from registry_lake.functions.cleaning import compact_date, normalize_text, row_hash
@@ -41,14 +43,27 @@ def _rule(applies_to: Callable[[StructField], bool], clean: Cleaner) -> Rule:
     }
 
 
-def apply_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Apply the rules in order, each to the result of the one before."""
+PARSE_DATES = by_prefix(DATE_PREFIX, compact_date)
+NORMALIZE_TEXT = by_type(StringType(), normalize_text)
+
+
+def apply_rules(rows: DataFrame, rules: Iterable[Rule], carry: Collection[str] = ()) -> DataFrame:
+    """Apply the rules in order, each to the result of the one before, sparing ``carry`` columns."""
     for rule in rules:
-        if replacements := rule(rows.schema):
+        columns = tuple(column for column in rows.schema if column.name not in carry)
+        if replacements := _replacements(rows.sparkSession.sparkContext, rule, columns):
             rows = rows.withColumns(replacements)
     return rows
 
 
+@lru_cache(maxsize=256)
+def _replacements(
+    context: SparkContext, rule: Rule, columns: tuple[StructField, ...]
+) -> dict[str, Column]:
+    """A wide table's expressions take thousands of JVM calls, so each context builds them once."""
+    return rule(StructType(list(columns)))
+
+
 def standardize(
     raw: DataFrame, spec: TableSpec, run_time: Column, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -58,18 +73,8 @@ def standardize(
     are therefore decoded as delivered, and case or padding never changes the fingerprint.
     The ``carry`` columns pass through untouched and stay out of the fingerprint.
     """
-
-    def sparing_carried(rule: Rule) -> Rule:
-        return lambda schema: {
-            name: value for name, value in rule(schema).items() if name not in carry
-        }
-
-    rules = [
-        by_prefix(DATE_PREFIX, compact_date),
-        *spec.rules,
-        by_type(StringType(), normalize_text),
-    ]
-    cleaned = apply_rules(raw.select(*spec.columns, *carry), map(sparing_carried, rules))
+    rules = [PARSE_DATES, *spec.rules, NORMALIZE_TEXT]
+    cleaned = apply_rules(raw.select(*spec.columns, *carry), rules, carry)
     content = [name for name in cleaned.columns if name not in carry]
     return cleaned.select(
         *content,
