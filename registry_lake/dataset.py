@@ -11,8 +11,9 @@ from registry_lake.functions.dates import scheduled_time
 from registry_lake.operators.standardize import standardize
 from registry_lake.operators.timeline import rebuild
 from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES
+from registry_lake.sources.filesystem import escape_glob
 from registry_lake.sources.landing import LandingFolder
-from registry_lake.sources.parquet import read_spread
+from registry_lake.sources.parquet import spread
 from registry_lake.spec import TableSpec
 
 SCHEMAS = {
@@ -51,7 +52,20 @@ class Dataset:
 
     def spread(self, name: str) -> DataFrame:
         """A table as delivered, for jobs that do much work on every row."""
-        return read_spread(self.spark, self.path(name), SCHEMAS[name])
+        return spread(self.read(name), self.path(name))
+
+    def stream(self, name: str = ESTABLISHMENTS.name, **options: str | int) -> DataFrame:
+        """A table as a stream of its files, with its declared schema.
+
+        ``options`` go to Spark's file source; ``maxBytesPerTrigger``, for one, bounds a batch.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        # Given as a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(f"{escape_glob(self.folder)}/{name}[.]parquet")
+
+    def spread_stream(self, name: str = ESTABLISHMENTS.name) -> DataFrame:
+        """A table as a stream, for jobs that do much work on every row."""
+        return spread(self.stream(name), self.path(name))
 
     def snapshots(self, spec: TableSpec = ESTABLISHMENTS) -> list[date]:
         """The table's snapshot dates, oldest first: one a month, whatever the number of rows."""

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 HASH_SEPARATOR = "||"
 
+# The accented capitals of ISO-8859-1 and, beneath each, the letter without its accent.
+ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
+STRIPPED = "AAAAAACEEEEIIIINOOOOOUUUUY"
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches. ``$`` would also accept a trailing LF or U+0085."""
@@ -35,6 +39,11 @@ def normalize_text(text: Column) -> Column:
     return F.trim(F.upper(text))
 
 
+def plain_letters(text: Column) -> Column:
+    """The letters and digits of upper-case text, without accents, for comparing spellings."""
+    return F.regexp_replace(F.translate(text, ACCENTED, STRIPPED), r"[^\p{L}\p{N}]+", "")
+
+
 def decode_codes(code: Column, names: Mapping[str, str], default: str) -> Column:
     """The name of exactly this code, or ``default`` for every other value and for null."""
     known = [F.when(code == value, name) for value, name in names.items()]

@@ -75,6 +75,6 @@ def activity_division() -> Column:
 
 def activity_codes() -> Column:
     """The distinct well-formed codes among the main and the secondary activities."""
-    listed = F.concat_ws(",", "cnae_fiscal_principal", "cnae_fiscal_secundaria")
+    listed = F.concat_ws(",", main_activity(), "cnae_fiscal_secundaria")
     item = rf"(?:\A|,) *+({ACTIVITY_CODE}) *+(?=,|\z)"
     return F.array_distinct(F.regexp_extract_all(listed, F.lit(item)))

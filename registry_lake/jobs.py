@@ -25,10 +25,13 @@ _JOBS = (
     labels.classify_municipalities,
     gold.gold_initial_load,
     gold.gold_establishments,
+    gold.gold_bucketed_upsert,
     gold.gold_municipalities,
     gold.gold_replay,
     gold.gold_rollback,
     gold.gold_backfill,
+    gold.gold_corrections,
+    gold.gold_additions,
     gold.change_counts,
     monthly.monthly_refresh,
     monthly.monthly_refresh_restart,
@@ -55,6 +58,7 @@ _JOBS = (
     offices.office_counts,
     offices.office_counts_by_city,
     offices.office_counts_trend,
+    offices.office_counts_reconciliation,
     states.active_companies_rollup,
     states.status_by_state,
     states.state_extracts,
@@ -64,11 +68,13 @@ _JOBS = (
     keys.duplicate_key_audit,
     keys.fingerprint_blind_spots,
     keys.stale_gold_values,
+    keys.reverted_changes,
     keys.vanished_establishments,
     keys.head_office_conflicts,
     records.cnpj_validation,
     records.record_validation,
     records.orphan_municipality_codes,
+    records.municipality_namesakes,
     values.column_profile,
     values.cleaning_loss_audit,
     archives.stream_archive_ingest,

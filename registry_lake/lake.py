@@ -3,13 +3,15 @@
 import re
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from registry_lake.columns import LAST_SEEN
+from registry_lake.columns import LAST_SEEN, SNAPSHOT
 from registry_lake.functions.dates import MONTH_PATTERN, RUN_DAY, RUN_HOUR
 from registry_lake.sources.scratch import scratch_folder
-from registry_lake.sources.tables import Table
+from registry_lake.sources.tables import MissingTable, Table
 from registry_lake.spec import TableSpec
 
 
@@ -36,7 +38,8 @@ class Run:
     @classmethod
     def of_snapshot(cls, day: date) -> "Run":
         """The scheduled run for the snapshot of ``day``."""
-        return cls(day.isoformat()[:7], datetime(day.year, day.month, day.day, RUN_HOUR, tzinfo=UTC))
+        time = datetime(day.year, day.month, day.day, RUN_HOUR, tzinfo=UTC)
+        return cls(day.isoformat()[:7], time)
 
     @property
     def id(self) -> str:
@@ -57,16 +60,16 @@ class Lake:
     root: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "lake"))
+    def open(cls, spark: SparkSession, root: str | None = None) -> "Lake":
+        """The lake at ``root``; without one, an empty lake that ends with the application."""
+        return cls(spark, root or scratch_folder(spark, "lake"))
 
     def table(self, layer: str, name: str) -> Table:
         """Any table of the lake."""
         return Table(self.spark, f"{self.root.rstrip('/')}/{layer}/{name}")
 
     def shard_log(self, spec: TableSpec) -> Table:
-        """The shards that the latest run selected, each with its status and row count."""
+        """The shards of the month that the latest run loaded, with their status and row count."""
         return self.table("shards", spec.name)
 
     def bronze(self, spec: TableSpec) -> Table:
@@ -89,6 +92,21 @@ class Lake:
         """One summary row per finished monthly run and table."""
         return self.table("audit", "runs")
 
+    def read_snapshots(self, spec: TableSpec) -> DataFrame:
+        """The silver rows of every run so far, dated by the run's day; of one day's runs, the last.
+
+        This is the series of snapshots that the history, audit and model functions take.
+        """
+        silver = self.silver(spec)
+        by_day = {version.facts["day"]: version for version in reversed(list(silver.history()))}
+        if not by_day:
+            raise MissingTable(f"no table at {silver.path}")
+        dated = (
+            silver.read(version).withColumn(SNAPSHOT, F.lit(date.fromisoformat(day)))
+            for day, version in by_day.items()
+        )
+        return reduce(DataFrame.unionByName, dated)
+
     def read_gold(self, spec: TableSpec) -> DataFrame:
         """The current gold rows, without the lake's own bookkeeping."""
         return self.gold(spec).read().drop(LAST_SEEN)

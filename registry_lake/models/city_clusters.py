@@ -69,7 +69,7 @@ def city_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_centres(profiles: DataFrame, k: int) -> list[Centre]:
-    """Run Lloyd's algorithm to its fixed point; of the starts, prefer those that use all clusters."""
+    """Run Lloyd's algorithm to its fixed point, preferring starts that use all clusters."""
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
 
     def attempt(seed: int) -> tuple[int, float, list[Centre]]:

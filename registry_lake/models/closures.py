@@ -58,7 +58,7 @@ def traits() -> Column:
 
 
 def label_outcomes(silver: DataFrame, start: date | None) -> DataFrame:
-    """The keys active in snapshot ``start``: their ``traits`` then, and if they ``lapsed`` later."""
+    """The keys active in snapshot ``start``: their ``traits`` then and if they ``lapsed``."""
     key = ESTABLISHMENTS.key
     starts_active = (F.col(SNAPSHOT) == start) & is_active()
     lapses = (F.col(SNAPSHOT) > start) & F.col(STATUS).isin(*LAPSED_STATUSES)
@@ -135,7 +135,7 @@ def load_weights(lake: Lake) -> dict[str, float]:
     return dict(lake.table("models", "closure_risk").read().collect())
 
 
-def closure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_risk(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Learn which of the first snapshot's active establishments lapse, and score each of them."""
     data = Dataset(spark, data_dir)
-    return train(Lake.temporary(spark), data.silver(), min(data.snapshots(), default=None))
+    return train(Lake.open(spark, lake_dir), data.silver(), min(data.snapshots(), default=None))

@@ -79,9 +79,11 @@ def train(lake: Lake, silver: DataFrame) -> DataFrame:
     return predictions.read(stored)
 
 
-def activity_from_trade_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_from_trade_name(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Learn divisions from trade names, to suggest one where the activity code is unusable."""
-    return train(Lake.temporary(spark), Dataset(spark, data_dir).silver())
+    return train(Lake.open(spark, lake_dir), Dataset(spark, data_dir).silver())
 
 
 def _words() -> Column:

@@ -40,7 +40,7 @@ def score_updates(silver: DataFrame, spec: TableSpec) -> DataFrame:
         for name, rate in rates.items()
     )
     surprise = math.log2(max(n_updates, 1)) - F.log2(F.col("n_alike") - 1 + if_independent)
-    scored = kinds.select("*", F.size(fields).alias("n_fields"), F.round(surprise, 3).alias("surprise"))
+    scored = kinds.withColumns({"n_fields": F.size(fields), "surprise": F.round(surprise, 3)})
     ranked = materialize(with_rank(scored, "surprise", "unusual_rank", weight=F.col("n_alike")))
     return updates.join(ranked, "changed_fields").select(
         *spec.key, SNAPSHOT, "previous_snapshot", *ranked.columns

@@ -25,8 +25,9 @@ def find_successors(gold: DataFrame) -> DataFrame:
         .select(CNPJ, is_active().alias("active"), F.struct(*address, COMPANY, name).alias("shop"))
     )
     old, new = sites.where("NOT active"), sites.where("active")
+    old_shops, new_shops = (side.select("shop.*").distinct() for side in (old, new))
     return (
-        near_matches(old.select("shop.*").distinct(), new.select("shop.*").distinct(), address, name)
+        near_matches(old_shops, new_shops, address, name)
         .where(F.col("left")[COMPANY] != F.col("right")[COMPANY])
         .join(old.select(F.col("shop").alias("left"), F.col(CNPJ).alias("old_cnpj")), "left")
         .join(new.select(F.col("shop").alias("right"), F.col(CNPJ).alias("new_cnpj")), "right")

@@ -38,7 +38,8 @@ def deduplicate(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column]
     delivered a billion times sends one row from each task.
     """
     ranking = Window.partitionBy(*key).orderBy(*(order_by or [F.desc(HASH)]))
-    return rows.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
+    ranked = rows.withColumn("_place", F.row_number().over(ranking))
+    return ranked.where("_place = 1").drop("_place")
 
 
 def classify(snapshot: DataFrame, target: DataFrame | None, key: Sequence[str]) -> DataFrame:
@@ -82,7 +83,9 @@ def blank_unchanged(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def upsert(target: DataFrame | None, snapshot: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame | None, snapshot: DataFrame, key: Sequence[str], n_buckets: int | None = None
+) -> DataFrame:
     """Merge a snapshot into a current-state table, or start one if ``target`` is None.
 
     Survivors with unknown keys are inserted. One with a different hash patches the stored row:
@@ -92,9 +95,12 @@ def upsert(target: DataFrame | None, snapshot: DataFrame, key: Sequence[str]) ->
 
     The result has the snapshot's columns, the time each key was last delivered, and a label that
     says what happened to the row (null if the snapshot lacks it). The join reuses the shuffle of
-    the deduplication, so each side is shuffled once.
+    the deduplication, so each side is shuffled once. With ``n_buckets`` the survivors are brought
+    to a target that has so many buckets of the key, and the target is not shuffled at all.
     """
     survivors = deduplicate(snapshot.drop(LABEL), key)
+    if n_buckets:
+        survivors = survivors.repartition(n_buckets, *key)
     if target is None:
         return classify(survivors.withColumn(LAST_SEEN, F.col(IMPORTED_AT)), None, key)
     return _merge(target, survivors, key, "full")

@@ -1,4 +1,4 @@
-"""Each node's distance to the nearest of many sources, where nodes that share a link are adjacent."""
+"""Each node's distance to the nearest of many sources; nodes that share a link are adjacent."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -84,7 +84,9 @@ def _search_each_component(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     found = (hit for _, members in groupby(rows, itemgetter(0)) for hit in _search(members))
     while hits := list(islice(found, _OUTPUT_ROWS)):
         nodes, hops, sources = zip(*hits, strict=True)
-        yield pa.record_batch({"node": nodes, "hops": pa.array(hops, pa.int32()), "source": sources})
+        yield pa.record_batch(
+            {"node": nodes, "hops": pa.array(hops, pa.int32()), "source": sources}
+        )
 
 
 def _search(members: Iterable[tuple]) -> list[tuple[str, int, str]]:

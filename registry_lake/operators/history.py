@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from registry_lake.columns import HASH, IMPORTED_AT, SNAPSHOT, UPDATED_AT
 from registry_lake.operators.changes import deduplicate, is_complete, require_same_columns
 from registry_lake.operators.timeline import survivors
+from registry_lake.sources.scratch import materialize
 
 
 def extend_history(history: DataFrame | None, silver: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,19 +81,26 @@ def keep_latest(target: DataFrame | None, silver: DataFrame, key: Sequence[str])
 
     ``first_seen`` is the key's earliest snapshot. Both are plain aggregates, so neither the order
     in which rows arrive nor repeats can change the result, and a hot key is combined map-side.
+
+    The new rows are reduced and written down first. Where that shows them to be few, Spark
+    broadcasts their keys, and the stored rows that they do not touch are copied without a shuffle.
     """
     rows = silver.where(is_complete(key)).drop(IMPORTED_AT, UPDATED_AT)
-    values = [name for name in rows.columns if name not in (*key, SNAPSHOT, HASH)]
-    rows = rows.withColumn("first_seen", F.col(SNAPSHOT))
-    if target is not None:
-        require_same_columns(target, rows)
-        rows = rows.unionByName(target)
+    incoming = _latest(rows.withColumn("first_seen", F.col(SNAPSHOT)), key)
+    if target is None:
+        return incoming
+    require_same_columns(target, incoming)
+    incoming, stored = materialize(incoming), target.select(*incoming.columns)
+    touched, untouched = (stored.join(incoming, list(key), how) for how in ("semi", "anti"))
+    return _latest(incoming.unionByName(touched), key).unionByName(untouched)
+
+
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = [name for name in rows.columns if name not in (*key, SNAPSHOT, HASH, "first_seen")]
     return (
-        rows.groupBy(*key)
-        .agg(
-            F.max(F.struct(SNAPSHOT, HASH, *values)).alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-        )
-        .select(*key, "latest.*", "first_seen")
+        rows.select(*key, "first_seen", F.struct(SNAPSHOT, HASH, *values).alias("row"))
+        .groupBy(*key)
+        .agg(F.max("row").alias("row"), F.min("first_seen").alias("first_seen"))
+        .select(*key, "row.*", "first_seen")
         .select(*rows.columns)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.sources.scratch import materialize, materialize_counted
 
-# Up to this many distinct edges (about 100 MB) are iterated in one task, without a shuffle per step.
+# Up to this many distinct edges (about 100 MB) are iterated in a task, with no shuffle per step.
 TASK_EDGES = 4_000_000
 
 _STEPS_PER_WRITE = 8

@@ -73,8 +73,8 @@ def standardize(
     are therefore decoded as delivered, and case or padding never changes the fingerprint.
     The ``carry`` columns pass through untouched and stay out of the fingerprint.
     """
-    rules = [PARSE_DATES, *spec.rules, NORMALIZE_TEXT]
-    cleaned = apply_rules(raw.select(*spec.columns, *carry), rules, carry)
+    decoded = apply_rules(raw.select(*spec.columns, *carry), [PARSE_DATES, *spec.rules], carry)
+    cleaned = apply_rules(decoded, [NORMALIZE_TEXT], [*carry, *spec.normalized])
     content = [name for name in cleaned.columns if name not in carry]
     return cleaned.select(
         *content,

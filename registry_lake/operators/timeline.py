@@ -35,6 +35,11 @@ def appearances(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(SNAPSHOT)
 
 
+def all_appearances(key: Sequence[str]) -> WindowSpec:
+    """:func:`appearances` with a frame that holds the later ones too."""
+    return appearances(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def next_snapshot(snapshots: Sequence[date]) -> Column:
     """The date that follows the row's snapshot date in ``snapshots``; null for the last."""
     steps = F.create_map(*(F.lit(day) for step in pairwise(snapshots) for day in step))
@@ -56,39 +61,39 @@ def change_label(key: Sequence[str]) -> Column:
 
 
 def replay(silver: DataFrame, key: Sequence[str], **extras: Column) -> DataFrame:
-    """For each survivor, its key's current-state row as that snapshot's upsert leaves it.
+    """Every row that upserting the snapshots in date order writes, as it is stored.
 
-    Besides the table's columns, each row has its snapshot date and ``replaced_on``, the date of
-    the next snapshot that has the key (null if there is none). ``extras`` are evaluated on the
-    survivors as delivered, before any patching, and may use the :func:`appearances` window.
+    Besides the table's columns, each row has the date of the snapshot that wrote it and
+    ``replaced_on``, that of the next one to change it (null if there is none). ``extras`` are
+    evaluated on the survivors as delivered, and may look at :func:`all_appearances` of the key.
 
     This costs two shuffles for any number of snapshots, and only of the columns that are used.
+    Most survivors change nothing, and those are dropped before the columns are patched.
     """
-    labelled = deduplicate(silver, [*key, SNAPSHOT]).withColumns(
-        {
-            LABEL: change_label(key),
-            "replaced_on": F.when(is_complete(key), F.lead(SNAPSHOT).over(appearances(key))),
-            **extras,
-        }
-    )
-    so_far = (
-        f"(PARTITION BY {', '.join(f'`{part}`' for part in key)} ORDER BY {SNAPSHOT} "
-        "ROWS UNBOUNDED PRECEDING)"
+    last_seen = F.max(IMPORTED_AT).over(all_appearances(key))
+    bookkeeping = {
+        LABEL: change_label(key),
+        LAST_SEEN: F.when(is_complete(key), last_seen).otherwise(F.col(IMPORTED_AT)),
+    }
+    writes = (
+        deduplicate(silver, [*key, SNAPSHOT])
+        .withColumns({**bookkeeping, **extras})
+        .where(F.col(LABEL) != UNCHANGED)
     )
+    in_order = f"PARTITION BY {', '.join(f'`{part}`' for part in key)} ORDER BY {SNAPSHOT}"
 
     def stored(name: str) -> str:
-        if name in (*key, HASH, SNAPSHOT):
+        if name in (*key, HASH, IMPORTED_AT, SNAPSHOT):
             return f"`{name}`"
         if name == UPDATED_AT:
-            return f"last(IF({LABEL} = '{UPDATED}', {IMPORTED_AT}, NULL), true) OVER {so_far}"
-        return f"IF(_new, `{name}`, last(IF(_taken, `{name}`, NULL), true) OVER {so_far})"
+            return f"IF({LABEL} = '{UPDATED}', {IMPORTED_AT}, NULL)"
+        patched = f"last(`{name}`, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        return f"IF(_complete, {patched}, `{name}`)"
 
-    return labelled.withColumns(
-        {"_new": F.col(LABEL) == NEW, "_taken": F.col(LABEL) != UNCHANGED}
-    ).selectExpr(
+    return writes.withColumn("_complete", is_complete(key)).selectExpr(
         *(f"{stored(name)} AS `{name}`" for name in silver.columns),
-        f"{IMPORTED_AT} AS {LAST_SEEN}",
-        "replaced_on",
+        LAST_SEEN,
+        f"IF(_complete, lead({SNAPSHOT}) OVER ({in_order}), NULL) AS replaced_on",
         *extras,
     )
 

@@ -69,7 +69,7 @@ def load_bronze(
 ) -> Selection:
     """Load the requested month, or the newest one shortly before it, into the bronze tables.
 
-    Each table's shard log records its selected shards with their row counts or their reason for
+    Each table's shard log records the month's shards with their row counts or their reason for
     being skipped. A table without a loadable shard keeps the rows it has.
 
     Args:
@@ -103,15 +103,21 @@ def _load_table(
     spec: TableSpec,
 ) -> None:
     shards = find_shards(landing.files([selection.month]), [spec])
-    selected = shards.where(is_selected(selection.first_gaps.get(spec.name, 0)))
+    selected = is_selected(selection.first_gaps.get(spec.name, 0))
     ok = F.col("status") == OK
     shard_log = lake.shard_log(spec)
     checked = shard_log.overwrite(
-        check_shards(landing, selected, [spec]),
+        check_shards(landing, shards, [spec], selected),
         run_id=run.id,
-        measure={"n_failed": F.count_if(~ok), **Volume.aggregates(F.when(ok, F.col("size")))},
+        measure={
+            "n_failed": F.count_if(selected & ~ok),
+            "n_ignored": F.count_if(~selected),
+            **Volume.aggregates(F.when(ok, F.col("size"))),
+        },
         facts={"month": selection.month},
     )
+    if n_ignored := checked.facts["n_ignored"]:
+        log.warning("%s: %d shards follow a numbering gap and are ignored", spec.name, n_ignored)
     if n_failed := checked.facts["n_failed"]:
         message = f"{spec.name}: {n_failed} bad shards in {selection.month}, see {shard_log.path}"
         if on_error == "fail":
@@ -130,29 +136,39 @@ def _load_table(
     log.info("%s: %d rows from %d shards", spec.name, loaded.facts["rows_written"], volume.n_files)
 
 
-def bronze_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_establishments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load the establishment archives for July 2026, stepping back to a published month."""
-    lake, landing = Lake.temporary(spark), Dataset(spark, data_dir).landing()
+    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
     load_bronze(lake, landing, Run.of_month("2026-07"), only=[ESTABLISHMENTS])
     return lake.bronze(ESTABLISHMENTS).read_or_empty(ESTABLISHMENTS.raw_schema)
 
 
-def bronze_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_municipalities(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load the municipality archives for March 2026, then replace them with April's."""
-    lake, landing = Lake.temporary(spark), Dataset(spark, data_dir).landing()
+    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
     for month in ("2026-03", "2026-04"):
         with suppress(NothingPublished):
             load_bronze(lake, landing, Run.of_month(month), only=[MUNICIPALITIES])
     return lake.bronze(MUNICIPALITIES).read_or_empty(MUNICIPALITIES.raw_schema)
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw snapshots one by one, then rewrite their files as evenly sized ones."""
-    data, table = Dataset(spark, data_dir), Lake.temporary(spark).bronze(ESTABLISHMENTS)
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, n_files: int | None = None
+) -> DataFrame:
+    """Store the raw snapshots one by one, then rewrite their files as evenly sized ones.
+
+    Unless ``n_files`` says otherwise, each file takes about 256 MB and there is one for each core.
+    """
+    data, table = Dataset(spark, data_dir), Lake.open(spark, lake_dir).bronze(ESTABLISHMENTS)
     raw = data.read(ESTABLISHMENTS.name)
     first, *later = data.snapshots() or [None]
     table.overwrite(raw.where(F.col(SNAPSHOT) == first))
     for day in later:
         table.append(raw.where(F.col(SNAPSHOT) == day))
-    n_files = Folder(spark, table.path).size() // COMPACTED_FILE_BYTES
-    return table.read(table.compact(max(n_files, spark.sparkContext.defaultParallelism)))
+    _, size = Folder(spark, table.path).usage()
+    by_size = max(size // COMPACTED_FILE_BYTES, spark.sparkContext.defaultParallelism)
+    return table.read(table.compact(n_files or by_size))

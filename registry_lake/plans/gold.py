@@ -1,16 +1,25 @@
 """Gold: the current row of every key ever seen, kept up to date by upserts."""
 
 import logging
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registry_lake.columns import HASH, IMPORTED_AT, LABEL, SNAPSHOT
+from registry_lake.columns import HASH, IMPORTED_AT, LABEL, LAST_SEEN, SNAPSHOT
 from registry_lake.dataset import Dataset
 from registry_lake.lake import Lake, Run
-from registry_lake.operators.changes import blank_unchanged, change_metrics, upsert
+from registry_lake.operators.changes import (
+    apply_updates,
+    blank_unchanged,
+    change_metrics,
+    classify,
+    deduplicate,
+    split_changes,
+    upsert,
+)
 from registry_lake.operators.timeline import change_label, rebuild
 from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES, REGISTRY
 from registry_lake.sources.tables import Version
@@ -25,8 +34,19 @@ def stage_upsert(lake: Lake, spec: TableSpec, snapshot: DataFrame, run_id: str |
     The counts of new and updated rows are taken during the write and kept with the version.
     """
     gold = lake.gold(spec)
-    merged = upsert(gold.read_if_exists(), snapshot, spec.key)
-    return gold.stage(merged, run_id=run_id, measure=change_metrics(spec.key), omit=[LABEL])
+    stored = gold.current()
+    n_buckets = spec.gold_buckets or (stored.n_buckets if stored else None)
+    target = None
+    if stored:
+        target = gold.read_partitioned(spec.key, n_buckets) if n_buckets else gold.read(stored)
+    return gold.stage(
+        upsert(target, snapshot, spec.key, n_buckets),
+        run_id=run_id,
+        bucket_by=spec.key,
+        n_buckets=n_buckets,
+        measure=change_metrics(spec.key),
+        omit=[LABEL],
+    )
 
 
 def stage_labels(lake: Lake, spec: TableSpec) -> Version | None:
@@ -60,11 +80,29 @@ def load_snapshot(
     run = run or Run.of_snapshot(day)
     if done := lake.gold(spec).written_by(run.id):
         return done
-    snapshot = silver.where(F.col(SNAPSHOT) == day).drop(SNAPSHOT)
-    stamped = snapshot.withColumn(IMPORTED_AT, F.lit(run.time))
+    stamped = _snapshot(silver, day).withColumn(IMPORTED_AT, F.lit(run.time))
     return publish_gold(lake, spec, stage_upsert(lake, spec, stamped, run.id))
 
 
+def correct_gold(lake: Lake, spec: TableSpec, corrections: DataFrame) -> Version:
+    """Patch the stored rows that have a changed row among ``corrections``, and insert nothing."""
+    gold = lake.gold(spec)
+    patched = apply_updates(gold.read(), corrections, spec.key)
+    staged = gold.stage(patched, measure=change_metrics(spec.key), omit=[LABEL])
+    return publish_gold(lake, spec, staged)
+
+
+def add_to_gold(lake: Lake, spec: TableSpec, snapshot: DataFrame) -> Version:
+    """Append the survivors whose keys gold lacks. No stored file is rewritten.
+
+    This makes new registrations visible at a fraction of the cost of an upsert.
+    """
+    gold = lake.gold(spec)
+    new, _ = split_changes(classify(snapshot, gold.read_if_exists(), spec.key))
+    inserts = deduplicate(new, spec.key).withColumn(LAST_SEEN, F.col(IMPORTED_AT))
+    return publish_gold(lake, spec, gold.stage(inserts, append=True))
+
+
 def rebuild_gold(lake: Lake, spec: TableSpec, silver: DataFrame) -> Version:
     """Replace gold with the outcome of many snapshots, in one write instead of one each."""
     return lake.gold(spec).overwrite(rebuild(silver, spec.key))
@@ -87,27 +125,40 @@ def count_changes(silver: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def gold_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_initial_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Create the gold establishments table from the first snapshot."""
-    data = Dataset(spark, data_dir)
-    return _load_in_turn(data, ESTABLISHMENTS, data.snapshots()[:1])
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    return _load_in_turn(data, lake, ESTABLISHMENTS, data.snapshots()[:1])
 
 
-def gold_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_establishments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Upsert every establishment snapshot into the stored gold table, one run each."""
-    data = Dataset(spark, data_dir)
-    return _load_in_turn(data, ESTABLISHMENTS, data.snapshots())
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    return _load_in_turn(data, lake, ESTABLISHMENTS, data.snapshots())
+
 
+def gold_bucketed_upsert(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Upsert every snapshot into a gold table that is bucketed by key and so is never shuffled."""
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    spec = replace(ESTABLISHMENTS, gold_buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _load_in_turn(data, lake, spec, data.snapshots())
 
-def gold_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def gold_municipalities(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Upsert every municipality snapshot into the stored gold table, one run each."""
-    data = Dataset(spark, data_dir)
-    return _load_in_turn(data, MUNICIPALITIES, data.snapshots(MUNICIPALITIES))
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    return _load_in_turn(data, lake, MUNICIPALITIES, data.snapshots(MUNICIPALITIES))
 
 
-def gold_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_replay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the latest snapshot again a month later, as when nothing newer is published."""
-    data, lake = Dataset(spark, data_dir), Lake.temporary(spark)
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
     silver = data.silver()
     rebuild_gold(lake, ESTABLISHMENTS, silver)
     if latest := data.latest_snapshot():
@@ -116,18 +167,37 @@ def gold_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_gold(ESTABLISHMENTS)
 
 
-def gold_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_rollback(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the latest snapshot's load and undo it, so that readers see the earlier table."""
-    data = Dataset(spark, data_dir)
-    lake = _load_last(data, data.snapshots()[-1:])
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    _load_last(lake, data.silver(), data.latest_snapshot())
     lake.gold(ESTABLISHMENTS).rollback()
     return lake.read_gold(ESTABLISHMENTS)
 
 
-def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the second month after all the others, without overwriting newer values."""
-    data = Dataset(spark, data_dir)
-    return _load_last(data, data.snapshots()[1:2]).read_gold(ESTABLISHMENTS)
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    _load_last(lake, data.silver(), min(data.snapshots()[1:], default=None))
+    return lake.read_gold(ESTABLISHMENTS)
+
+
+def gold_corrections(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Refresh a fixed population: take the latest snapshot's updates but none of its new keys."""
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    silver, latest = data.silver(), data.latest_snapshot()
+    _rebuild_without(lake, silver, latest)
+    correct_gold(lake, ESTABLISHMENTS, _snapshot(silver, latest))
+    return lake.read_gold(ESTABLISHMENTS)
+
+
+def gold_additions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Append the latest snapshot's new keys to gold without rewriting the stored rows."""
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    silver, latest = data.silver(), data.latest_snapshot()
+    _rebuild_without(lake, silver, latest)
+    add_to_gold(lake, ESTABLISHMENTS, _snapshot(silver, latest))
+    return lake.read_gold(ESTABLISHMENTS)
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +210,25 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load_in_turn(data: Dataset, spec: TableSpec, days: list[date]) -> DataFrame:
-    lake, silver = Lake.temporary(data.spark), data.silver(spec)
-    if not days:
-        rebuild_gold(lake, spec, silver)
+def _snapshot(silver: DataFrame, day: date | None) -> DataFrame:
+    return silver.where(F.col(SNAPSHOT) == day).drop(SNAPSHOT)
+
+
+def _load_in_turn(data: Dataset, lake: Lake, spec: TableSpec, days: list[date]) -> DataFrame:
+    silver = data.silver(spec)
     for day in days:
         load_snapshot(lake, spec, silver, day)
+    if not lake.gold(spec).current():
+        rebuild_gold(lake, spec, silver)
     return lake.read_gold(spec)
 
 
-def _load_last(data: Dataset, days: list[date]) -> Lake:
-    """Build gold from all other snapshots, then upsert those of ``days``."""
-    lake, silver = Lake.temporary(data.spark), data.silver()
-    rebuild_gold(lake, ESTABLISHMENTS, silver.where(~F.col(SNAPSHOT).isin(days)))
-    for day in days:
+def _rebuild_without(lake: Lake, silver: DataFrame, day: date | None) -> None:
+    rebuild_gold(lake, ESTABLISHMENTS, silver.where(F.col(SNAPSHOT) != day) if day else silver)
+
+
+def _load_last(lake: Lake, silver: DataFrame, day: date | None) -> None:
+    """Build gold from all other snapshots, then upsert that of ``day``."""
+    _rebuild_without(lake, silver, day)
+    if day:
         load_snapshot(lake, ESTABLISHMENTS, silver, day)
-    return lake

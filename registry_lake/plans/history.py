@@ -42,7 +42,8 @@ def sync_mirror(lake: Lake, spec: TableSpec, silver: DataFrame, day: date) -> Ta
 
     Rows with a null key part cannot be followed over time and go to ``quarantine/<table>_keys``.
     """
-    table, quarantine = lake.table("mirror", spec.name), lake.table("quarantine", f"{spec.name}_keys")
+    table = lake.table("mirror", spec.name)
+    quarantine = lake.table("quarantine", f"{spec.name}_keys")
     snapshot, run_id = _snapshot(silver, day), Run.of_snapshot(day).id
     merged = mirror(_read_before(table, day), snapshot.drop(SNAPSHOT), spec.key, day)
 
@@ -56,28 +57,36 @@ def sync_mirror(lake: Lake, spec: TableSpec, silver: DataFrame, day: date) -> Ta
     return table
 
 
-def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def establishment_history(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store every version of each establishment, adding the latest snapshot incrementally."""
-    data, lake = Dataset(spark, data_dir), Lake.temporary(spark)
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
     silver, days = data.silver(), data.snapshots()
-    table = rebuild_history(lake, ESTABLISHMENTS, silver, max(days[:-1], default=date.min))
-    for day in days[-1:]:
-        add_to_history(lake, ESTABLISHMENTS, silver, day)
-    return table.read()
+    if not days:
+        return extend_history(None, silver, ESTABLISHMENTS.key)
+    if len(days) > 1:
+        rebuild_history(lake, ESTABLISHMENTS, silver, days[-2])
+    return add_to_history(lake, ESTABLISHMENTS, silver, days[-1]).read()
 
 
-def gold_sync_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_sync_with_deletes(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Merge the snapshots one by one into a table that mirrors the source, deletions included."""
-    data, lake = Dataset(spark, data_dir), Lake.temporary(spark)
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
     silver = data.silver()
-    for day in data.snapshots() or [date.min]:
+    for day in data.snapshots() or [date.today()]:
         table = sync_mirror(lake, ESTABLISHMENTS, silver, day)
     return table.read()
 
 
-def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_change_feed(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Publish each snapshot's inserts, updates and deletes in a folder of its own."""
-    data, table = Dataset(spark, data_dir), Lake.temporary(spark).table("feed", ESTABLISHMENTS.name)
+    data = Dataset(spark, data_dir)
+    table = Lake.open(spark, lake_dir).table("feed", ESTABLISHMENTS.name)
     feed = change_feed(data.silver(), ESTABLISHMENTS.key, data.snapshots())
     return table.read(table.overwrite(feed, partition_by=[SNAPSHOT]))
 

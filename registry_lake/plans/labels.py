@@ -35,18 +35,22 @@ def label_silver(lake: Lake, spec: TableSpec) -> None:
     labels.overwrite(labelled, run_id=source.run_id, facts={"compared": compared})
 
 
-def classify_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_establishments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Label the newest snapshot's establishments as new, updated or unchanged."""
-    return _label_latest(Dataset(spark, data_dir), ESTABLISHMENTS)
+    return _label_latest(Dataset(spark, data_dir), Lake.open(spark, lake_dir), ESTABLISHMENTS)
 
 
-def classify_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_municipalities(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Label the newest snapshot's municipalities as new, updated or unchanged."""
-    return _label_latest(Dataset(spark, data_dir), MUNICIPALITIES)
+    return _label_latest(Dataset(spark, data_dir), Lake.open(spark, lake_dir), MUNICIPALITIES)
 
 
-def _label_latest(data: Dataset, spec: TableSpec) -> DataFrame:
-    lake, silver = Lake.temporary(data.spark), data.silver(spec)
+def _label_latest(data: Dataset, lake: Lake, spec: TableSpec) -> DataFrame:
+    silver = data.silver(spec)
     is_latest = F.col(SNAPSHOT) == data.latest_snapshot(spec)
     concurrently(
         data.spark,

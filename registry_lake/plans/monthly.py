@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import datetime
 from functools import partial
 from typing import Any, Literal, get_args
@@ -104,6 +103,15 @@ def refresh(
     return summary
 
 
+def catch_up(lake: Lake, landing: LandingFolder, months: Sequence[str], **options: Any) -> None:
+    """:func:`refresh` each month in turn, passing over those for which nothing is published."""
+    for month in months:
+        try:
+            refresh(lake.spark, landing.path, lake.root, month, **options)
+        except NothingPublished as reason:
+            log.warning("no run for %s: %s", month, reason)
+
+
 def _summary_row(lake: Lake, spec: TableSpec, run: Run) -> tuple:
     """Gather what the stages measured while writing, so that no table is read to be counted."""
 
@@ -126,44 +134,42 @@ def _summary_row(lake: Lake, spec: TableSpec, run: Run) -> tuple:
     )
 
 
-def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the monthly job for March, April and June 2026 and return the stored run summaries."""
-    runs = _refreshed_lake(spark, data_dir, ["2026-03", "2026-04", "2026-06"]).run_log()
-    return (runs.read() if runs.current() else empty_frame(spark, SUMMARY_SCHEMA)).drop("run_time")
+    lake = Lake.open(spark, lake_dir)
+    catch_up(lake, Dataset(spark, data_dir).landing(), ["2026-03", "2026-04", "2026-06"])
+    return lake.run_log().read_or_empty(SUMMARY_SCHEMA).drop("run_time")
 
 
-def monthly_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_refresh_restart(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load March 2026, then May with three stops and restarts, and return gold establishments."""
-    lake, landing = Lake.temporary(spark), Dataset(spark, data_dir).landing()
-    with suppress(NothingPublished):
-        refresh(spark, landing.path, lake.root, "2026-03")
-    with suppress(NothingPublished):
-        for stop_after in ("labels", "gold_files", "gold", None):
-            refresh(spark, landing.path, lake.root, "2026-05", stop_after=stop_after)
+    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
+    catch_up(lake, landing, ["2026-03"])
+    for stop_after in ("labels", "gold_files", "gold", None):
+        catch_up(lake, landing, ["2026-05"], stop_after=stop_after)
     return _gold_rows(lake, ESTABLISHMENTS)
 
 
-def archives_to_office_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def archives_to_office_counts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Go from the archives of three monthly runs to the head-office and branch report."""
-    lake = _refreshed_lake(spark, data_dir, ["2026-03", "2026-04", "2026-06"])
+    lake = Lake.open(spark, lake_dir)
+    catch_up(lake, Dataset(spark, data_dir).landing(), ["2026-03", "2026-04", "2026-06"])
     return count_offices(_gold_rows(lake, ESTABLISHMENTS), _gold_rows(lake, MUNICIPALITIES))
 
 
-def declared_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_table_refresh(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Take the tax regime export of March and May 2026 to gold by its declaration alone."""
-    months = ["2026-03", "2026-05"]
-    lake = _refreshed_lake(spark, data_dir, months, specs=[TAX_REGIMES], months_back=0)
+    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
+    catch_up(lake, landing, ["2026-03", "2026-05"], specs=[TAX_REGIMES], months_back=0)
     return _gold_rows(lake, TAX_REGIMES)
 
 
-def _refreshed_lake(spark: SparkSession, data_dir: str, months: list[str], **options: Any) -> Lake:
-    lake, landing = Lake.temporary(spark), Dataset(spark, data_dir).landing()
-    for month in months:
-        with suppress(NothingPublished):
-            refresh(spark, landing.path, lake.root, month, **options)
-    return lake
-
-
 def _gold_rows(lake: Lake, spec: TableSpec) -> DataFrame:
     """The stored gold rows, or none if the table never had a loadable shard."""
     if lake.gold(spec).current():

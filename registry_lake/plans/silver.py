@@ -25,20 +25,26 @@ def build_silver(lake: Lake, spec: TableSpec, run: Run, n_files: int | None = No
     silver.overwrite(
         rows.repartition(n_files) if n_files else rows,
         run_id=run.id,
-        facts={"bronze": source.folders},
+        facts={"bronze": source.folders, "day": run.time.date().isoformat()},
     )
 
 
-def silver_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_establishments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Standardise the raw establishments of every snapshot and store them."""
-    return _store_all_snapshots(spark, data_dir, ESTABLISHMENTS)
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    return _store_all_snapshots(data, lake, ESTABLISHMENTS)
 
 
-def silver_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_municipalities(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Standardise the raw municipalities of every snapshot and store them."""
-    return _store_all_snapshots(spark, data_dir, MUNICIPALITIES)
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    return _store_all_snapshots(data, lake, MUNICIPALITIES)
 
 
-def _store_all_snapshots(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    table = Lake.temporary(spark).silver(spec)
-    return table.read(table.overwrite(Dataset(spark, data_dir).silver(spec)))
+def _store_all_snapshots(data: Dataset, lake: Lake, spec: TableSpec) -> DataFrame:
+    table = lake.table("silver", f"{spec.name}_snapshots")
+    return table.read(table.overwrite(data.silver(spec)))

@@ -41,9 +41,10 @@ def scan_leniently(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_lines(lines.where(~is_blank(line)).withColumn("n_fields", n_fields), spec)
 
 
-def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def delimited_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse the unpacked establishment files, setting bad files and lines aside."""
-    return scan_strictly(Lake.temporary(spark), Dataset(spark, data_dir).lines(), ESTABLISHMENTS)
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    return scan_strictly(lake, data.lines(), ESTABLISHMENTS)
 
 
 def lenient_quote_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,13 @@ from registry_lake.columns import HASH, SNAPSHOT, UNCHANGED
 from registry_lake.dataset import Dataset
 from registry_lake.functions.establishment import has_tax_id, is_head_office
 from registry_lake.operators.changes import is_complete
-from registry_lake.operators.timeline import appearances, change_label, rebuild
+from registry_lake.operators.timeline import (
+    all_appearances,
+    appearances,
+    change_label,
+    compare_fields,
+    rebuild,
+)
 from registry_lake.registry import CNPJ_PARTS, COMPANY, ESTABLISHMENTS, MUNICIPALITY, STATUS
 from registry_lake.spec import TableSpec
 
@@ -58,21 +64,39 @@ def find_blind_spots(silver: DataFrame, spec: TableSpec) -> DataFrame:
 
 def find_stale_values(silver: DataFrame, spec: TableSpec) -> DataFrame:
     """The values that gold still shows although the key's latest delivery has null there."""
+    deliveries = all_appearances(spec.key)
+    nulls = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in spec.attributes)})")
     gold = rebuild(
-        silver,
+        silver.where(is_complete(spec.key)),
         spec.key,
-        last_snapshot=F.col(SNAPSHOT),
-        cleared=F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in spec.attributes)})"),
+        last_snapshot=F.max(SNAPSHOT).over(deliveries),
+        cleared=F.last(nulls).over(deliveries),
     )
-    kept = [
-        f"IF(cleared[{place}], string(`{name}`), NULL) AS `{name}`"
+    kept = ", ".join(
+        f"'{name}', IF(cleared[{place}], string(`{name}`), NULL)"
         for place, name in enumerate(spec.attributes)
-    ]
+    )
+    return gold.selectExpr(
+        *spec.key, f"explode(map({kept})) AS (column_name, gold_value)", "last_snapshot"
+    ).where("gold_value IS NOT NULL")
+
+
+def find_reverted_changes(silver: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes to a field that the next change to it undoes: a sign of a faulty delivery."""
+    changes_of_field = appearances([*spec.key, "column_name"])
     return (
-        gold.selectExpr(*spec.key, "last_snapshot", *kept)
-        .unpivot([*spec.key, "last_snapshot"], list(spec.attributes), "column_name", "gold_value")
-        .where("gold_value IS NOT NULL")
-        .select(*spec.key, "column_name", "gold_value", "last_snapshot")
+        compare_fields(silver, spec.key, spec.attributes)
+        .select(*spec.key, SNAPSHOT, F.inline("changes"))
+        .withColumn("next", F.lead(F.struct(SNAPSHOT, "new_value")).over(changes_of_field))
+        .where("next IS NOT NULL AND next.new_value <=> old_value")
+        .select(
+            *spec.key,
+            "column_name",
+            F.col(SNAPSHOT).alias("changed_on"),
+            F.col("next")[SNAPSHOT].alias("reverted_on"),
+            F.col("old_value").alias("restored_value"),
+            F.col("new_value").alias("interim_value"),
+        )
     )
 
 
@@ -82,11 +106,11 @@ def find_vanished(silver: DataFrame, latest: date | None) -> DataFrame:
     ``flag_changed`` marks those that only left because they are now filed under the other flag.
     """
     key = ESTABLISHMENTS.key
-    so_far = appearances(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    deliveries = all_appearances(key)
     sightings = {
-        "first_seen": F.min(SNAPSHOT).over(so_far),
-        "last_seen": F.col(SNAPSHOT),
-        "n_snapshots": F.count("*").over(so_far),
+        "first_seen": F.min(SNAPSHOT).over(deliveries),
+        "last_seen": F.max(SNAPSHOT).over(deliveries),
+        "n_snapshots": F.count("*").over(deliveries),
     }
     is_listed = F.col("last_seen") == latest
     return (
@@ -102,7 +126,9 @@ def find_head_office_conflicts(gold: DataFrame) -> DataFrame:
     return (
         gold.where(has_tax_id())
         .groupBy(*CNPJ_PARTS)
-        .agg(F.bool_or(is_head_office()).alias("head"), F.bool_or(~is_head_office()).alias("branch"))
+        .agg(
+            F.bool_or(is_head_office()).alias("head"), F.bool_or(~is_head_office()).alias("branch")
+        )
         .groupBy(COMPANY)
         .agg(
             F.count("*").alias("n_establishments"),
@@ -128,6 +154,11 @@ def stale_gold_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stale_values(Dataset(spark, data_dir).silver(), ESTABLISHMENTS)
 
 
+def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the field values that changed and then went back to what they were."""
+    return find_reverted_changes(Dataset(spark, data_dir).silver(), ESTABLISHMENTS)
+
+
 def vanished_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gold rows that the registry no longer publishes."""
     data = Dataset(spark, data_dir)

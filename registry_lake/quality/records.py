@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.columns import SNAPSHOT
 from registry_lake.dataset import Dataset
+from registry_lake.functions.cleaning import plain_letters
 from registry_lake.functions.cnpj import check_digits
 from registry_lake.functions.establishment import has_postal_code, is_active, municipality_number
 from registry_lake.lake import Lake
@@ -30,7 +31,9 @@ def judge_tax_ids(rows: DataFrame) -> DataFrame:
 
 def validate_tax_ids(lake: Lake, silver: DataFrame) -> DataFrame:
     """Judge every distinct tax id, and store the rows of bad ones in ``quarantine/tax_ids``."""
-    invalid = judge_tax_ids(silver).where(F.col("verdict") != VALID)
+    # A plain filter would be pushed into the cleaning and clean the id again for every digit.
+    unless_valid = F.explode(F.array_remove(F.array("verdict"), VALID))
+    invalid = judge_tax_ids(silver).withColumn("verdict", unless_valid)
     lake.table("quarantine", "tax_ids").overwrite(invalid)
     return judge_tax_ids(silver.groupBy(*CNPJ_PARTS).agg(F.count("*").alias("n_rows")))
 
@@ -89,9 +92,50 @@ def find_orphans(establishments: DataFrame, municipalities: DataFrame) -> DataFr
     )
 
 
-def cnpj_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_namesakes(establishments: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The gold municipalities for which a report by name is in doubt.
+
+    Such a report adds the active establishments of ``n_namesakes`` other codes with exactly the
+    same name. It misses those of ``n_variants`` codes whose name differs only in accents, spaces
+    or punctuation.
+    """
+    name, n_active = "txtmunicipio", F.col("n_active")
+    active = (
+        establishments.where(is_active())
+        .groupBy(municipality_number().alias(MUNICIPALITY))
+        .agg(F.count("*").alias("n_active"))
+    )
+    cities = materialize(
+        municipalities.select(MUNICIPALITY, name, plain_letters(F.col(name)).alias("plain_name"))
+        .dropna()
+        .join(active, MUNICIPALITY, "left")
+        .fillna(0, "n_active")
+    )
+
+    def totals(by: str, alias: str) -> DataFrame:
+        both = F.struct(F.count("*").alias("codes"), F.sum(n_active).alias("active"))
+        return cities.groupBy(by).agg(both.alias(alias))
+
+    same, alike = F.col("same"), F.col("alike")
+    return (
+        cities.join(totals(name, "same"), name)
+        .join(totals("plain_name", "alike"), "plain_name")
+        .where(alike["codes"] > 1)
+        .select(
+            MUNICIPALITY,
+            name,
+            n_active,
+            (same["codes"] - 1).alias("n_namesakes"),
+            (same["active"] - n_active).alias("n_active_added"),
+            (alike["codes"] - same["codes"]).alias("n_variants"),
+            (alike["active"] - same["active"]).alias("n_active_missed"),
+        )
+    )
+
+
+def cnpj_validation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check the length and check digits of every tax id and quarantine the rows that fail."""
-    return validate_tax_ids(Lake.temporary(spark), Dataset(spark, data_dir).silver())
+    return validate_tax_ids(Lake.open(spark, lake_dir), Dataset(spark, data_dir).silver())
 
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +148,9 @@ def orphan_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the establishments that every report by municipality drops, by their faulty code."""
     data = Dataset(spark, data_dir)
     return find_orphans(data.gold(), data.gold(MUNICIPALITIES))
+
+
+def municipality_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the municipalities that a report by name merges with others or misses by an accent."""
+    data = Dataset(spark, data_dir)
+    return find_namesakes(data.gold(), data.gold(MUNICIPALITIES))

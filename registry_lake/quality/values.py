@@ -19,7 +19,7 @@ from registry_lake.registry import (
 
 
 def profile_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per snapshot and text column: nulls, blanks, exact distinct values and the greatest length."""
+    """Per snapshot and text column: nulls, blanks, exact distinct values and greatest length."""
     value, n = F.col("value"), F.col("count")
     return (
         raw.unpivot(SNAPSHOT, list(columns), "column_name", "value")
@@ -71,7 +71,8 @@ def count_cleaning_losses(raw: DataFrame) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column of every snapshot, to spot empty, shifted or drifting columns."""
-    return profile_columns(Dataset(spark, data_dir).read(ESTABLISHMENTS.name), ESTABLISHMENTS.columns)
+    raw = Dataset(spark, data_dir).read(ESTABLISHMENTS.name)
+    return profile_columns(raw, ESTABLISHMENTS.columns)
 
 
 def cleaning_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,7 @@ ESTABLISHMENTS = TableSpec(
         by_name([STATUS], lambda code: decode_codes(code, STATUS_NAMES, UNKNOWN_STATUS)),
         by_name([HEAD_OFFICE_FLAG], lambda code: decode_codes(code, {"1": HEAD_OFFICE}, BRANCH)),
     ),
+    normalized=(*DIGIT_COLUMNS, CNPJ, STATUS, HEAD_OFFICE_FLAG),
 )
 
 MUNICIPALITIES = TableSpec(

@@ -101,9 +101,11 @@ def top_activities_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_activities(Dataset(spark, data_dir).gold())
 
 
-def establishment_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+def establishment_activities(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store the link table by which establishments can be found under any of their activities."""
-    table = Lake.temporary(spark).table("extracts", "activities")
+    table = Lake.open(spark, lake_dir).table("extracts", "activities")
     return table.read(table.overwrite(unfold_activities(Dataset(spark, data_dir).gold())))
 
 

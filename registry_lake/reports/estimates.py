@@ -94,9 +94,11 @@ def approx_companies_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_companies(Dataset(spark, data_dir).silver())
 
 
-def approx_registry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_registry_growth(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store monthly summaries and estimate from them how large gold and history have grown."""
-    table = Lake.temporary(spark).table("audit", "snapshot_sketches")
+    table = Lake.open(spark, lake_dir).table("audit", "snapshot_sketches")
     stored = table.overwrite(sketch_snapshots(Dataset(spark, data_dir).silver()))
     return estimate_growth(table.read(stored))
 

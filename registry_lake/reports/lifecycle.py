@@ -40,7 +40,8 @@ def count_transitions(silver: DataFrame, snapshots: Sequence[date]) -> DataFrame
 def count_relocations(silver: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Moves from one municipality to another, and their excess over the moves back."""
     key = ESTABLISHMENTS.key
-    both_directions = Window.partitionBy(F.least("from_id", "to_id"), F.greatest("from_id", "to_id"))
+    ends = ["from_id", "to_id"]
+    both_directions = Window.partitionBy(F.least(*ends), F.greatest(*ends))
     names = municipalities.select(MUNICIPALITY, "txtmunicipio")
     return (
         survivors(silver, key)
@@ -65,7 +66,9 @@ def count_openings(gold: DataFrame, as_of: date | None) -> DataFrame:
         .select("uf", F.posexplode(F.array(OPENED, _closed_on(as_of))).alias("is_closure", "day"))
         .where("day IS NOT NULL")
         .groupBy("uf", F.trunc("day", "month").alias("month"))
-        .agg(F.sum(1 - F.col("is_closure")).alias("n_opened"), F.sum("is_closure").alias("n_closed"))
+        .agg(
+            F.sum(1 - F.col("is_closure")).alias("n_opened"), F.sum("is_closure").alias("n_closed")
+        )
         .withColumn("stock", F.sum(F.col("n_opened") - F.col("n_closed")).over(months_so_far))
     )
 
@@ -80,12 +83,14 @@ def estimate_survival(gold: DataFrame, as_of: date | None) -> DataFrame:
     age = F.floor(F.datediff(F.coalesce(closed_on, F.lit(as_of)), OPENED) / 365).cast("int")
     cohort = Window.partitionBy("opening_year", HEAD_OFFICE_FLAG)
     at_risk = F.sum("n_of_age").over(cohort.orderBy(F.desc("age_years")))
-    survival = F.product(1 - F.col("n_closed") / F.col("n_at_risk")).over(cohort.orderBy("age_years"))
+    hazard = F.col("n_closed") / F.col("n_at_risk")
+    survival = F.product(1 - hazard).over(cohort.orderBy("age_years"))
     return (
         gold.where((F.col(OPENED) <= as_of) & ((F.col(STATUS) != CLOSED) | closed_on.isNotNull()))
         .groupBy(F.year(OPENED).alias("opening_year"), HEAD_OFFICE_FLAG, age.alias("age_years"))
         .agg(F.count("*").alias("n_of_age"), F.count(closed_on).alias("n_closed"))
-        .select("opening_year", HEAD_OFFICE_FLAG, "age_years", at_risk.alias("n_at_risk"), "n_closed")
+        .withColumn("n_at_risk", at_risk)
+        .select("opening_year", HEAD_OFFICE_FLAG, "age_years", "n_at_risk", "n_closed")
         .withColumn("survival", survival)
     )
 

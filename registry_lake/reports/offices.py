@@ -15,12 +15,14 @@ from registry_lake.columns import SNAPSHOT
 from registry_lake.dataset import Dataset
 from registry_lake.functions.establishment import is_active, is_head_office, municipality_number
 from registry_lake.lake import Lake
+from registry_lake.operators.changes import is_complete
 from registry_lake.operators.ranking import with_rank
-from registry_lake.operators.timeline import replay
+from registry_lake.operators.timeline import all_appearances, rebuild, replay
 from registry_lake.plans.gold import rebuild_gold
 from registry_lake.registry import (
     ACTIVE,
     BRANCH,
+    CNPJ_PARTS,
     ESTABLISHMENTS,
     HEAD_OFFICE,
     HEAD_OFFICE_FLAG,
@@ -73,8 +75,9 @@ def rank_cities(establishments: DataFrame, municipalities: DataFrame) -> DataFra
         .join(counts, MUNICIPALITY, "left")
         .fillna(0, ["head_offices", "total"])
     )
-    return with_rank(cities, "total", "city_rank").selectExpr(
-        MUNICIPALITY, "txtmunicipio", "head_offices", "total - head_offices AS branches", "city_rank"
+    branches = (F.col("total") - F.col("head_offices")).alias("branches")
+    return with_rank(cities, "total", "city_rank").select(
+        MUNICIPALITY, "txtmunicipio", "head_offices", branches, "city_rank"
     )
 
 
@@ -112,10 +115,46 @@ def trace_offices(
     )
 
 
-def office_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_offices(
+    silver: DataFrame, municipalities: DataFrame, latest: date | None, city: str = DEFAULT_CITY
+) -> DataFrame:
+    """Split a city's counts by why gold holds each row.
+
+    Only ``n_listed`` rows are in the ``latest`` snapshot. The others inflate the report: the
+    establishment is now filed under the other flag, it has left the registry, or its key has a
+    null part and is inserted anew by every run.
+    """
+    key = ESTABLISHMENTS.key
+    is_listed = F.max(SNAPSHOT).over(all_appearances(key)) == latest
+    # An id has two gold rows at most, or two per snapshot if a part of it is null.
+    id_is_listed = F.bool_or("listed").over(Window.partitionBy(*CNPJ_PARTS))
+    reason = (
+        F.when(~is_complete(key), "incomplete_key")
+        .when(F.col("listed"), "listed")
+        .when(id_is_listed, "flag_changed")
+        .otherwise("vanished")
+    )
+    parts = [
+        F.sum(F.when(F.col("reason") == name, F.col("count")).otherwise(0)).alias(f"n_{name}")
+        for name in ("listed", "flag_changed", "vanished", "incomplete_key")
+    ]
+    return (
+        rebuild(silver, key, listed=is_listed)
+        .withColumn("reason", reason)
+        .where(is_active())
+        .groupBy(municipality_number().alias(MUNICIPALITY), HEAD_OFFICE_FLAG, "reason")
+        .count()
+        .join(municipalities.where(F.col("txtmunicipio") == city), MUNICIPALITY)
+        .groupBy(HEAD_OFFICE_FLAG)
+        .agg(F.sum("count").alias("quantidade"), *parts)
+    )
+
+
+def office_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store both gold tables and count the active head offices and branches of São Paulo."""
-    data, lake = Dataset(spark, data_dir), Lake.temporary(spark)
-    concurrently(spark, *(partial(rebuild_gold, lake, spec, data.silver(spec)) for spec in REGISTRY))
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    rebuilds = [partial(rebuild_gold, lake, spec, data.silver(spec)) for spec in REGISTRY]
+    concurrently(spark, *rebuilds)
     return count_offices(lake.read_gold(ESTABLISHMENTS), lake.read_gold(MUNICIPALITIES))
 
 
@@ -129,3 +168,9 @@ def office_counts_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give São Paulo's counts after each monthly load, with the change from the month before."""
     data = Dataset(spark, data_dir)
     return trace_offices(data.silver(), data.silver(MUNICIPALITIES), data.snapshots())
+
+
+def office_counts_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of São Paulo's counts the registry still lists, and what the rest is."""
+    data = Dataset(spark, data_dir)
+    return reconcile_offices(data.silver(), data.gold(MUNICIPALITIES), data.latest_snapshot())

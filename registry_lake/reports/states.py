@@ -46,9 +46,13 @@ DIRECTORY_COLUMNS = (
 
 
 def roll_up_active(gold: DataFrame) -> DataFrame:
-    """Active establishments, head offices and companies by state and division, state and overall."""
+    """Active establishments, head offices and companies by division and state, with totals."""
     measures = ["n_establishments", "head_offices", "n_companies"]
-    level = F.element_at(F.lit(["division", "state", None, "total"]), F.grouping_id().cast("int") + 1)
+    level = (
+        F.when(F.grouping("uf") == 1, "total")
+        .when(F.grouping("division") == 1, "state")
+        .otherwise("division")
+    )
     totals = (
         gold.where(is_active())
         .select(
@@ -115,8 +119,8 @@ def status_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabulate_statuses(Dataset(spark, data_dir).gold())
 
 
-def state_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_extracts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the directory of active establishments by state and read it back."""
     data = Dataset(spark, data_dir)
     municipalities = materialize(data.gold(MUNICIPALITIES))
-    return publish_directory(Lake.temporary(spark), data.gold(), municipalities).read()
+    return publish_directory(Lake.open(spark, lake_dir), data.gold(), municipalities).read()

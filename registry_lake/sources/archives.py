@@ -24,6 +24,7 @@ from registry_lake.sources.landing import LandingFolder, connect
 from registry_lake.spec import TableSpec
 
 OK, UNREADABLE, EMPTY, WRONG_WIDTH = "ok", "unreadable", "empty", "wrong_width"
+NOT_SELECTED = "not_selected"
 
 BLOCK_CHARS = 1 << 20
 
@@ -70,11 +71,17 @@ class Volume:
         return max(1, self.total_bytes // TASK_BYTES, min(cores, self.total_bytes >> 18))
 
 
-def check_shards(landing: LandingFolder, shards: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def check_shards(
+    landing: LandingFolder,
+    shards: DataFrame,
+    specs: Sequence[TableSpec],
+    selected: Column | bool = True,
+) -> DataFrame:
     """Add each shard's ``status``, its ``n_rows`` if it can load, its ``width`` and any ``error``.
 
     A shard is unreadable, empty (only blank lines), of the wrong width (judged by its first
-    regular line) or ok. One shard's fault never fails the job or affects another shard.
+    regular line) or ok. One shard's fault never fails the job or affects another shard. Shards
+    that are not ``selected`` get a status that says so, and are not opened.
     """
 
     def per_table(values: Mapping[str, str | int]) -> Column:
@@ -84,12 +91,14 @@ def check_shards(landing: LandingFolder, shards: DataFrame, specs: Sequence[Tabl
     inspected = _inspect(
         landing,
         _spread(shards, Volume.of(shards)),
+        wanted=F.lit(selected),
         separator=per_table({spec.name: spec.separator for spec in specs}),
         encoding=per_table({spec.name: spec.encoding for spec in specs}),
     )
     expected_width = per_table({spec.name: len(spec.columns) for spec in specs})
     status = (
-        F.when(F.col("error").isNotNull(), UNREADABLE)
+        F.when(~F.lit(selected), NOT_SELECTED)
+        .when(F.col("error").isNotNull(), UNREADABLE)
         .when(F.col("n_lines") == 0, EMPTY)
         .when(F.col("width") == expected_width, OK)
         .otherwise(WRONG_WIDTH)
@@ -103,7 +112,7 @@ def unpack_readable(
 ) -> DataFrame:
     """The lines of those listed files that are intact archives; the others give no rows."""
     volume = Volume.of(files)
-    inspected = _inspect(landing, _spread(files, volume), F.lit(""), F.lit(encoding))
+    inspected = _inspect(landing, _spread(files, volume), F.lit(True), F.lit(""), F.lit(encoding))
     readable = inspected.where("error IS NULL").select(*files.columns)
     return unpack(landing, readable, encoding, volume)
 
@@ -136,9 +145,7 @@ def unpack(landing: LandingFolder, files: DataFrame, encoding: str, volume: Volu
         blocks = blocks.repartition(n_tasks, "file_path", "start")
     return (
         blocks.select("file_path", "start", F.posexplode(F.split("block", "\n")))
-        .select(
-            "file_path", (F.col("start") + F.col("pos")).alias("line_no"), F.col("col").alias("line")
-        )
+        .selectExpr("file_path", "start + pos AS line_no", "col AS line")
         .where(~is_blank(F.col("line")))
     )
 
@@ -150,16 +157,19 @@ def _spread(files: DataFrame, volume: Volume) -> DataFrame:
 
 
 def _inspect(
-    landing: LandingFolder, files: DataFrame, separator: Column, encoding: Column
+    landing: LandingFolder, files: DataFrame, wanted: Column, separator: Column, encoding: Column
 ) -> DataFrame:
-    """Read every file to its end and add its ``error``, ``n_lines`` and ``width``."""
-    uri = landing.uri
+    """Read every wanted file to its end and add its ``error``, ``n_lines`` and ``width``."""
+    uri, orders = landing.uri, {"wanted": wanted, "separator": separator, "encoding": encoding}
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = connect(uri)
         for batch in batches:
             findings = []
-            for file in batch.select(["location", "separator", "encoding"]).to_pylist():
+            for file in batch.to_pylist():
+                if not file["wanted"]:
+                    findings.append({})
+                    continue
                 with storage.open_input_file(f"{root}/{file['location']}") as source:
                     findings.append(_measure(_blocks(source, file["encoding"]), file["separator"]))
             found = pa.RecordBatch.from_pylist(findings, _FINDINGS)
@@ -167,10 +177,10 @@ def _inspect(
                 batch.columns + found.columns, names=batch.schema.names + found.schema.names
             )
 
-    described = files.withColumns({"separator": separator, "encoding": encoding})
+    described = files.withColumns(orders)
     added = StructType().add("error", "string").add("n_lines", "long").add("width", "integer")
     schema = StructType([*described.schema, *added])
-    return described.mapInArrow(inspect, schema).drop("separator", "encoding")
+    return described.mapInArrow(inspect, schema).drop(*orders)
 
 
 def _measure(blocks: Iterable[str], separator: str) -> dict[str, str | int | None]:
@@ -191,9 +201,10 @@ def _measure(blocks: Iterable[str], separator: str) -> dict[str, str | int | Non
 
 def _first_width(block: str, separator: str) -> int | None:
     regular = re.compile(line_pattern(separator))
+    field = re.compile(re.escape(separator) + field_pattern(separator))
     for line in block.split("\n"):
         if max(line, default=" ") > " " and regular.fullmatch(line):
-            return len(re.findall(re.escape(separator) + field_pattern(separator), separator + line))
+            return len(field.findall(separator + line))
     return None
 
 

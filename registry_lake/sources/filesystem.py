@@ -22,6 +22,11 @@ class Folder:
         self._escaped = escape_glob(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The folder's path with its file system, from the root."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
         """The folder's absolute, percent-encoded address."""
@@ -33,9 +38,10 @@ class Folder:
         for position in reversed(range(len(entries))):
             yield entries[position].getPath().getName()
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files under the folder, and the bytes in them."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -1,6 +1,6 @@
 """Reading Parquet so that costly per-row work uses all cores, however few the files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.sources.filesystem import Folder
@@ -12,16 +12,16 @@ SCAN_TASK_BYTES = 4 << 20
 WORTH_A_TASK_BYTES = 128 << 10
 
 
-def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table, dealing its rows out evenly if it is too small to give each core a split.
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if the table is too small to give each core a split.
 
     Rows are dealt by their position in the file, which no key can skew and no retry can change.
     A larger table is read as it lies, without a shuffle.
     """
-    rows = spark.read.schema(schema).parquet(path)
-    cores, size = spark.sparkContext.defaultParallelism, Folder(spark, path).size()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, size = Folder(rows.sparkSession, path).usage()
     n_tasks = min(cores, size // WORTH_A_TASK_BYTES)
-    if n_tasks < 2 or size >= cores * SCAN_TASK_BYTES or len(rows.inputFiles()) >= n_tasks:
+    if n_tasks < 2 or size >= cores * SCAN_TASK_BYTES or n_files >= n_tasks:
         return rows
     numbered = rows.withColumn("_position", F.col("_metadata.row_index"))
     return numbered.repartition(n_tasks, "_position").drop("_position")

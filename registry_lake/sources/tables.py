@@ -9,6 +9,7 @@ overwritten or deleted, which also makes undoing a load a matter of one more sma
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registry_lake.operators.changes import require_same_columns
+from registry_lake.sources.buckets import read_bucketed, write_bucketed
 from registry_lake.sources.filesystem import Folder
 from registry_lake.sources.literals import empty_frame
 
@@ -40,6 +42,8 @@ class Version:
         folders: Where its Parquet files are, relative to the table.
         schema: Its columns, in Spark's JSON form.
         partition_by: The columns that its folders are split by.
+        bucket_by: The key that its files are bucketed by, if any.
+        n_buckets: The number of those buckets.
         run_id: The run that wrote it, by which a restarted run recognises its own work.
         facts: What that run measured or noted, always including ``rows_written``.
     """
@@ -49,6 +53,8 @@ class Version:
     folders: list[str]
     schema: dict[str, Any]
     partition_by: list[str] = field(default_factory=list)
+    bucket_by: list[str] = field(default_factory=list)
+    n_buckets: int | None = None
     run_id: str | None = None
     facts: dict[str, Any] = field(default_factory=dict)
 
@@ -107,6 +113,14 @@ class Table:
         rows = reader.option("basePath", f"{self.path}/_data").parquet(*self.locations(version))
         return rows.select(*schema.names)
 
+    def read_partitioned(self, key: Sequence[str], n_partitions: int) -> DataFrame:
+        """The current rows, hash-partitioned; without a shuffle if their buckets already agree."""
+        version = self._require_current()
+        if (version.bucket_by, version.n_buckets) != (list(key), n_partitions):
+            return self.read(version).repartition(n_partitions, *key)
+        (location,), schema = self.locations(version), StructType.fromJson(version.schema)
+        return read_bucketed(self.spark, location, schema, key, n_partitions)
+
     def read_if_exists(self) -> DataFrame | None:
         """The current rows, or None if there is no table. A damaged table is an error."""
         version = self.current()
@@ -121,12 +135,23 @@ class Table:
         """The plain Parquet folders of a version, for readers that do not use this library."""
         return [f"{self.path}/{folder}" for folder in (version or self._require_current()).folders]
 
+    def unused_locations(self, keep: int) -> list[str]:
+        """The folders that the newest ``keep`` versions do not need, for an operator to remove.
+
+        The files of a run in progress are among them until it publishes.
+        """
+        needed = {folder for version in islice(self.history(), keep) for folder in version.folders}
+        stored = (f"_data/{name}" for name in Folder(self.spark, f"{self.path}/_data").names())
+        return [f"{self.path}/{folder}" for folder in stored if folder not in needed]
+
     def stage(
         self,
         rows: DataFrame,
         *,
         run_id: str | None = None,
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        n_buckets: int | None = None,
         append: bool = False,
         measure: Mapping[str, Column] | None = None,
         omit: Sequence[str] = (),
@@ -135,8 +160,11 @@ class Table:
         """Write the files of the next version without showing them to readers.
 
         The ``measure`` aggregates are computed during the write and stored beside the given
-        ``facts``. They may use the columns in ``omit``, which are not written.
+        ``facts``. They may use the columns in ``omit``, which are not written. Files are
+        bucketed only if ``n_buckets`` is given, and an append leaves the table unbucketed.
         """
+        if n_buckets and (append or partition_by):
+            raise ValueError("a bucketed table is written whole, into a single folder")
         base = self.current()
         observation = Observation()
         aggregates = {"rows_written": F.count("*"), **(measure or {})}
@@ -147,13 +175,18 @@ class Table:
             require_same_columns(self.read(base), rows)
             kept, partition_by = base.folders, base.partition_by
         folder = f"_data/load={uuid4()}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
+        if n_buckets:
+            write_bucketed(rows, f"{self.path}/{folder}", bucket_by, n_buckets)
+        else:
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
         return Version(
             number=base.number + 1 if base else 1,
             parent=base.number if base else None,
             folders=[*kept, folder],
             schema=rows.schema.jsonValue(),
             partition_by=list(partition_by),
+            bucket_by=list(bucket_by) if n_buckets else [],
+            n_buckets=n_buckets,
             run_id=run_id,
             facts={**(facts or {}), **observation.get},
         )
@@ -175,12 +208,14 @@ class Table:
         """Rewrite the same rows as ``n_files`` files of about equal size, per partition folder.
 
         The result takes the place of the current version in the table's history, so a rollback
-        still undoes the latest load and a restarted run still finds its work.
+        still undoes the latest load and a restarted run still finds its work. Buckets are given up.
         """
         current = self._require_current()
         evened = self.read(current).repartition(n_files)
         staged = self.stage(evened, partition_by=current.partition_by)
-        return self.publish(replace(current, number=current.number + 1, folders=staged.folders))
+        return self.publish(
+            replace(staged, parent=current.parent, run_id=current.run_id, facts=current.facts)
+        )
 
     def rollback(self) -> Version:
         """Undo the latest load without touching data. Undoing the first leaves an empty table."""

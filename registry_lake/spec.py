@@ -21,9 +21,13 @@ class TableSpec:
         key: The columns that identify a row, after cleaning.
         rules: The table's own cleaning steps, applied in order. Their results feed the row
             fingerprint, so changing them marks the affected rows as updated in the next run.
+        normalized: Text columns that the rules already leave in upper case and without outer
+            spaces, so that normalising can pass them over.
         separator: The single character between fields.
         encoding: The character set of the files.
         csv_options: Further options for Spark's CSV parser.
+        gold_buckets: Store gold in this many buckets of its key, so that an upsert shuffles only
+            the snapshot. Aim at a few hundred megabytes each. None keeps the table's layout.
     """
 
     name: str
@@ -31,9 +35,11 @@ class TableSpec:
     columns: tuple[str, ...]
     key: tuple[str, ...]
     rules: tuple[Rule, ...] = ()
+    normalized: tuple[str, ...] = ()
     separator: str = ";"
     encoding: str = "ISO-8859-1"
     csv_options: Mapping[str, str] = field(default_factory=dict, hash=False)
+    gold_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not all(name.isascii() and name.isidentifier() for name in self.columns):

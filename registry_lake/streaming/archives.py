@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from registry_lake.dataset import Dataset
 from registry_lake.lake import Lake
 from registry_lake.registry import REGISTRY
 from registry_lake.session import concurrently
@@ -17,7 +18,7 @@ from registry_lake.sources.scratch import materialize
 from registry_lake.sources.shards import find_shards, select_shards
 from registry_lake.sources.tables import Table
 from registry_lake.spec import TableSpec
-from registry_lake.streaming.runner import read_arrivals, start
+from registry_lake.streaming.runner import start
 
 WAITING = "waiting"
 
@@ -93,8 +94,10 @@ def summarize_ingest(lake: Lake) -> DataFrame:
     )
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load the downloads as a stream, holding back the shards that follow a numbering gap."""
-    lake = Lake.temporary(spark)
-    ingest_archives(lake, read_arrivals(spark, data_dir, "landing_files")).awaitTermination()
+    lake = Lake.open(spark, lake_dir)
+    ingest_archives(lake, Dataset(spark, data_dir).stream("landing_files")).awaitTermination()
     return summarize_ingest(lake)

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_lake.columns import HASH, IMPORTED_AT, SNAPSHOT, UPDATED_AT
-from registry_lake.dataset import clean_snapshots
+from registry_lake.dataset import Dataset, clean_snapshots
 from registry_lake.lake import Lake
-from registry_lake.operators.changes import is_complete
+from registry_lake.operators.changes import deduplicate, is_complete
 from registry_lake.operators.history import keep_latest
 from registry_lake.registry import ESTABLISHMENTS
 from registry_lake.session import concurrently
 from registry_lake.sources.tables import Table
 from registry_lake.spec import TableSpec
-from registry_lake.streaming.runner import read_arrivals, start
+from registry_lake.streaming.runner import start
 
 
 def live_silver(lake: Lake, spec: TableSpec = ESTABLISHMENTS) -> Table:
@@ -37,17 +37,19 @@ def append_distinct(
 
     A batch is compared with one column of the snapshots it touches, so old months cost nothing.
     """
-    table, identity = live_silver(lake, spec), [SNAPSHOT, HASH]
+    table, identity = live_silver(lake, spec), [HASH, SNAPSHOT]
 
     def step(batch: DataFrame, run_id: str) -> None:
-        rows = _silver_rows(batch, spec).dropDuplicates(identity)
+        rows = deduplicate(_silver_rows(batch, spec), identity)
         stored = table.read_if_exists()
         if stored is not None:
             days = [row[0] for row in batch.select(SNAPSHOT).distinct().collect()]
-            rows = rows.join(stored.where(F.col(SNAPSHOT).isin(days)), identity, "left_anti")
+            known = stored.where(F.col(SNAPSHOT).isin(days))
+            rows = rows.join(known, identity, "anti").select(*rows.columns)
         table.append(rows, run_id=run_id, partition_by=[SNAPSHOT])
 
-    return start(lake, f"silver_{spec.name}", arrivals.select(*spec.columns, SNAPSHOT), step, interval)
+    raw = arrivals.select(*spec.columns, SNAPSHOT)
+    return start(lake, f"silver_{spec.name}", raw, step, interval)
 
 
 def upsert_latest(
@@ -71,19 +73,24 @@ def upsert_latest(
 
         concurrently(lake.spark, set_aside, merge)
 
-    return start(lake, f"gold_{spec.name}", arrivals.select(*spec.columns, SNAPSHOT), step, interval)
+    raw = arrivals.select(*spec.columns, SNAPSHOT)
+    return start(lake, f"gold_{spec.name}", raw, step, interval)
 
 
-def stream_silver_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_dedupe(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Standardise establishment rows as they arrive and drop repeated deliveries."""
-    lake, arrivals = Lake.temporary(spark), read_arrivals(spark, data_dir, ESTABLISHMENTS.name)
+    lake, arrivals = Lake.open(spark, lake_dir), Dataset(spark, data_dir).spread_stream()
     append_distinct(lake, arrivals).awaitTermination()
     return live_silver(lake).read()
 
 
-def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_upsert(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Keep a current-state table of establishments up to date from arriving rows."""
-    lake, arrivals = Lake.temporary(spark), read_arrivals(spark, data_dir, ESTABLISHMENTS.name)
+    lake, arrivals = Lake.open(spark, lake_dir), Dataset(spark, data_dir).spread_stream()
     upsert_latest(lake, arrivals).awaitTermination()
     return live_gold(lake).read()
 

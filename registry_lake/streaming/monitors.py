@@ -21,7 +21,7 @@ from registry_lake.registry import (
     STATUS_NAMES,
     UNKNOWN_STATUS,
 )
-from registry_lake.streaming.runner import read_arrivals, start
+from registry_lake.streaming.runner import start
 
 
 def count_arrivals(lake: Lake, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -118,23 +118,28 @@ def read_alerts(lake: Lake) -> DataFrame:
     return lake.table("live", "alerts").read().select(CNPJ, F.inline("alerts"))
 
 
-def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_windows(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Monitor a running load hour by hour."""
-    lake = Lake.temporary(spark)
-    count_arrivals(lake, read_arrivals(spark, data_dir, ESTABLISHMENTS.name)).awaitTermination()
+    lake = Lake.open(spark, lake_dir)
+    count_arrivals(lake, Dataset(spark, data_dir).stream()).awaitTermination()
     return lake.table("live", "arrivals").read()
 
 
-def stream_office_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_office_counts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Keep live counts of active head offices and branches per municipality."""
-    lake, arrivals = Lake.temporary(spark), read_arrivals(spark, data_dir, ESTABLISHMENTS.name)
-    municipalities = Dataset(spark, data_dir).gold(MUNICIPALITIES)
-    count_live_offices(lake, arrivals, municipalities).awaitTermination()
+    data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
+    count_live_offices(lake, data.spread_stream(), data.gold(MUNICIPALITIES)).awaitTermination()
     return lake.table("live", "office_counts").read()
 
 
-def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_alerts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Raise an alert whenever an establishment stops being active or becomes active again."""
-    lake = Lake.temporary(spark)
-    raise_alerts(lake, read_arrivals(spark, data_dir, ESTABLISHMENTS.name)).awaitTermination()
+    lake = Lake.open(spark, lake_dir)
+    raise_alerts(lake, Dataset(spark, data_dir).stream()).awaitTermination()
     return read_alerts(lake)

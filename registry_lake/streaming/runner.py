@@ -1,4 +1,4 @@
-"""Reading deliveries as a stream, and running a streaming job against a lake.
+"""Running a streaming job against a lake.
 
 No job here sets a watermark: rows of any age must still count. Each job's batch step can be
 repeated without effect, so together with Spark's checkpoint every row takes effect exactly once.
@@ -10,24 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from registry_lake.dataset import SCHEMAS
 from registry_lake.lake import Lake
-from registry_lake.sources.filesystem import escape_glob
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
-    """A table of a :class:`Dataset` folder as a stream of its files, with its declared schema.
-
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger``, for one, bounds a batch.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    # Given as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{escape_glob(data_dir)}/{name}[.]parquet")
-
-
 def start(
     lake: Lake,
     job: str,
