@@ -1,5 +1,7 @@
 """A folder of registry deliveries kept as Parquet tables, and the layers derived from them."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +13,7 @@ from registry_lake.functions.dates import scheduled_time
 from registry_lake.operators.standardize import standardize
 from registry_lake.operators.timeline import rebuild
 from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES
+from registry_lake.session import default_settings
 from registry_lake.sources.filesystem import escape_glob
 from registry_lake.sources.landing import LandingFolder
 from registry_lake.sources.parquet import spread
@@ -26,9 +29,11 @@ SCHEMAS = {
 }
 
 
-def clean_snapshots(raw: DataFrame, spec: TableSpec = ESTABLISHMENTS) -> DataFrame:
+def clean_snapshots(
+    raw: DataFrame, spec: TableSpec = ESTABLISHMENTS, carry: Sequence[str] = ()
+) -> DataFrame:
     """Standardise rows of any snapshots, each stamped with its own snapshot's run time."""
-    return standardize(raw, spec, scheduled_time(F.col(SNAPSHOT)), carry=[SNAPSHOT])
+    return standardize(raw, spec, scheduled_time(F.col(SNAPSHOT)), [SNAPSHOT, *carry])
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,21 @@ class Dataset:
         """The table's snapshot dates, oldest first: one a month, whatever the number of rows."""
         return sorted(row[0] for row in self.read(spec.name).select(SNAPSHOT).distinct().collect())
 
+    @contextmanager
+    def by_snapshot(self, spec: TableSpec = ESTABLISHMENTS) -> Iterator[list[date]]:
+        """:meth:`snapshots`, for a block of work that reads them one at a time.
+
+        Spark sizes its splits so that the whole table fills the cores. One snapshot's rows lie
+        together and would fill only a part of them, so within the block the splits are finer.
+        """
+        days, cores = self.snapshots(spec), self.spark.sparkContext.defaultParallelism
+        finer_splits = {
+            "spark.sql.files.minPartitionNum": cores * max(len(days), 1),
+            "spark.sql.files.openCostInBytes": "1m",
+        }
+        with default_settings(self.spark, finer_splits):
+            yield days
+
     def latest_snapshot(self, spec: TableSpec = ESTABLISHMENTS) -> date | None:
         """The newest snapshot date; None for a table without rows."""
         return max(self.snapshots(spec), default=None)

@@ -1,4 +1,8 @@
-"""Expressions that standardise raw text. None of them fails on bad input, even in ANSI mode."""
+"""Expressions that standardise raw text. None of them fails on bad input, even in ANSI mode.
+
+Spark generates one Java method for cleaning a whole row, and the JVM only ever interprets a method
+of more than 8,000 bytes. Of equivalent expressions, those with the shortest code are used here.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -19,14 +23,15 @@ def matches(text: Column, pattern: str) -> Column:
 
 def compact_date(text: Column) -> Column:
     """A real date written as exactly eight digits ``yyyyMMdd``; null for anything else."""
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    iso = F.overlay(F.overlay(text, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
     return F.when(matches(text, "(?!0000)[0-9]{8}"), iso.try_cast("date"))
 
 
 def digits_only(text: Column) -> Column:
     """The digits 0-9 of ``text``, which may leave an empty string."""
+    stripped = F.array_join(F.split(text, "[^0-9]+"), "")
     # Most values are clean already, and searching them costs far less than rewriting them.
-    return F.when(text.rlike("[^0-9]"), F.regexp_replace(text, "[^0-9]+", "")).otherwise(text)
+    return F.when(text.rlike("[^0-9]"), stripped).otherwise(text)
 
 
 def to_number(text: Column) -> Column:
@@ -46,8 +51,8 @@ def plain_letters(text: Column) -> Column:
 
 def decode_codes(code: Column, names: Mapping[str, str], default: str) -> Column:
     """The name of exactly this code, or ``default`` for every other value and for null."""
-    known = [F.when(code == value, name) for value, name in names.items()]
-    return F.coalesce(*known, F.lit(default))
+    known = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
+    return F.coalesce(F.try_element_at(known, code), F.lit(default))
 
 
 def row_hash(columns: Sequence[str]) -> Column:
@@ -56,4 +61,11 @@ def row_hash(columns: Sequence[str]) -> Column:
     Because nulls are skipped, a value that moves into a neighbouring empty column keeps the
     fingerprint. ``quality.keys.find_blind_spots`` lists such rows.
     """
-    return F.sha2(F.concat_ws(HASH_SEPARATOR, *columns), 256)
+    values = ", ".join(f"`{name}`" for name in columns)
+    return F.expr(f"sha2(concat_ws('{HASH_SEPARATOR}', {values}), 256)")
+
+
+def row_layout(columns: Sequence[str]) -> Column:
+    """A hash of the text columns' lengths, which tells apart rows that share a fingerprint."""
+    lengths = ", ".join(f"coalesce(octet_length(`{name}`), -1)" for name in columns)
+    return F.expr(f"xxhash64({lengths})")

@@ -18,14 +18,13 @@ def format_cnpj(root: Column, branch: Column, check: Column) -> Column:
 
 def check_digits(root: Column, branch: Column) -> Column:
     """The two check digits of digit-only parts; null unless they are 8 and 4 digits long."""
-    number = F.concat(root, branch)
+    number = F.concat_ws("", root, branch)
     digits = [F.ascii(number.substr(place, 1)) - ord("0") for place in range(1, 13)]
     first = _modulo_11(digits, FIRST_WEIGHTS)
     second = _modulo_11([*digits, first], SECOND_WEIGHTS)
-    return F.when(
-        (F.length(root) == 8) & (F.length(branch) == 4),
-        F.concat(first.cast("string"), second.cast("string")),
-    )
+    # Spark shares repeated subexpressions only outside of conditions, so the sums stay outside.
+    null_unless_whole = F.when((F.length(root) == 8) & (F.length(branch) == 4), "")
+    return F.concat(first.cast("string"), second.cast("string"), null_unless_whole)
 
 
 def _modulo_11(digits: Sequence[Column], weights: Sequence[int]) -> Column:

@@ -31,6 +31,11 @@ def is_complete(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{part}` IS NOT NULL" for part in key))
 
 
+def incomplete_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a null key part, gathered so that storing them makes no file per input task."""
+    return rows.where(~is_complete(key)).hint("rebalance")
+
+
 def deduplicate(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:
     """Keep each key's *survivor*: its first row in the given order, by default the greatest hash.
 
@@ -156,7 +161,8 @@ def _merge(target: DataFrame, survivors: DataFrame, key: Sequence[str], how: str
             return f"IF({LABEL} = '{UPDATED}', incoming.{IMPORTED_AT}, stored.{UPDATED_AT})"
         return f"IF(_taken AND incoming.`{name}` IS NOT NULL, incoming.`{name}`, stored.`{name}`)"
 
-    return labelled.withColumn("_taken", F.col(LABEL).isin(NEW, UPDATED)).selectExpr(
+    taken = F.col(LABEL).isin(NEW, UPDATED).eqNullSafe(True)
+    return labelled.withColumn("_taken", taken).selectExpr(
         *(f"{merged(name)} AS `{name}`" for name in survivors.columns),
         f"greatest({LAST_SEEN}, incoming.{IMPORTED_AT}) AS {LAST_SEEN}",
         LABEL,

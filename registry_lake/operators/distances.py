@@ -16,6 +16,9 @@ from registry_lake.sources.scratch import materialize, materialize_counted
 # A component with at most this many memberships is searched within one task.
 TASK_MEMBERSHIPS = 250_000
 
+# How many levels of a larger component are searched before the rest of it is split up again.
+FIRST_LEVELS = 4
+
 _OUTPUT_ROWS = 10_000
 
 
@@ -25,44 +28,52 @@ def nearest_sources(
     """``(node, hops, source)`` for the sources and for all nodes connected to one.
 
     ``memberships`` has ``(node, link)`` and ``sources`` has ``node``, all text. Of equally near
-    sources the smallest is given. The graph is first split into its components. The many small
-    ones are spread over the tasks and finished in one stage, whatever their depth; only the few
-    that are too large for a task are searched level by level with joins.
+    sources the smallest is given.
+
+    The graph is split into its components. The many small ones are spread over the tasks and
+    finished in one stage, whatever their depth. Those too large for a task are searched level by
+    level with joins. A few levels use up a dense core, and what is left of it falls apart into
+    small components again, so a long chain does not cost a join per link.
     """
+    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
+    found, n_levels = [frontier], FIRST_LEVELS
+    while True:
+        small, large = _split_by_size(memberships, frontier, task_memberships)
+        found.append(_search_in_tasks(small))
+        levels = [] if large is None else list(islice(_search_by_levels(large), n_levels))
+        found.extend(levels)
+        if len(levels) < n_levels:
+            return reduce(DataFrame.unionByName, found)
+        passed = reduce(DataFrame.unionByName, levels[:-1], frontier)
+        memberships = large.select("node", "link").join(passed, "node", "anti")
+        frontier, n_levels = levels[-1], 2 * n_levels
+
+
+def _split_by_size(
+    memberships: DataFrame, frontier: DataFrame, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The memberships of the small, and of any large, components that the frontier is in."""
     members = shared_links(memberships)
-    sources = materialize(sources.select("node").distinct())
     placed = materialize(
         members.join(connected_components(members.select("node", "hub")), "node")
-        .join(sources.withColumn("is_source", F.lit(True)), "node", "left")
-        .select("component", "node", "link", "is_source")
+        .join(frontier, "node", "left")
+        .select("component", "link", "node", "hops", "source")
     )
     reachable = materialize(
         placed.groupBy("component")
-        .agg((F.count("*") > task_memberships).alias("large"), F.bool_or("is_source").alias("hit"))
-        .where("hit")
+        .agg((F.count("*") > limit).alias("large"), F.count("source").alias("n_reached"))
+        .where("n_reached > 0")
     )
     small, large = (
-        placed.join(reachable.where(size), "component", "left_semi")
-        for size in ("NOT large", "large")
+        placed.join(reachable.where(size), "component", "semi") for size in ("NOT large", "large")
     )
-    found = [
-        _starting_points(sources),
-        small.repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(_search_each_component, "node string, hops int, source string"),
-    ]
-    if not reachable.where("large").isEmpty():
-        found.extend(_search_by_levels(materialize(large.drop("component"))))
-    return reduce(DataFrame.unionByName, found)
-
+    return small, None if reachable.where("large").isEmpty() else materialize(large)
 
-def _starting_points(sources: DataFrame) -> DataFrame:
-    return sources.selectExpr("node", "0 AS hops", "node AS source")
 
-
-def _search_by_levels(members: DataFrame) -> Iterator[DataFrame]:
+def _search_by_levels(placed: DataFrame) -> Iterator[DataFrame]:
     """Breadth-first search. A level's neighbours are new unless in that level or the one before."""
-    frontier = behind = _starting_points(members.where("is_source")).distinct()
+    members = placed.select("node", "link")
+    frontier = behind = placed.select("node", "hops", "source").dropna().distinct()
     nearest = [F.min("hops").alias("hops"), F.min("source").alias("source")]
     while True:
         links = materialize(members.join(frontier, "node").groupBy("link").agg(*nearest))
@@ -70,7 +81,7 @@ def _search_by_levels(members: DataFrame) -> Iterator[DataFrame]:
             members.join(links, "link")
             .groupBy("node")
             .agg(*nearest)
-            .join(frontier.unionByName(behind), "node", "left_anti")
+            .join(frontier.unionByName(behind), "node", "anti")
             .withColumn("hops", F.col("hops") + 1)
         )
         if not n_reached:
@@ -79,28 +90,32 @@ def _search_by_levels(members: DataFrame) -> Iterator[DataFrame]:
         frontier, behind = reached, frontier
 
 
-def _search_each_component(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    found = (hit for _, members in groupby(rows, itemgetter(0)) for hit in _search(members))
-    while hits := list(islice(found, _OUTPUT_ROWS)):
-        nodes, hops, sources = zip(*hits, strict=True)
-        yield pa.record_batch(
-            {"node": nodes, "hops": pa.array(hops, pa.int32()), "source": sources}
-        )
+def _search_in_tasks(placed: DataFrame) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        found = (hit for _, members in groupby(rows, itemgetter(0)) for hit in _search(members))
+        while hits := list(islice(found, _OUTPUT_ROWS)):
+            sources, hops, nodes = zip(*hits, strict=True)
+            yield pa.record_batch(
+                {"node": nodes, "hops": pa.array(hops, pa.int32()), "source": sources}
+            )
+
+    by_component = placed.repartition("component").sortWithinPartitions("component")
+    return by_component.mapInArrow(search, "node string, hops int, source string")
 
 
 def _search(members: Iterable[tuple]) -> list[tuple[str, int, str]]:
-    """Breadth-first search from the sources in ascending order, so the smallest arrives first."""
-    links_of, nodes_of, seen = defaultdict(list), defaultdict(set), set()
-    for _, node, link, is_source in members:
+    """Breadth-first search with the frontier in order of source, so the smallest arrives first."""
+    links_of, nodes_of, frontier = defaultdict(list), defaultdict(set), {}
+    for _, link, node, hops, source in members:
         links_of[node].append(link)
         nodes_of[link].add(node)
-        if is_source:
-            seen.add(node)
-    queue = [(node, 0, node) for node in sorted(seen)]
-    for node, hops, source in queue:
+        if source is not None:
+            frontier[node] = (source, hops, node)
+    queue, seen = sorted(frontier.values()), set(frontier)
+    for source, hops, node in queue:
         for link in links_of[node]:
             new = nodes_of.pop(link, set()) - seen
             seen |= new
-            queue.extend((other, hops + 1, source) for other in new)
-    return [hit for hit in queue if hit[1] > 0]
+            queue.extend((source, hops + 1, other) for other in new)
+    return queue[len(frontier) :]

@@ -27,7 +27,8 @@ def near_matches(left: DataFrame, right: DataFrame, block: Sequence[str], name:
     """Pairs of rows of the same ``block`` whose ``name`` differs by at most two edits.
 
     Both inputs have the same columns and no repeated rows, and are read twice. The result has
-    the two rows as the structs ``left`` and ``right``, and their ``distance``.
+    the two rows as the structs ``left`` and ``right``, and their ``distance``. The left rows get
+    several times as many signatures, so that should be the smaller side.
     """
     block = list(block)
     sides = left.select(*block, F.lit(True).alias("is_left")).unionByName(
@@ -42,17 +43,17 @@ def near_matches(left: DataFrame, right: DataFrame, block: Sequence[str], name:
     def signed(rows: DataFrame, side: str, cuts: Callable[[int], Iterable[Cut]]) -> DataFrame:
         return (
             rows.join(shared_blocks, block)
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism)
             .select("*", F.inline(_cut_table(cuts)))
             .select(_signature(block, name).alias("signature"), F.struct(*rows.columns).alias(side))
         )
 
-    distance = F.levenshtein(f"left.{name}", f"right.{name}", MAX_DISTANCE)
-    same_block = " AND ".join(f"`left`.`{part}` = `right`.`{part}`" for part in block)
+    # As a filter the blocks would become join keys, and a single number sorts several times faster.
+    same_block = F.expr(" AND ".join(f"`left`.`{part}` = `right`.`{part}`" for part in block))
+    distance = F.when(same_block, F.levenshtein(f"left.{name}", f"right.{name}", MAX_DISTANCE))
     return (
-        signed(left, "left", _own_cuts)
-        .join(signed(right, "right", _edited_cuts), "signature")
-        .where(same_block)
+        signed(left, "left", _edited_cuts)
+        .join(signed(right, "right", _own_cuts), "signature")
         .select("left", "right", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()

@@ -163,12 +163,12 @@ def bronze_compaction(
 
     Unless ``n_files`` says otherwise, each file takes about 256 MB and there is one for each core.
     """
-    data, table = Dataset(spark, data_dir), Lake.open(spark, lake_dir).bronze(ESTABLISHMENTS)
-    raw = data.read(ESTABLISHMENTS.name)
-    first, *later = data.snapshots() or [None]
-    table.overwrite(raw.where(F.col(SNAPSHOT) == first))
-    for day in later:
-        table.append(raw.where(F.col(SNAPSHOT) == day))
+    data, name = Dataset(spark, data_dir), ESTABLISHMENTS.name
+    raw, table = data.read(name), Lake.open(spark, lake_dir).table("bronze", f"{name}_snapshots")
+    with data.by_snapshot() as days:
+        table.overwrite(raw.where(F.col(SNAPSHOT) == min(days, default=None)))
+        for day in days[1:]:
+            table.append(raw.where(F.col(SNAPSHOT) == day))
     _, size = Folder(spark, table.path).usage()
     by_size = max(size // COMPACTED_FILE_BYTES, spark.sparkContext.defaultParallelism)
     return table.read(table.compact(n_files or by_size))

@@ -128,7 +128,7 @@ def count_changes(silver: DataFrame, spec: TableSpec) -> DataFrame:
 def gold_initial_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Create the gold establishments table from the first snapshot."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    return _load_in_turn(data, lake, ESTABLISHMENTS, data.snapshots()[:1])
+    return _load_in_turn(data, lake, ESTABLISHMENTS, n_runs=1)
 
 
 def gold_establishments(
@@ -136,7 +136,7 @@ def gold_establishments(
 ) -> DataFrame:
     """Upsert every establishment snapshot into the stored gold table, one run each."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    return _load_in_turn(data, lake, ESTABLISHMENTS, data.snapshots())
+    return _load_in_turn(data, lake, ESTABLISHMENTS)
 
 
 def gold_bucketed_upsert(
@@ -145,7 +145,7 @@ def gold_bucketed_upsert(
     """Upsert every snapshot into a gold table that is bucketed by key and so is never shuffled."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
     spec = replace(ESTABLISHMENTS, gold_buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _load_in_turn(data, lake, spec, data.snapshots())
+    return _load_in_turn(data, lake, spec)
 
 
 def gold_municipalities(
@@ -153,24 +153,26 @@ def gold_municipalities(
 ) -> DataFrame:
     """Upsert every municipality snapshot into the stored gold table, one run each."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    return _load_in_turn(data, lake, MUNICIPALITIES, data.snapshots(MUNICIPALITIES))
+    return _load_in_turn(data, lake, MUNICIPALITIES)
 
 
 def gold_replay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the latest snapshot again a month later, as when nothing newer is published."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
     silver = data.silver()
-    rebuild_gold(lake, ESTABLISHMENTS, silver)
-    if latest := data.latest_snapshot():
-        next_run = Run.of_snapshot(latest + timedelta(days=31))
-        load_snapshot(lake, ESTABLISHMENTS, silver, latest, next_run)
+    with data.by_snapshot() as days:
+        rebuild_gold(lake, ESTABLISHMENTS, silver)
+        if days:
+            next_run = Run.of_snapshot(days[-1] + timedelta(days=31))
+            load_snapshot(lake, ESTABLISHMENTS, silver, days[-1], next_run)
     return lake.read_gold(ESTABLISHMENTS)
 
 
 def gold_rollback(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the latest snapshot's load and undo it, so that readers see the earlier table."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    _load_last(lake, data.silver(), data.latest_snapshot())
+    with data.by_snapshot() as days:
+        _load_last(lake, data.silver(), max(days, default=None))
     lake.gold(ESTABLISHMENTS).rollback()
     return lake.read_gold(ESTABLISHMENTS)
 
@@ -178,25 +180,28 @@ def gold_rollback(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
 def gold_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the second month after all the others, without overwriting newer values."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    _load_last(lake, data.silver(), min(data.snapshots()[1:], default=None))
+    with data.by_snapshot() as days:
+        _load_last(lake, data.silver(), min(days[1:], default=None))
     return lake.read_gold(ESTABLISHMENTS)
 
 
 def gold_corrections(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Refresh a fixed population: take the latest snapshot's updates but none of its new keys."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    silver, latest = data.silver(), data.latest_snapshot()
-    _rebuild_without(lake, silver, latest)
-    correct_gold(lake, ESTABLISHMENTS, _snapshot(silver, latest))
+    with data.by_snapshot() as days:
+        silver, latest = data.silver(), max(days, default=None)
+        _rebuild_without(lake, silver, latest)
+        correct_gold(lake, ESTABLISHMENTS, _snapshot(silver, latest))
     return lake.read_gold(ESTABLISHMENTS)
 
 
 def gold_additions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append the latest snapshot's new keys to gold without rewriting the stored rows."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    silver, latest = data.silver(), data.latest_snapshot()
-    _rebuild_without(lake, silver, latest)
-    add_to_gold(lake, ESTABLISHMENTS, _snapshot(silver, latest))
+    with data.by_snapshot() as days:
+        silver, latest = data.silver(), max(days, default=None)
+        _rebuild_without(lake, silver, latest)
+        add_to_gold(lake, ESTABLISHMENTS, _snapshot(silver, latest))
     return lake.read_gold(ESTABLISHMENTS)
 
 
@@ -214,10 +219,13 @@ def _snapshot(silver: DataFrame, day: date | None) -> DataFrame:
     return silver.where(F.col(SNAPSHOT) == day).drop(SNAPSHOT)
 
 
-def _load_in_turn(data: Dataset, lake: Lake, spec: TableSpec, days: list[date]) -> DataFrame:
+def _load_in_turn(
+    data: Dataset, lake: Lake, spec: TableSpec, n_runs: int | None = None
+) -> DataFrame:
     silver = data.silver(spec)
-    for day in days:
-        load_snapshot(lake, spec, silver, day)
+    with data.by_snapshot(spec) as days:
+        for day in days[:n_runs]:
+            load_snapshot(lake, spec, silver, day)
     if not lake.gold(spec).current():
         rebuild_gold(lake, spec, silver)
     return lake.read_gold(spec)

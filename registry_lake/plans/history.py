@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from registry_lake.columns import SNAPSHOT
 from registry_lake.dataset import Dataset
 from registry_lake.lake import Lake, Run
-from registry_lake.operators.changes import is_complete
+from registry_lake.operators.changes import incomplete_rows
 from registry_lake.operators.history import extend_history, mirror
 from registry_lake.operators.timeline import change_feed, compare_fields
 from registry_lake.registry import ESTABLISHMENTS
@@ -49,7 +49,7 @@ def sync_mirror(lake: Lake, spec: TableSpec, silver: DataFrame, day: date) -> Ta
 
     def set_aside() -> None:
         if not quarantine.written_by(run_id):
-            quarantine.append(snapshot.where(~is_complete(spec.key)), run_id=run_id)
+            quarantine.append(incomplete_rows(snapshot, spec.key), run_id=run_id)
 
     concurrently(
         lake.spark, set_aside, lambda: table.overwrite(merged, facts={"through": day.isoformat()})
@@ -62,12 +62,13 @@ def establishment_history(
 ) -> DataFrame:
     """Store every version of each establishment, adding the latest snapshot incrementally."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    silver, days = data.silver(), data.snapshots()
-    if not days:
-        return extend_history(None, silver, ESTABLISHMENTS.key)
-    if len(days) > 1:
-        rebuild_history(lake, ESTABLISHMENTS, silver, days[-2])
-    return add_to_history(lake, ESTABLISHMENTS, silver, days[-1]).read()
+    silver = data.silver()
+    with data.by_snapshot() as days:
+        if not days:
+            return extend_history(None, silver, ESTABLISHMENTS.key)
+        if len(days) > 1:
+            rebuild_history(lake, ESTABLISHMENTS, silver, days[-2])
+        return add_to_history(lake, ESTABLISHMENTS, silver, days[-1]).read()
 
 
 def gold_sync_with_deletes(
@@ -76,8 +77,9 @@ def gold_sync_with_deletes(
     """Merge the snapshots one by one into a table that mirrors the source, deletions included."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
     silver = data.silver()
-    for day in data.snapshots() or [date.today()]:
-        table = sync_mirror(lake, ESTABLISHMENTS, silver, day)
+    with data.by_snapshot() as days:
+        for day in days or [date.today()]:
+            table = sync_mirror(lake, ESTABLISHMENTS, silver, day)
     return table.read()
 
 

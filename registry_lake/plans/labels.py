@@ -51,11 +51,12 @@ def classify_municipalities(
 
 def _label_latest(data: Dataset, lake: Lake, spec: TableSpec) -> DataFrame:
     silver = data.silver(spec)
-    is_latest = F.col(SNAPSHOT) == data.latest_snapshot(spec)
-    concurrently(
-        data.spark,
-        lambda: rebuild_gold(lake, spec, silver.where(~is_latest)),
-        lambda: lake.silver(spec).overwrite(silver.where(is_latest).drop(SNAPSHOT)),
-    )
+    with data.by_snapshot(spec) as days:
+        is_latest = F.col(SNAPSHOT) == max(days, default=None)
+        concurrently(
+            data.spark,
+            lambda: rebuild_gold(lake, spec, silver.where(~is_latest)),
+            lambda: lake.silver(spec).overwrite(silver.where(is_latest).drop(SNAPSHOT)),
+        )
     label_silver(lake, spec)
     return lake.labels(spec).read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.columns import SNAPSHOT
 from registry_lake.dataset import Dataset
+from registry_lake.functions.cleaning import row_hash, row_layout
 from registry_lake.functions.dates import scheduled_time
 from registry_lake.functions.lines import field_count, is_blank
 from registry_lake.operators.timeline import next_snapshot
@@ -48,7 +49,10 @@ def audit_files(raw_lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def audit_arrivals(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per snapshot and source file, the rows that came twice, late, or after a newer snapshot."""
+    """Per snapshot and source file, the rows that came twice, late, or after a newer snapshot.
+
+    Repeats are found by a 40-byte digest of the raw values, so the values are not shuffled.
+    """
     received = F.col("received_at")
     later_snapshots = Window.orderBy(SNAPSHOT).rowsBetween(1, Window.unboundedFollowing)
     # One row per snapshot date.
@@ -59,7 +63,7 @@ def audit_arrivals(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
     return (
         raw.join(overtaking, SNAPSHOT)
-        .groupBy(SNAPSHOT, "source_file", *spec.columns)
+        .groupBy(SNAPSHOT, "source_file", F.unhex(row_hash(spec.columns)), row_layout(spec.columns))
         .agg(
             F.count("*").alias("copies"),
             F.count_if(received > scheduled_time(F.col(SNAPSHOT))).alias("late"),

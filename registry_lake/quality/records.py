@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.columns import SNAPSHOT
-from registry_lake.dataset import Dataset
-from registry_lake.functions.cleaning import plain_letters
+from registry_lake.dataset import Dataset, clean_snapshots
+from registry_lake.functions.cleaning import digits_only, plain_letters
 from registry_lake.functions.cnpj import check_digits
 from registry_lake.functions.establishment import has_postal_code, is_active, municipality_number
 from registry_lake.lake import Lake
-from registry_lake.registry import CNPJ, CNPJ_PARTS, MUNICIPALITIES, MUNICIPALITY
+from registry_lake.registry import CNPJ, CNPJ_PARTS, ESTABLISHMENTS, MUNICIPALITIES, MUNICIPALITY
 from registry_lake.sources.scratch import materialize
 
 VALID = "valid"
@@ -29,13 +29,19 @@ def judge_tax_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("expected_dv", check_digits(root, branch)).withColumn("verdict", verdict)
 
 
-def validate_tax_ids(lake: Lake, silver: DataFrame) -> DataFrame:
-    """Judge every distinct tax id, and store the rows of bad ones in ``quarantine/tax_ids``."""
+def validate_tax_ids(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Judge every distinct tax id, and store the silver rows of bad ones in ``quarantine/tax_ids``.
+
+    Only the ids are cleaned for the verdict; the other columns only in the rows that fail.
+    """
+    rows = raw.withColumns({part: digits_only(F.col(part)) for part in CNPJ_PARTS})
     # A plain filter would be pushed into the cleaning and clean the id again for every digit.
     unless_valid = F.explode(F.array_remove(F.array("verdict"), VALID))
-    invalid = judge_tax_ids(silver).withColumn("verdict", unless_valid)
-    lake.table("quarantine", "tax_ids").overwrite(invalid)
-    return judge_tax_ids(silver.groupBy(*CNPJ_PARTS).agg(F.count("*").alias("n_rows")))
+    invalid = judge_tax_ids(rows).withColumn("verdict", unless_valid).hint("rebalance")
+    lake.table("quarantine", "tax_ids").overwrite(
+        clean_snapshots(invalid, carry=["expected_dv", "verdict"])
+    )
+    return judge_tax_ids(rows.groupBy(*CNPJ_PARTS).agg(F.count("*").alias("n_rows")))
 
 
 def find_violations(silver: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -135,7 +141,8 @@ def find_namesakes(establishments: DataFrame, municipalities: DataFrame) -> Data
 
 def cnpj_validation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check the length and check digits of every tax id and quarantine the rows that fail."""
-    return validate_tax_ids(Lake.open(spark, lake_dir), Dataset(spark, data_dir).silver())
+    raw = Dataset(spark, data_dir).read(ESTABLISHMENTS.name)
+    return validate_tax_ids(Lake.open(spark, lake_dir), raw)
 
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:

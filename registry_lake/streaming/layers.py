@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from registry_lake.columns import HASH, IMPORTED_AT, SNAPSHOT, UPDATED_AT
 from registry_lake.dataset import Dataset, clean_snapshots
 from registry_lake.lake import Lake
-from registry_lake.operators.changes import deduplicate, is_complete
+from registry_lake.operators.changes import deduplicate, incomplete_rows
 from registry_lake.operators.history import keep_latest
 from registry_lake.registry import ESTABLISHMENTS
 from registry_lake.session import concurrently
@@ -66,7 +66,7 @@ def upsert_latest(
 
         def set_aside() -> None:
             if not quarantine.is_from(run_id):
-                quarantine.append(rows.where(~is_complete(spec.key)), run_id=run_id)
+                quarantine.append(incomplete_rows(rows, spec.key), run_id=run_id)
 
         def merge() -> None:
             table.overwrite(keep_latest(table.read_if_exists(), rows, spec.key), run_id=run_id)

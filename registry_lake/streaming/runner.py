@@ -4,16 +4,21 @@ No job here sets a watermark: rows of any age must still count. Each job's batch
 repeated without effect, so together with Spark's checkpoint every row takes effect exactly once.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_lake.lake import Lake
+from registry_lake.session import default_settings
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State may outgrow the heap, and a batch should upload its changes rather than all of the state.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -40,18 +45,5 @@ def start(
         .option("checkpointLocation", f"{lake.root}/checkpoints/{job}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _state_on_disk(stream.sparkSession):
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
         return writer.start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep state in RocksDB, unless the session has made a choice."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

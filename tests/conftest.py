@@ -48,7 +48,7 @@ def folder(tmp_path_factory):
 
     @cache
     def locate(tables: str) -> str:
-        if tables.startswith("sf"):
+        if tables not in ("awkward", "empty"):
             return str(Path(os.environ["TEST_DATA_DIR"], tables))
         rows = samples.awkward_tables() if tables == "awkward" else {}
         return samples.write_tables(tmp_path_factory.mktemp(tables), **rows)

@@ -78,6 +78,19 @@ def test_nearest_source_with_ties_going_to_the_smallest(spark, task_memberships)
     assert sorted(tuples(found)) == sorted((node, *nearest) for node, nearest in wanted.items())
 
 
+def test_a_long_chain_that_hangs_off_a_large_core(spark):
+    core = [(f"core{n}", "hub") for n in range(900)]
+    chain = [(f"chain{n}", f"link{n + step}") for n in range(300) for step in (0, 1)]
+    found = nearest_sources(
+        literal_rows(spark, [*core, ("core1", "link0"), *chain], "node string, link string"),
+        literal_rows(spark, [("core0",)], "node string"),
+        task_memberships=800,
+    )
+    assert sorted(tuples(found, "node", "hops")) == sorted(
+        [(f"core{n}", min(n, 1)) for n in range(900)] + [(f"chain{n}", n + 2) for n in range(300)]
+    )
+
+
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 0])
 def test_page_rank_solves_the_walk(spark, task_edges):
     edges = [(1, 2, 3), (2, 1, 1), (2, 3, 5), (1, 3, 1), (4, 1, 2), (4, 5, 2)]

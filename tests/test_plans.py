@@ -9,7 +9,9 @@ from registry_lake import ESTABLISHMENTS, MUNICIPALITIES, Dataset, Lake
 from registry_lake.columns import HASH, SNAPSHOT
 from registry_lake.operators.changes import classify, upsert
 from registry_lake.operators.history import keep_latest
+from registry_lake.operators.timeline import rebuild, survivors
 from registry_lake.plans.gold import load_snapshot
+from registry_lake.quality.records import judge_tax_ids
 from registry_lake.reports.estimates import find_frequent_emails
 from registry_lake.reports.offices import count_offices
 from registry_lake.sources.scratch import materialize
@@ -92,3 +94,29 @@ def test_the_report_filters_and_prunes_in_the_scans(plan, loaded):
     assert "EqualTo(situacao_cadastral,ATIVA)" in text
     assert "EqualTo(txtmunicipio,SAO PAULO)" in text
     assert sorted(map(len, columns_read(text))) == [2, 3]
+
+
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, capsys, data, loaded):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    silver = Dataset(session, data.folder).silver()
+    gold = Lake(session, loaded.root).gold(ESTABLISHMENTS).read()
+    for rows in (
+        rebuild(silver, KEY),
+        survivors(silver, KEY),
+        upsert(gold, silver.drop(SNAPSHOT), KEY),
+        judge_tax_ids(silver.select(*KEY)),
+    ):
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_finer_splits_end_with_their_block_and_yield_to_the_sessions_choice(spark, data):
+    session, splits = spark.newSession(), "spark.sql.files.minPartitionNum"
+    with Dataset(session, data.folder).by_snapshot() as days:
+        assert int(session.conf.get(splits)) == len(days) * spark.sparkContext.defaultParallelism
+    assert session.conf.get(splits, None) is None
+    session.conf.set(splits, "3")
+    with Dataset(session, data.folder).by_snapshot():
+        assert session.conf.get(splits) == "3"
+    assert session.conf.get(splits) == "3"
