@@ -3,6 +3,8 @@
 IMPORTED_AT = "sys_datimportacao"
 UPDATED_AT = "sys_datatualizacao"
 HASH = "sys_vlrhash"
+AUDIT_COLUMNS = (IMPORTED_AT, UPDATED_AT, HASH)
+
 LABEL = "txtcontroleatualizacao"
 
 # Tells the snapshots apart where one table holds several.

@@ -98,9 +98,10 @@ class Lake:
         This is the series of snapshots that the history, audit and model functions take.
         """
         silver = self.silver(spec)
-        by_day = {version.facts["day"]: version for version in reversed(list(silver.history()))}
-        if not by_day:
-            raise MissingTable(f"no table at {silver.path}")
+        runs = [version for version in silver.history() if "day" in version.facts]
+        if not runs:
+            raise MissingTable(f"no monthly run has written to {silver.path}")
+        by_day = {version.facts["day"]: version for version in reversed(runs)}
         dated = (
             silver.read(version).withColumn(SNAPSHOT, F.lit(date.fromisoformat(day)))
             for day, version in by_day.items()

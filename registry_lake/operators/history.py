@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.columns import HASH, IMPORTED_AT, SNAPSHOT, UPDATED_AT
 from registry_lake.operators.changes import deduplicate, is_complete, require_same_columns
-from registry_lake.operators.timeline import survivors
-from registry_lake.sources.scratch import materialize
+from registry_lake.operators.timeline import PACKED, pack, survivors
 
 
 def extend_history(history: DataFrame | None, silver: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -19,28 +18,32 @@ def extend_history(history: DataFrame | None, silver: DataFrame, key: Sequence[s
     changes nothing. It is valid from ``valid_from`` up to, but not including, ``valid_to``.
     Versions that are already closed are copied without a shuffle.
     """
-    candidates = (
-        survivors(silver, key)
-        .select("*", F.lit(None).cast("int").alias("version"), F.col(SNAPSHOT).alias("valid_from"))
-        .drop(IMPORTED_AT, UPDATED_AT, SNAPSHOT)
-    )
+    rows = silver.drop(IMPORTED_AT, UPDATED_AT).withColumn("version", F.lit(None).cast("int"))
+    identity = [*key, HASH, SNAPSHOT, "version"]
+    candidates = survivors(pack(rows, *identity), key)
     if history is not None:
-        open_versions = history.where("is_current").drop("valid_to", "is_current")
-        require_same_columns(open_versions, candidates)
-        candidates = open_versions.unionByName(candidates)
-    in_order = Window.partitionBy(*key).orderBy("valid_from", F.asc_nulls_last("version"))
+        current = history.where("is_current").drop("valid_to", "is_current")
+        current = current.withColumnRenamed("valid_from", SNAPSHOT)
+        require_same_columns(current, rows)
+        candidates = candidates.union(pack(current.select(*rows.columns), *identity))
+    in_order = Window.partitionBy(*key).orderBy(SNAPSHOT, F.asc_nulls_last("version"))
     first_number = F.coalesce(F.first("version").over(in_order), F.lit(1))
     versions = (
         candidates.withColumn("_repeat", F.lag(HASH).over(in_order).eqNullSafe(F.col(HASH)))
         .where("NOT _repeat")
-        .drop("_repeat")
         .withColumns(
             {
                 "version": first_number + F.row_number().over(in_order) - 1,
-                "valid_to": F.lead("valid_from").over(in_order),
+                "valid_to": F.lead(SNAPSHOT).over(in_order),
             }
         )
-        .withColumn("is_current", F.col("valid_to").isNull())
+        .select("*", f"{PACKED}.*")
+        .selectExpr(
+            *(f"`{name}`" for name in rows.columns if name != SNAPSHOT),
+            f"{SNAPSHOT} AS valid_from",
+            "valid_to",
+            "valid_to IS NULL AS is_current",
+        )
     )
     return versions if history is None else versions.unionByName(history.where("NOT is_current"))
 
@@ -76,22 +79,24 @@ def mirror(
     )
 
 
-def keep_latest(target: DataFrame | None, silver: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep each complete key's row of the latest snapshot, and there of the greatest hash.
+def latest_rows(silver: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each complete key's row of the latest snapshot, and there of the greatest hash.
 
     ``first_seen`` is the key's earliest snapshot. Both are plain aggregates, so neither the order
     in which rows arrive nor repeats can change the result, and a hot key is combined map-side.
-
-    The new rows are reduced and written down first. Where that shows them to be few, Spark
-    broadcasts their keys, and the stored rows that they do not touch are copied without a shuffle.
     """
     rows = silver.where(is_complete(key)).drop(IMPORTED_AT, UPDATED_AT)
-    incoming = _latest(rows.withColumn("first_seen", F.col(SNAPSHOT)), key)
-    if target is None:
-        return incoming
+    return _latest(rows.withColumn("first_seen", F.col(SNAPSHOT)), key)
+
+
+def merge_latest(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Combine two results of :func:`latest_rows`.
+
+    ``incoming`` is read more than once and should be stored. Where it is small, Spark then
+    broadcasts its keys, and the target rows that it does not touch are copied without a shuffle.
+    """
     require_same_columns(target, incoming)
-    incoming, stored = materialize(incoming), target.select(*incoming.columns)
-    touched, untouched = (stored.join(incoming, list(key), how) for how in ("semi", "anti"))
+    touched, untouched = (target.join(incoming, list(key), how) for how in ("semi", "anti"))
     return _latest(incoming.unionByName(touched), key).unionByName(untouched)
 
 

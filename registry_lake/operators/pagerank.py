@@ -1,69 +1,80 @@
-"""Weighted PageRank.
+"""Weighted PageRank by power iteration, with a join and an aggregation per step.
 
-Since jumps and dead ends both lead to every node alike, the scores are proportional to the
-solution of ``visits = 1 + damping * inflow(visits)``. Iterating that needs no global sum per step.
+Jumps and dead ends lead through one extra node, the *lobby*, from which every node is equally
+likely. That leaves the proportions among the real nodes as they are, and spares each step a
+global sum.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from registry_lake.sources.literals import literal_rows
 from registry_lake.sources.scratch import materialize, materialize_counted
 
-# Up to this many distinct edges (about 100 MB) are iterated in a task, with no shuffle per step.
-TASK_EDGES = 4_000_000
+STEPS_PER_WRITE = 6
 
-_STEPS_PER_WRITE = 8
+# The chance of staying in the lobby for a step. It keeps the walk from swinging in and out.
+LINGERING = 0.25
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``(node, score)`` for each end of the distinct ``(source, target, weight)`` edges.
 
-    Scores add up to 1. Iteration ends when the total changes by less than ``tolerance`` of itself.
-    ``edges`` is read twice.
+    Nodes are not null, and scores add up to 1. Iteration ends when a step moves less than
+    ``tolerance`` of that total. ``edges`` is read twice.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = damping * F.col("weight") / F.col("total")
-    moves, n_edges = materialize_counted(
-        edges.join(totals, "source").select("source", "target", share.alias("share"))
+    nodes, n_nodes = materialize_counted(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outgoing"))
     )
-    if n_edges <= task_edges:
-        return _iterate_in_task(moves, tolerance)
-    return _iterate_with_joins(moves, tolerance)
+    if not n_nodes:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    moves = materialize(_moves(edges, nodes, n_nodes, damping))
+    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
+    while True:
+        for _ in range(STEPS_PER_WRITE):
+            scores = _step(moves, scores)
+        progress = Observation()
+        scores = materialize(
+            scores.observe(
+                progress,
+                F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved"),
+                F.sum(F.when(F.col("node").isNotNull(), F.col("score"))).alias("total"),
+            )
+        )
+        if progress.get["moved"] < tolerance:
+            score = F.col("score") / progress.get["total"]
+            return scores.where("node IS NOT NULL").select("node", score.alias("score"))
 
 
-def _iterate_with_joins(moves: DataFrame, tolerance: float) -> DataFrame:
-    ends = moves.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    start, total = materialize_counted(ends.withColumn("visits", F.lit(1.0)))
-    visits, previous_total = start, 0.0
-    while total - previous_total > tolerance * total:
-        for _ in range(_STEPS_PER_WRITE):
-            inflow = moves.join(visits.toDF("source", "visits"), "source").selectExpr(
-                "target AS node", "visits * share AS visits"
-            )
-            visits = inflow.unionByName(start).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(visits)
-        previous_total, total = total, visits.agg(F.sum("visits")).first()[0]
-    return visits.select("node", (F.col("visits") / total).alias("score"))
+def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """``(source, target, chance, is_own)``, with null for the lobby.
 
+    Each node has exactly one move to itself that ``is_own``, and that hands on its earlier score.
+    """
+    followed = edges.join(nodes.toDF("source", "outgoing"), "source").select(
+        "source",
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("chance"),
+        F.lit(False).alias("is_own"),
+    )
+    through_lobby = nodes.selectExpr(
+        f"""stack(3,
+            node, NULL, IF(outgoing IS NULL, 1D, {1 - damping}D), false,
+            NULL, node, {(1 - LINGERING) / n_nodes}D, false,
+            node, node, 0D, true)"""
+    )
+    lingering = literal_rows(edges.sparkSession, [(None, None, LINGERING, True)], followed.schema)
+    return followed.union(through_lobby).union(lingering)
 
-def _iterate_in_task(moves: DataFrame, tolerance: float) -> DataFrame:
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        source, target, share = (part.to_numpy() for part in pa.Table.from_batches(batches).columns)
-        nodes, places = np.unique(np.concatenate([source, target]), return_inverse=True)
-        source, target = np.split(places, 2)
-        visits, previous_total = np.ones(len(nodes)), 0.0
-        while (total := visits.sum()) - previous_total > tolerance * total:
-            previous_total = total
-            visits = 1 + np.bincount(target, visits[source] * share, len(nodes))
-        yield pa.record_batch({"node": nodes, "score": visits / total})
 
-    node_type = moves.schema["source"].dataType.simpleString()
-    return moves.coalesce(1).mapInArrow(solve, f"node {node_type}, score double")
+def _step(moves: DataFrame, scores: DataFrame) -> DataFrame:
+    return (
+        moves.join(scores, F.expr("source <=> node"))
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.expr("sum(score * chance) AS score"),
+            F.expr("max(IF(is_own, score, NULL)) AS before"),
+        )
+    )

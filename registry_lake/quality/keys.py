@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registry_lake.columns import HASH, SNAPSHOT, UNCHANGED
+from registry_lake.columns import AUDIT_COLUMNS, HASH, SNAPSHOT, UNCHANGED
 from registry_lake.dataset import Dataset
 from registry_lake.functions.establishment import has_tax_id, is_head_office
 from registry_lake.operators.changes import is_complete
 from registry_lake.operators.timeline import (
+    PACKED,
     all_appearances,
     appearances,
     change_label,
@@ -65,12 +66,12 @@ def find_blind_spots(silver: DataFrame, spec: TableSpec) -> DataFrame:
 def find_stale_values(silver: DataFrame, spec: TableSpec) -> DataFrame:
     """The values that gold still shows although the key's latest delivery has null there."""
     deliveries = all_appearances(spec.key)
-    nulls = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in spec.attributes)})")
+    nulls = ", ".join(f"{PACKED}.`{name}` IS NULL" for name in spec.attributes)
     gold = rebuild(
-        silver.where(is_complete(spec.key)),
+        silver.where(is_complete(spec.key)).select(*spec.columns, *AUDIT_COLUMNS, SNAPSHOT),
         spec.key,
         last_snapshot=F.max(SNAPSHOT).over(deliveries),
-        cleared=F.last(nulls).over(deliveries),
+        cleared=F.last(F.expr(f"array({nulls})")).over(deliveries),
     )
     kept = ", ".join(
         f"'{name}', IF(cleared[{place}], string(`{name}`), NULL)"

@@ -69,3 +69,9 @@ class Folder:
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return child.toString()
+
+    def remove_temporary(self) -> None:
+        """Remove a folder early that this application made as temporary. Any other is refused."""
+        if not self._fs.cancelDeleteOnExit(self._path):
+            raise ValueError(f"{self._path.toString()} is no temporary folder of this application")
+        self._fs.delete(self._path, True)

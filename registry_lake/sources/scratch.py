@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     measured size, so the copy is broadcast only while it is small; a large one is joined from a
     plain shuffle, in which adaptive execution can split hot keys.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy_to(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for applications that never end."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _copy_to(folder, rows)
+    finally:
+        Folder(rows.sparkSession, folder).remove_temporary()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -38,3 +47,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     observation = Observation()
     copy = materialize(rows.observe(observation, F.count("*").alias("n_rows")))
     return copy, observation.get["n_rows"]
+
+
+def _copy_to(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -14,7 +14,7 @@ from registry_lake.session import concurrently
 from registry_lake.sources.archives import OK, Volume, check_shards, unpack
 from registry_lake.sources.delimited import parse_lines
 from registry_lake.sources.landing import FILES_SCHEMA, LandingFolder
-from registry_lake.sources.scratch import materialize
+from registry_lake.sources.scratch import materialized
 from registry_lake.sources.shards import find_shards, select_shards
 from registry_lake.sources.tables import Table
 from registry_lake.spec import TableSpec
@@ -67,13 +67,14 @@ def ingest_archives(
         known = ledger.read_or_empty(LEDGER_SCHEMA)
         unseen = find_shards(batch, specs).join(known, "file_path", "left_anti")
         arrived = find_shards(landing.receive(unseen).dropDuplicates(["file_path"]), specs)
-        waiting = materialize(arrived.withColumn("status", F.lit(WAITING)))
-        shards = known.unionByName(waiting, allowMissingColumns=True)
-        due = select_shards(shards).where(F.col("selected") & (F.col("status") == WAITING))
-        taken = materialize(check_shards(landing, due.select(*arrived.columns), specs))
-        concurrently(lake.spark, *(partial(append_rows, taken, run_id, spec) for spec in specs))
-        updated = shards.join(taken, "file_path", "left_anti").unionByName(taken)
-        ledger.overwrite(updated.hint("rebalance"), run_id=run_id)
+        with materialized(arrived.withColumn("status", F.lit(WAITING))) as waiting:
+            shards = known.unionByName(waiting, allowMissingColumns=True)
+            due = select_shards(shards).where(F.col("selected") & (F.col("status") == WAITING))
+            with materialized(check_shards(landing, due.select(*arrived.columns), specs)) as taken:
+                loads = [partial(append_rows, taken, run_id, spec) for spec in specs]
+                concurrently(lake.spark, *loads)
+                updated = shards.join(taken, "file_path", "left_anti").unionByName(taken)
+                ledger.overwrite(updated.hint("rebalance"), run_id=run_id)
 
     return start(lake, "archives", downloads.select("file_path", "content"), step, interval)
 

@@ -4,6 +4,8 @@ The stored tables are the only state. Nothing has to be held in memory or expire
 come any time late.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from registry_lake.columns import HASH, IMPORTED_AT, SNAPSHOT, UPDATED_AT
 from registry_lake.dataset import Dataset, clean_snapshots
 from registry_lake.lake import Lake
-from registry_lake.operators.changes import deduplicate, incomplete_rows
-from registry_lake.operators.history import keep_latest
+from registry_lake.operators.changes import incomplete_rows
+from registry_lake.operators.history import latest_rows, merge_latest
+from registry_lake.operators.timeline import PACKED, pack
 from registry_lake.registry import ESTABLISHMENTS
 from registry_lake.session import concurrently
-from registry_lake.sources.tables import Table
+from registry_lake.sources.scratch import materialized
+from registry_lake.sources.tables import Table, Version
 from registry_lake.spec import TableSpec
 from registry_lake.streaming.runner import start
 
@@ -30,6 +34,15 @@ def live_gold(lake: Lake, spec: TableSpec = ESTABLISHMENTS) -> Table:
     return lake.table("live", f"gold_{spec.name}")
 
 
+def merge_into(table: Table, silver: DataFrame, key: Sequence[str], run_id: str) -> Version:
+    """Bring a table of each key's latest row up to date. Doing so twice changes nothing."""
+    incoming, stored = latest_rows(silver, key), table.read_if_exists()
+    if stored is None:
+        return table.overwrite(incoming, run_id=run_id)
+    with materialized(incoming) as copy:
+        return table.overwrite(merge_latest(stored, copy, key), run_id=run_id)
+
+
 def append_distinct(
     lake: Lake, arrivals: DataFrame, spec: TableSpec = ESTABLISHMENTS, interval: str | None = None
 ) -> StreamingQuery:
@@ -40,13 +53,15 @@ def append_distinct(
     table, identity = live_silver(lake, spec), [HASH, SNAPSHOT]
 
     def step(batch: DataFrame, run_id: str) -> None:
-        rows = deduplicate(_silver_rows(batch, spec), identity)
+        cleaned = clean_snapshots(batch, spec).drop(IMPORTED_AT, UPDATED_AT)
+        rows = pack(cleaned, *identity).groupBy(*identity).agg(F.first(PACKED).alias(PACKED))
         stored = table.read_if_exists()
         if stored is not None:
             days = [row[0] for row in batch.select(SNAPSHOT).distinct().collect()]
             known = stored.where(F.col(SNAPSHOT).isin(days))
-            rows = rows.join(known, identity, "anti").select(*rows.columns)
-        table.append(rows, run_id=run_id, partition_by=[SNAPSHOT])
+            rows = rows.join(known, identity, "anti")
+        new = rows.select(SNAPSHOT, HASH, f"{PACKED}.*")
+        table.append(new, run_id=run_id, partition_by=[SNAPSHOT])
 
     raw = arrivals.select(*spec.columns, SNAPSHOT)
     return start(lake, f"silver_{spec.name}", raw, step, interval)
@@ -68,10 +83,7 @@ def upsert_latest(
             if not quarantine.is_from(run_id):
                 quarantine.append(incomplete_rows(rows, spec.key), run_id=run_id)
 
-        def merge() -> None:
-            table.overwrite(keep_latest(table.read_if_exists(), rows, spec.key), run_id=run_id)
-
-        concurrently(lake.spark, set_aside, merge)
+        concurrently(lake.spark, set_aside, lambda: merge_into(table, rows, spec.key, run_id))
 
     raw = arrivals.select(*spec.columns, SNAPSHOT)
     return start(lake, f"gold_{spec.name}", raw, step, interval)
@@ -93,8 +105,3 @@ def stream_gold_upsert(
     lake, arrivals = Lake.open(spark, lake_dir), Dataset(spark, data_dir).spread_stream()
     upsert_latest(lake, arrivals).awaitTermination()
     return live_gold(lake).read()
-
-
-def _silver_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    rows = clean_snapshots(raw, spec)
-    return rows.select(SNAPSHOT, HASH, *rows.drop(SNAPSHOT, HASH, IMPORTED_AT, UPDATED_AT).columns)

@@ -9,7 +9,6 @@ from registry_lake.dataset import Dataset, clean_snapshots
 from registry_lake.functions.establishment import is_active, municipality_number
 from registry_lake.lake import Lake
 from registry_lake.operators.changes import is_complete
-from registry_lake.operators.history import keep_latest
 from registry_lake.registry import (
     CNPJ,
     CNPJ_PARTS,
@@ -21,6 +20,7 @@ from registry_lake.registry import (
     STATUS_NAMES,
     UNKNOWN_STATUS,
 )
+from registry_lake.streaming.layers import merge_into
 from registry_lake.streaming.runner import start
 
 
@@ -58,9 +58,8 @@ def count_live_offices(
     counts_in = F.when(is_active(), municipality_number()).alias(MUNICIPALITY)
 
     def step(batch: DataFrame, run_id: str) -> None:
-        merged = places.overwrite(keep_latest(places.read_if_exists(), batch, key), run_id=run_id)
         counts.overwrite(
-            places.read(merged)
+            places.read(merge_into(places, batch, key, run_id))
             .groupBy(MUNICIPALITY, HEAD_OFFICE_FLAG)
             .agg(F.count("*").alias("quantidade"))
             .join(municipalities, MUNICIPALITY)

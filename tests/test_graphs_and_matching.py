@@ -12,7 +12,7 @@ from registry_lake.operators import similarity
 from registry_lake.operators.components import CHUNK_EDGES, connected_components
 from registry_lake.operators.distances import TASK_MEMBERSHIPS, nearest_sources
 from registry_lake.operators.itemsets import frequent_itemsets
-from registry_lake.operators.pagerank import TASK_EDGES, page_rank
+from registry_lake.operators.pagerank import page_rank
 from registry_lake.operators.ranking import with_rank
 from registry_lake.sources.literals import literal_rows
 from tests.compare import assert_same_rows, expected, records, runs, tuples
@@ -91,12 +91,17 @@ def test_a_long_chain_that_hangs_off_a_large_core(spark):
     )
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 0])
-def test_page_rank_solves_the_walk(spark, task_edges):
-    edges = [(1, 2, 3), (2, 1, 1), (2, 3, 5), (1, 3, 1), (4, 1, 2), (4, 5, 2)]
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(1, 2, 3), (2, 1, 1), (2, 3, 5), (1, 3, 1), (4, 1, 2), (4, 5, 2), (4, 4, 1)],
+        [(0, leaf, 1) for leaf in range(1, 50)],
+    ],
+    ids=["cycles", "dead ends"],
+)
+def test_page_rank_solves_the_walk(spark, edges):
     rows = literal_rows(spark, edges, "source bigint, target bigint, weight bigint")
-    scores = dict(page_rank(rows, task_edges=task_edges).collect())
-    assert scores == pytest.approx(solve_walk(edges), rel=1e-10)
+    assert dict(page_rank(rows).collect()) == pytest.approx(solve_walk(edges), rel=1e-10)
 
 
 @runs("city_control_rank")

@@ -8,12 +8,15 @@ import pytest
 from registry_lake import ESTABLISHMENTS, MUNICIPALITIES, Dataset, Lake
 from registry_lake.columns import HASH, SNAPSHOT
 from registry_lake.operators.changes import classify, upsert
-from registry_lake.operators.history import keep_latest
+from registry_lake.operators.history import latest_rows, merge_latest
 from registry_lake.operators.timeline import rebuild, survivors
 from registry_lake.plans.gold import load_snapshot
 from registry_lake.quality.records import judge_tax_ids
+from registry_lake.reports.activities import unfold_activities
+from registry_lake.reports.companies import find_shared_addresses, summarize_companies
 from registry_lake.reports.estimates import find_frequent_emails
 from registry_lake.reports.offices import count_offices
+from registry_lake.reports.states import tabulate_statuses
 from registry_lake.sources.scratch import materialize
 
 KEY = ESTABLISHMENTS.key
@@ -65,6 +68,12 @@ def test_any_number_of_snapshots_takes_one_scan_and_two_shuffles(plan, data):
     assert "row_number(), 1, Partial" in text
 
 
+def test_a_report_on_derived_gold_shuffles_only_its_own_columns(plan, data):
+    for report in (tabulate_statuses, summarize_companies, find_shared_addresses, unfold_activities):
+        shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan(report(data.gold()))))
+        assert HASH in shuffled and not re.search("packed|complemento", shuffled)
+
+
 def test_labelling_reads_only_the_keys_and_hashes_of_gold(plan, data, loaded):
     labelled = classify(data.silver(), loaded.read_gold(ESTABLISHMENTS), KEY)
     assert {*KEY, HASH} in columns_read(plan(labelled))
@@ -85,8 +94,8 @@ def test_bucketed_gold_is_not_shuffled(plan, data, loaded):
 
 
 def test_a_small_batch_does_not_shuffle_the_stored_rows_it_leaves_alone(plan, data):
-    stored = materialize(keep_latest(None, data.silver(), KEY))
-    assert re.search("BroadcastHashJoin LeftAnti", plan(keep_latest(stored, data.silver(), KEY)))
+    stored, batch = (materialize(latest_rows(data.silver(), KEY)) for _ in range(2))
+    assert "BroadcastHashJoin LeftAnti" in plan(merge_latest(stored, batch, KEY))
 
 
 def test_the_report_filters_and_prunes_in_the_scans(plan, loaded):

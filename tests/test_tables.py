@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from registry_lake.operators.changes import SchemaMismatch
-from registry_lake.sources.scratch import materialize_counted, scratch_folder
+from registry_lake.sources.filesystem import Folder
+from registry_lake.sources.scratch import materialize_counted, materialized, scratch_folder
 from registry_lake.sources.tables import MissingTable, Table, UnreadableTable
 from tests.compare import assert_same_rows
 
@@ -134,6 +136,16 @@ def test_intermediate_rows_go_to_the_clusters_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in copy.inputFiles())
 
 
+def test_only_a_blocks_own_copy_can_be_removed(spark, tmp_path):
+    with materialized(spark.range(0, 3, 1, 1)) as copy:
+        file = Path(urlparse(*copy.inputFiles()).path)
+        assert file.exists()
+    assert not file.exists()
+    with pytest.raises(ValueError):
+        Folder(spark, str(tmp_path)).remove_temporary()
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_scratch_folder(master):
     session = Mock(sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
