@@ -54,6 +54,18 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return components
 
 
+def lowest_connected(n_nodes: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the edges ``(one, two)`` connect each to."""
+    root = np.arange(n_nodes)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[one] != root[two]
+        one, two = root[one[apart]], root[two[apart]]
+    return root
+
+
 def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_edges):
@@ -105,14 +117,7 @@ def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
 
     by_priority = np.argsort(priority)
     place = np.argsort(by_priority)
-    root = np.arange(len(place))
-    one, two = place[nodes], place[others]
-    while len(one):
-        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
-        while (root[root] != root).any():
-            root = root[root]
-        apart = root[one] != root[two]
-        one, two = root[one[apart]], root[two[apart]]
+    root = lowest_connected(len(place), place[nodes], place[others])
 
     own = np.unique(nodes)
     leader = by_priority[root[place[own]]]
