@@ -6,38 +6,51 @@ before it, of which there is one number each. No token is shuffled until sequenc
 and only the last sequence is short.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_lake.llm.batches import bounds_of, flat_bytes, map_chunks
+from registry_lake.llm.batches import (
+    bounds_of,
+    chunks,
+    flat_bytes,
+    map_chunks,
+    struct_of,
+    text_or_empty,
+)
 from registry_lake.llm.vocabularies import ID_TYPE
 from registry_lake.sources.scratch import materialize
 
+# Gives the ids of an array of texts, as ``WordTokenizer.encode`` and ``BytePairCodec.encode`` do.
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 def pack(
-    docs: DataFrame, sequence_length: int, end_id: int, id_column: str = "doc_id", ids: str = "ids"
+    docs: DataFrame,
+    encode: Encoder,
+    sequence_length: int,
+    end_id: int,
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """Cut documents, each followed by ``end_id``, into the pieces that fill the sequences.
+    """Encode documents, end each with ``end_id``, and cut them into the pieces of full sequences.
 
     One row per piece, which is also its boundary record: the document's id; ``start``, the number
     of its ids before the piece; ``length``; ``doc_tokens``; ``sequence_id``; ``offset`` in that
     sequence; and the piece's ``ids``. Other input columns are ignored.
 
-    Every row is a document, even if its id is null or repeated. One whose ids are null or empty
-    is just ``end_id``, and a long one spans as many sequences as it needs. Documents keep the
-    order of the input's partitions, so the same files and settings give the same sequences.
+    Every row is a document, even if its id is null or repeated. A null or empty text is just
+    ``end_id``, and a long one spans as many sequences as it needs. Documents keep the order of the
+    input's partitions, so the same files and settings give the same sequences.
     """
-    end = F.lit(np.array(end_id, ID_TYPE).tobytes())
-    ended = docs.select(
-        F.col(id_column).alias("document"), F.concat(F.coalesce(ids, F.lit(b"")), end).alias("ids")
-    )
+    encoded = _encode_and_sum(text_or_empty(text), encode, end_id).alias("encoded")
     stored = materialize(
-        ended.withColumn("doc_tokens", _count_ids("ids")).withColumns(
-            {"partition": F.spark_partition_id(), "in_partition": _total_before(F.col("doc_tokens"))}
+        docs.select(F.col(id_column).alias("document"), encoded).select(
+            "document", "encoded.*", F.spark_partition_id().alias("partition")
         )
     )
 
@@ -93,22 +106,20 @@ def assemble(
     )
 
 
-def _count_ids(ids: str) -> Column:
-    return F.expr(f"length({ids}) div {ID_TYPE.itemsize}")
-
-
-def _total_before(numbers: Column) -> Column:
-    """The sum of the earlier rows of the same partition."""
+def _encode_and_sum(texts: Column, encode: Encoder, end_id: int) -> Column:
+    """Each text's ``ids`` and ``doc_tokens``, and the tokens before it ``in_partition``."""
+    end = np.array(end_id, ID_TYPE).tobytes()
 
-    @F.arrow_udf("bigint")
-    def running_total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("ids binary, doc_tokens bigint, in_partition bigint")
+    def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         carried = 0
-        for batch in batches:
-            totals = carried + bounds_of(batch.to_numpy())
+        for chunk in chunks(batches):
+            ids = pc.binary_join_element_wise(encode(chunk), end, b"")
+            totals = carried + bounds_of(pc.binary_length(ids).to_numpy() // ID_TYPE.itemsize)
             carried = totals[-1]
-            yield pa.array(totals[:-1])
+            yield struct_of(ids=ids, doc_tokens=np.diff(totals), in_partition=totals[:-1])
 
-    return running_total.asNondeterministic()(numbers)
+    return encode_partition.asNondeterministic()(texts)
 
 
 def _as_lists(encoded: pa.Array) -> pa.ListArray:

@@ -28,7 +28,7 @@ from registry_lake.llm.url_filter import judge_urls
 from registry_lake.llm.url_rules import ALLOW, BLOCK, Rule
 from registry_lake.llm.vocabularies import BYTE_BPE, SCORED_PIECES, WORD_BPE, vocabulary_path
 from registry_lake.llm.word_counts import add_one_scores, count_words
-from registry_lake.llm.word_tokens import encode_words
+from registry_lake.llm.word_tokens import WordTokenizer
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -144,7 +144,8 @@ def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces that documents make in training sequences, with their ids and a checksum."""
-    pieces = pack(encode_words(docs, vocabulary_path(WORD_BPE)), SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    tokenizer = WordTokenizer(vocabulary_path(WORD_BPE))
+    pieces = pack(docs, tokenizer.encode, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"

@@ -1,7 +1,7 @@
 """Token ids by the ``tokenizers`` library, for tokenizers that drop the white space between words.
 
-Such a tokenizer gives a word the same ids wherever it stands, so each chunk of texts asks it once
-per distinct word, which is several times less work than encoding the texts.
+Such a tokenizer gives a word the same ids wherever it stands, so a task asks it once per distinct
+word, which is several times less work than encoding the texts.
 """
 
 from itertools import chain
@@ -9,48 +9,54 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from registry_lake.llm.batches import (
-    Words,
-    binary_values,
-    bounds_of,
-    chunks,
-    map_chunks,
-    text_or_empty,
-)
+from registry_lake.llm.batches import Words, binary_values, chunks
 from registry_lake.llm.vocabularies import ID_TYPE
 
-# Larger than other operators' chunks: the more text, the smaller the share of distinct words.
-CHUNK_BYTES = 16 << 20
-
-# The library's result objects are large, so it gets this many bytes of words at a time.
-CALL_BYTES = 16 << 10
-
-
-def encode_words(docs: DataFrame, tokenizer_path: str | Path, text: str = "text") -> DataFrame:
-    """Add the ``ids`` of each whole text, without added special tokens. A null text has none."""
-    tokenizer = Tokenizer.from_file(str(tokenizer_path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        return [result.ids for result in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    whole, *parts = ids_of([" one two\n\t3.\r\v\f", "one", "two", "3."])
-    if whole != list(chain(*parts)):
-        raise ValueError(f"{tokenizer_path} does not drop the white space between words")
-
-    def encode_distinct(words: pa.Array) -> pa.Array:
-        ids = ids_of(words.to_pylist())
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        return binary_values(flat, bounds_of(list(map(len, ids))))
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        words = Words.split(texts)
-        encoded = map(encode_distinct, chunks([words.distinct], CALL_BYTES))
-        return words.join(pa.concat_arrays([pa.array([], pa.binary()), *encoded]))
-
-    ids = map_chunks(text_or_empty(text), encode_texts, "binary", CHUNK_BYTES)
-    return docs.withColumn("ids", ids)
+# A task forgets the words that it has encoded when they and their ids pass this size.
+MEMORY_BYTES = 48 << 20
+
+# The library's results are bulky, so it gets this many bytes of words at a time.
+CALL_BYTES = 8 << 10
+
+
+class WordTokenizer:
+    """The tokenizer of a ``tokenizer.json``, without truncation, padding or added special tokens."""
+
+    def __init__(self, path: str | Path):
+        self._library = Tokenizer.from_file(str(path))
+        self._library.no_truncation()
+        self._library.no_padding()
+        whole, *parts = map(self._ids_of, [" one two\n\t3.\r\v\f", "one", "two", "3."])
+        if whole != list(chain(*parts)):
+            raise ValueError(f"{path} does not drop the white space between words")
+        # With the space as a token of its own, one call encodes many words and shows their ends.
+        self._library.add_special_tokens([" "])
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._forget()
+        words = Words.split(texts.cast(pa.string()))
+        place = pc.index_in(words.distinct, self._words)
+        is_new = place.is_null()
+        new = words.distinct.filter(is_new)
+        new_places = pa.array(len(self._words) + np.arange(len(new), dtype=np.int32))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, chunks([new], CALL_BYTES))])
+        return words.join(self._ids.take(pc.replace_with_mask(place, is_new, new_places)))
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        ids = np.array(self._ids_of(" ".join(["", *words.to_pylist(), ""])), ID_TYPE)
+        spaces = np.flatnonzero(ids == ids[0])
+        return binary_values(np.delete(ids, spaces), spaces - np.arange(len(spaces)))
+
+    def _ids_of(self, text: str) -> list[int]:
+        # A batch of one text keeps the library on the task's own core.
+        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())

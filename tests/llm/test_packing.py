@@ -4,20 +4,29 @@ import struct
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from registry_lake.llm import queries
+from registry_lake.llm import queries, word_tokens
 from registry_lake.llm.packing import assemble, pack
 from registry_lake.llm.vocabularies import BYTE_BPE, WORD_BPE, vocabulary_path
-from registry_lake.llm.word_tokens import encode_words
+from registry_lake.llm.word_tokens import WordTokenizer
 from registry_lake.sources.literals import literal_rows
+from tests.llm.corpus import ODD_TEXTS
 
 
 def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@pytest.fixture
+def read_numbers():
+    return lambda texts: pa.array(
+        [b"".join(struct.pack("<I", int(n)) for n in text.split()) for text in texts.to_pylist()]
+    )
+
+
 def test_pieces_tile_the_documents_and_the_sequences(spark, corpus_dir, texts):
     library = Tokenizer.from_file(str(vocabulary_path(WORD_BPE)))
     ids = {key: [*library.encode(text or "", add_special_tokens=False).ids, 2] for key, text in texts.items()}
@@ -36,25 +45,34 @@ def test_pieces_tile_the_documents_and_the_sequences(spark, corpus_dir, texts):
     assert filled == dict(enumerate([4096] * n_full + [rest] * (rest > 0)))
 
 
-@pytest.mark.parametrize(("last", "padded"), [([5], [5, 2]), ([5, 6], [5, 6, 2, 0, 0])])
-def test_assembled_sequences_and_their_boundaries(spark, last, padded):
-    rows = [(1, packed([7, 8, 9]), 0), (1, packed([7, 8, 9]), 0), (None, None, 0), (3, b"", 0)]
-    docs = literal_rows(spark, [*rows, (4, packed(last), 0)], "doc_id long, ids binary, offset int")
-    sequences = sorted(assemble(pack(docs, 5, end_id=2), 5, pad_id=0).collect())
+@pytest.mark.parametrize(("last", "padded"), [("5", [5, 2]), ("5 6", [5, 6, 2, 0, 0])])
+def test_assembled_sequences_and_their_boundaries(spark, read_numbers, last, padded):
+    rows = [(1, "7 8 9", 0), (1, "7 8 9", 0), (None, None, 0), (3, "", 0), (4, last, 0)]
+    docs = literal_rows(spark, rows, "doc_id long, text string, offset int")
+    sequences = sorted(assemble(pack(docs, read_numbers, 5, end_id=2), 5, pad_id=0).collect())
     assert [row.input_ids for row in sequences] == [[7, 8, 9, 2, 7], [8, 9, 2, 2, 2], padded]
     assert sequences[1].boundaries == [(0, 3, 1, 1), (3, 1, None, 0), (4, 1, 3, 0)]
 
 
-def test_running_totals_carry_over_many_batches_of_a_partition(spark):
-    docs = spark.range(0, 25_000, 1, 2).selectExpr("id AS doc_id", "X'01000000' AS ids")
-    places = pack(docs, 10, end_id=2).selectExpr("doc_id", "sequence_id * 10 + offset AS place")
-    assert places.where("place = 2 * doc_id").count() == 25_000
+def test_running_totals_carry_over_many_batches_of_a_partition(spark, read_numbers):
+    docs = spark.range(0, 25_000, 1, 2).selectExpr("id AS doc_id", "'1' AS text")
+    places = pack(docs, read_numbers, 10, end_id=2)
+    assert places.where("sequence_id * 10 + offset = 2 * doc_id").count() == 25_000
 
 
 def test_an_empty_table(spark, empty_dir):
     assert queries.packed_documents(spark, empty_dir).collect() == []
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
+@pytest.mark.parametrize("memory_bytes", [0, 1 << 20])
+def test_remembered_words_get_the_same_ids(monkeypatch, memory_bytes):
+    monkeypatch.setattr(word_tokens, "MEMORY_BYTES", memory_bytes)
+    path = vocabulary_path(WORD_BPE)
+    tokenizer, library = WordTokenizer(path), Tokenizer.from_file(str(path))
+    for text in ODD_TEXTS[1:]:
+        assert tokenizer.encode(pa.array([text])).to_pylist() == [packed(library.encode(text).ids)]
+
+
+def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
-        encode_words(spark.sql("SELECT 'a' AS text"), vocabulary_path(BYTE_BPE))
+        WordTokenizer(vocabulary_path(BYTE_BPE))
