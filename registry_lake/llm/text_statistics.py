@@ -4,6 +4,7 @@ Words are the runs of characters between ASCII white space, and lines are split
 """
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,19 +72,20 @@ def _sorted_windows(words: Column) -> Column:
 
     The last two are filled up with nulls, which makes them unlike any other.
     """
-    shifted = (F.slice(words, 1 + skip, F.size(words)) for skip in range(WINDOW_WORDS))
+    shifted = (F.slice(words, 1 + n, F.size(words)).alias(f"word_{n}") for n in range(WINDOW_WORDS))
     positions = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
-    return F.sort_array(
-        F.arrays_zip(F.arrays_zip(*shifted).alias("words"), positions.alias("position"))
-    )
+    return F.sort_array(F.arrays_zip(*shifted, positions.alias("position")))
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (window.words == before.words) | (window.words == after.words)
+    def equals_next(place: Column) -> Column:
+        one, two = windows[place], F.get(windows, place + 1)
+        # Neighbours in sorted order most often differ in their last word.
+        return reduce(and_, (one[f"word_{n}"] == two[f"word_{n}"] for n in range(WINDOW_WORDS)[::-1]))
 
-    def covered(window: Column) -> Column:
-        return F.array(*(window.position + n for n in range(WINDOW_WORDS)))
+    def covered(place: Column) -> Column:
+        starts = windows[place].position, windows[place + 1].position
+        return F.array(*(start + n for start in starts for n in range(WINDOW_WORDS)))
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, has_twin), covered))))
+    twins = F.filter(F.sequence(F.lit(0), F.size(windows) - 1), equals_next)
+    return F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))
