@@ -1,12 +1,14 @@
 """Running vectorised code over texts inside tasks, a bounded number of bytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task's working memory is a multiple of this, or of its longest text: no text is ever cut.
@@ -41,6 +43,17 @@ def map_chunks(
     return apply(values)
 
 
+def once_per_worker(spark: SparkSession, function: Callable) -> Callable:
+    """Wrap a function so that a Python worker loads it once and keeps its state between tasks."""
+
+    class Shipped:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(function),)
+
+    shared = spark.sparkContext.broadcast(Shipped())
+    return lambda *arguments: shared.value(*arguments)
+
+
 def struct_of(**fields: Iterable) -> pa.StructArray:
     """Arrays of one length as the fields of a struct."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

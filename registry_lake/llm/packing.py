@@ -19,6 +19,7 @@ from registry_lake.llm.batches import (
     chunks,
     flat_bytes,
     map_chunks,
+    once_per_worker,
     struct_of,
     text_or_empty,
 )
@@ -47,6 +48,7 @@ def pack(
     ``end_id``, and a long one spans as many sequences as it needs. Documents keep the order of the
     input's partitions, so the same files and settings give the same sequences.
     """
+    encode = once_per_worker(docs.sparkSession, encode)
     encoded = _encode_and_sum(text_or_empty(text), encode, end_id).alias("encoded")
     stored = materialize(
         docs.select(F.col(id_column).alias("document"), encoded).select(

@@ -1,7 +1,7 @@
 """Token ids by the ``tokenizers`` library, for tokenizers that drop the white space between words.
 
-Such a tokenizer gives a word the same ids wherever it stands, so a task asks it once per distinct
-word, which is several times less work than encoding the texts.
+Such a tokenizer gives a word the same ids wherever it stands, so a worker asks it once per
+distinct word, which is several times less work than encoding the texts.
 """
 
 from itertools import chain
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from registry_lake.llm.batches import Words, binary_values, chunks
 from registry_lake.llm.vocabularies import ID_TYPE
 
-# A task forgets the words that it has encoded when they and their ids pass this size.
+# A worker forgets the words that it has encoded when they and their ids pass this size.
 MEMORY_BYTES = 48 << 20
 
 # The library's results are bulky, so it gets this many bytes of words at a time.
@@ -41,13 +41,15 @@ class WordTokenizer:
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
         words = Words.split(texts.cast(pa.string()))
-        place = pc.index_in(words.distinct, self._words)
-        is_new = place.is_null()
-        new = words.distinct.filter(is_new)
-        new_places = pa.array(len(self._words) + np.arange(len(new), dtype=np.int32))
+        # Hashing the chunk's words and probing with the many known ones is the cheaper way round.
+        found = pc.index_in(self._words, words.distinct)
+        place = np.full(len(words.distinct), -1)
+        place[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = words.distinct.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, chunks([new], CALL_BYTES))])
-        return words.join(self._ids.take(pc.replace_with_mask(place, is_new, new_places)))
+        return words.join(self._ids.take(place))
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
         ids = np.array(self._ids_of(" ".join(["", *words.to_pylist(), ""])), ID_TYPE)
