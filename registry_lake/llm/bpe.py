@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from registry_lake.llm.batches import Words, binary_values, flat_bytes, map_chunks, text_or_empty
+from registry_lake.llm.batches import (
+    Words,
+    binary_values,
+    flat_bytes,
+    map_chunks,
+    struct_of,
+    text_or_empty,
+)
+from registry_lake.llm.frames import with_fields
 from registry_lake.llm.pair_index import Merges
 from registry_lake.llm.vocabularies import ID_TYPE
 
@@ -104,6 +112,17 @@ def decode(docs: DataFrame, codec: BytePairCodec, ids: str = "ids") -> DataFrame
     return docs.withColumn("decoded", map_chunks(present, codec.decode, "string"))
 
 
+def round_trip(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        return struct_of(ids=ids, decoded=codec.decode(ids))
+
+    fields = "ids binary, decoded string"
+    return with_fields(docs, map_chunks(text_or_empty(text), there_and_back, fields))
+
+
 def _word_pattern(text: str) -> re.Pattern:
     """The word pattern with its classes spelled out for the characters of ``text``.
 
