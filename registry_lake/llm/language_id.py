@@ -108,11 +108,15 @@ def identify_languages(
 def cheapest_threshold(
     scores: np.ndarray, right: np.ndarray, least_score: float, error_cost: float
 ) -> float:
-    """The lowest threshold, ``least_score`` or more, that minimises the cost of the decisions."""
+    """The lowest threshold, ``least_score`` or more, that minimises the cost of the decisions.
+
+    Raising it at all counts as one error, so that a single mislabelled text cannot move it.
+    """
 
     def cost(threshold: float) -> float:
         accepted = scores >= threshold
-        return error_cost * np.sum(accepted & ~right) + np.sum(~accepted & right)
+        n_errors = np.sum(accepted & ~right) + (threshold > least_score)
+        return error_cost * n_errors + np.sum(~accepted & right)
 
     just_above_errors = np.nextafter(np.sort(scores[~right & (scores >= least_score)]), 1)
     return min([least_score, *just_above_errors.tolist()], key=cost)
