@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.columns import AUDIT_COLUMNS, HASH, SNAPSHOT, UNCHANGED
 from registry_lake.dataset import Dataset
+from registry_lake.functions.cleaning import row_layout
 from registry_lake.functions.establishment import has_tax_id, is_head_office
 from registry_lake.operators.changes import is_complete
 from registry_lake.operators.timeline import (
@@ -18,6 +19,7 @@ from registry_lake.operators.timeline import (
     rebuild,
 )
 from registry_lake.registry import CNPJ_PARTS, COMPANY, ESTABLISHMENTS, MUNICIPALITY, STATUS
+from registry_lake.sources.scratch import materialize
 from registry_lake.spec import TableSpec
 
 
@@ -42,14 +44,25 @@ def find_duplicates(silver: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def find_blind_spots(silver: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys that have different rows under one fingerprint, and the columns that differ."""
-    group = [*spec.key, HASH]
+    """The keys that have different rows under one fingerprint, and the columns that differ.
+
+    Rows with one fingerprint can differ only in where their values end. The rare groups that do
+    are found from narrow rows, and only those are compared column by column.
+    """
+    group, layout = [*spec.key, HASH], row_layout(spec.attributes)
+    complete = silver.where(is_complete(spec.key))
+    suspects = materialize(
+        complete.select(HASH, layout.alias("layout"))
+        .groupBy(HASH)
+        .agg((F.min("layout") != F.max("layout")).alias("differs"))
+        .where("differs")
+    )
     differing = ", ".join(
         f"IF(min(struct(`{name}`)) <> max(struct(`{name}`)), '{name}', NULL)"
         for name in spec.attributes
     )
     return (
-        silver.where(is_complete(spec.key))
+        complete.join(suspects, HASH, "semi")
         .groupBy(*group, *spec.attributes)
         .agg(F.min(SNAPSHOT).alias("first"), F.max(SNAPSHOT).alias("last"))
         .withColumn("n_variants", F.count("*").over(Window.partitionBy(*group)))
@@ -66,16 +79,17 @@ def find_blind_spots(silver: DataFrame, spec: TableSpec) -> DataFrame:
 def find_stale_values(silver: DataFrame, spec: TableSpec) -> DataFrame:
     """The values that gold still shows although the key's latest delivery has null there."""
     deliveries = all_appearances(spec.key)
-    nulls = ", ".join(f"{PACKED}.`{name}` IS NULL" for name in spec.attributes)
+    # The row is tested for nulls only after the window: with a test per column inside it, the
+    # optimiser derives more constraints than fit in memory.
     gold = rebuild(
         silver.where(is_complete(spec.key)).select(*spec.columns, *AUDIT_COLUMNS, SNAPSHOT),
         spec.key,
         last_snapshot=F.max(SNAPSHOT).over(deliveries),
-        cleared=F.last(F.expr(f"array({nulls})")).over(deliveries),
+        latest=F.last(PACKED).over(deliveries),
     )
     kept = ", ".join(
-        f"'{name}', IF(cleared[{place}], string(`{name}`), NULL)"
-        for place, name in enumerate(spec.attributes)
+        f"'{name}', IF(latest.`{name}` IS NULL, string(`{name}`), NULL)"
+        for name in spec.attributes
     )
     return gold.selectExpr(
         *spec.key, f"explode(map({kept})) AS (column_name, gold_value)", "last_snapshot"
