@@ -38,7 +38,7 @@ def fit(examples: DataFrame) -> DataFrame:
     confidence = F.max(n) / (F.sum(n) + 1)
     return (
         examples.where("division IS NOT NULL AND NOT held_out")
-        .select("division", F.explode(_words()).alias("word"))
+        .select("division", F.explode(F.array_append(_words(), ANY_NAME)).alias("word"))
         .groupBy("word", "division")
         .count()
         .groupBy("word")
@@ -53,11 +53,15 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct ``rows`` with the ``predicted_division`` for their trade name.
 
     Weights are decimals, so their sum is the same in any order and equal names always agree.
+    The vote that all names share is added as a constant, since it would be a hot key of the join.
     """
+    vote, weight = model.where(F.col("word") == ANY_NAME).drop("word").first() or (None, None)
+    shared = rows.withColumns({"vote": F.lit(vote), "weight": F.lit(weight)})
     strongest_first = F.when(F.col("vote").isNotNull(), F.struct(-F.col("weight"), "vote"))
     return (
         rows.withColumn("word", F.explode(_words()))
-        .join(model, "word", "left")
+        .join(model, "word")
+        .unionByName(shared, allowMissingColumns=True)
         .groupBy(*rows.columns, "vote")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(*rows.columns)
@@ -87,5 +91,4 @@ def activity_from_trade_name(
 
 
 def _words() -> Column:
-    words = F.regexp_extract_all(NAME, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_append(F.array_distinct(words), ANY_NAME)
+    return F.array_distinct(F.regexp_extract_all(NAME, F.lit(r"[\p{L}\p{N}]+"), 0))

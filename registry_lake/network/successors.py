@@ -16,21 +16,24 @@ def find_successors(gold: DataFrame) -> DataFrame:
     """Pair closed or unfit establishments with active ones of another company.
 
     The two have the same postal code and street number, and trade names at most two edits apart.
-    Names are matched once per company and address, however many establishments carry them.
+    Names are matched once per address, however many companies carry them, and companies are
+    paired before their establishments, so that a company's own are never paired with each other.
     """
     address, name = ["cep", "numero"], "nome_fantasia"
     sites = materialize(
         gold.where(has_tax_id() & has_street_address() & (F.length(name) >= MIN_NAME_LENGTH))
         .where(F.col(STATUS).isin(ACTIVE, CLOSED, UNFIT))
-        .select(CNPJ, is_active().alias("active"), F.struct(*address, COMPANY, name).alias("shop"))
+        .select(F.struct(*address, name).alias("shop"), COMPANY, CNPJ, is_active().alias("active"))
     )
-    old, new = sites.where("NOT active"), sites.where("active")
-    old_shops, new_shops = (side.select("shop.*").distinct() for side in (old, new))
+    old = sites.where("NOT active").drop("active").toDF("left", "old_company", "old_cnpj")
+    new = sites.where("active").drop("active").toDF("right", "new_company", "new_cnpj")
     return (
-        near_matches(old_shops, new_shops, address, name)
-        .where(F.col("left")[COMPANY] != F.col("right")[COMPANY])
-        .join(old.select(F.col("shop").alias("left"), F.col(CNPJ).alias("old_cnpj")), "left")
-        .join(new.select(F.col("shop").alias("right"), F.col(CNPJ).alias("new_cnpj")), "right")
+        near_matches(old.select("left.*").distinct(), new.select("right.*").distinct(), address, name)
+        .join(old.drop("old_cnpj").distinct(), "left")
+        .join(new.drop("new_cnpj").distinct(), "right")
+        .where("old_company <> new_company")
+        .join(old, ["left", "old_company"])
+        .join(new, ["right", "new_company"])
         .groupBy("old_cnpj", "new_cnpj")
         .agg(F.min("distance").alias("name_distance"))
     )

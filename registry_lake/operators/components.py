@@ -68,7 +68,7 @@ def lowest_connected(n_nodes: int, one: np.ndarray, two: np.ndarray) -> np.ndarr
 
 def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_edges):
+        for chunk in row_chunks(batches, chunk_edges):
             yield _local_leaders(chunk)
 
     node_type = edges.schema["node"].dataType.simpleString()
@@ -95,7 +95,8 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def row_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows as tables of ``size`` rows, the last one possibly shorter."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])

@@ -1,121 +1,102 @@
-"""Each node's distance to the nearest of many sources; nodes that share a link are adjacent."""
+"""Each node's distance to the nearest of many sources; nodes that share a link are adjacent.
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import groupby, islice
-from operator import itemgetter
+Nodes and links are the vertices of one graph, whose edges are the memberships. Every vertex keeps
+the least ``(steps, source)`` found so far. A pass relaxes these within bounded chunks of edges
+until each chunk is settled, and passes repeat until none improves anything. Edges are kept together
+by component, so a chain of any length that fits a chunk is finished in one pass.
+"""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.operators.components import connected_components, shared_links
+from registry_lake.operators.components import (
+    CHUNK_EDGES,
+    connected_components,
+    row_chunks,
+    shared_links,
+)
 from registry_lake.sources.scratch import materialize, materialize_counted
 
-# A component with at most this many memberships is searched within one task.
-TASK_MEMBERSHIPS = 250_000
-
-# How many levels of a larger component are searched before the rest of it is split up again.
-FIRST_LEVELS = 4
-
-_OUTPUT_ROWS = 10_000
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, task_memberships: int = TASK_MEMBERSHIPS
+    memberships: DataFrame, sources: DataFrame, chunk_edges: int = CHUNK_EDGES
 ) -> DataFrame:
     """``(node, hops, source)`` for the sources and for all nodes connected to one.
 
     ``memberships`` has ``(node, link)`` and ``sources`` has ``node``, all text. Of equally near
     sources the smallest is given.
-
-    The graph is split into its components. The many small ones are spread over the tasks and
-    finished in one stage, whatever their depth. Those too large for a task are searched level by
-    level with joins. A few levels use up a dense core, and what is left of it falls apart into
-    small components again, so a long chain does not cost a join per link.
     """
-    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-    found, n_levels = [frontier], FIRST_LEVELS
-    while True:
-        small, large = _split_by_size(memberships, frontier, task_memberships)
-        found.append(_search_in_tasks(small))
-        levels = [] if large is None else list(islice(_search_by_levels(large), n_levels))
-        found.extend(levels)
-        if len(levels) < n_levels:
-            return reduce(DataFrame.unionByName, found)
-        passed = reduce(DataFrame.unionByName, levels[:-1], frontier)
-        memberships = large.select("node", "link").join(passed, "node", "anti")
-        frontier, n_levels = levels[-1], 2 * n_levels
-
-
-def _split_by_size(
-    memberships: DataFrame, frontier: DataFrame, limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The memberships of the small, and of any large, components that the frontier is in."""
+
+    def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_improvements, row_chunks(batches, chunk_edges))
+
     members = shared_links(memberships)
-    placed = materialize(
-        members.join(connected_components(members.select("node", "hub")), "node")
-        .join(frontier, "node", "left")
-        .select("component", "link", "node", "hops", "source")
-    )
-    reachable = materialize(
-        placed.groupBy("component")
-        .agg((F.count("*") > limit).alias("large"), F.count("source").alias("n_reached"))
-        .where("n_reached > 0")
+    edges = materialize(
+        members.join(connected_components(members.select("node", "hub")), "node").selectExpr(
+            "component", "'n' || node AS node", "'l' || link AS link"
+        )
     )
-    small, large = (
-        placed.join(reachable.where(size), "component", "semi") for size in ("NOT large", "large")
+    best = materialize(
+        sources.selectExpr("'n' || node AS vertex", "0L AS steps", "node AS source").distinct()
     )
-    return small, None if reachable.where("large").isEmpty() else materialize(large)
-
-
-def _search_by_levels(placed: DataFrame) -> Iterator[DataFrame]:
-    """Breadth-first search. A level's neighbours are new unless in that level or the one before."""
-    members = placed.select("node", "link")
-    frontier = behind = placed.select("node", "hops", "source").dropna().distinct()
-    nearest = [F.min("hops").alias("hops"), F.min("source").alias("source")]
     while True:
-        links = materialize(members.join(frontier, "node").groupBy("link").agg(*nearest))
-        reached, n_reached = materialize_counted(
-            members.join(links, "link")
-            .groupBy("node")
-            .agg(*nearest)
-            .join(frontier.unionByName(behind), "node", "anti")
-            .withColumn("hops", F.col("hops") + 1)
+        # Rebalancing splits a component that is too large for one task.
+        improved, n_improved = materialize_counted(
+            edges.join(best.toDF("node", "node_steps", "node_source"), "node", "left")
+            .join(best.toDF("link", "link_steps", "link_source"), "link", "left")
+            .hint("rebalance", "component")
+            .sortWithinPartitions("component")
+            .mapInArrow(relax, "vertex string, steps bigint, source string")
         )
-        if not n_reached:
-            return
-        yield reached
-        frontier, behind = reached, frontier
-
-
-def _search_in_tasks(placed: DataFrame) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        found = (hit for _, members in groupby(rows, itemgetter(0)) for hit in _search(members))
-        while hits := list(islice(found, _OUTPUT_ROWS)):
-            sources, hops, nodes = zip(*hits, strict=True)
-            yield pa.record_batch(
-                {"node": nodes, "hops": pa.array(hops, pa.int32()), "source": sources}
+        if not n_improved:
+            return best.where(F.col("vertex").startswith("n")).selectExpr(
+                "substr(vertex, 2) AS node", "int(steps div 2) AS hops", "source"
             )
+        best = materialize(
+            best.unionByName(improved)
+            .groupBy("vertex")
+            .agg(F.min(F.struct("steps", "source")).alias("least"))
+            .select("vertex", "least.*")
+        )
+
 
-    by_component = placed.repartition("component").sortWithinPartitions("component")
-    return by_component.mapInArrow(search, "node string, hops int, source string")
-
-
-def _search(members: Iterable[tuple]) -> list[tuple[str, int, str]]:
-    """Breadth-first search with the frontier in order of source, so the smallest arrives first."""
-    links_of, nodes_of, frontier = defaultdict(list), defaultdict(set), {}
-    for _, link, node, hops, source in members:
-        links_of[node].append(link)
-        nodes_of[link].add(node)
-        if source is not None:
-            frontier[node] = (source, hops, node)
-    queue, seen = sorted(frontier.values()), set(frontier)
-    for source, hops, node in queue:
-        for link in links_of[node]:
-            new = nodes_of.pop(link, set()) - seen
-            seen |= new
-            queue.extend((source, hops + 1, other) for other in new)
-    return queue[len(frontier) :]
+def _improvements(edges: pa.Table) -> pa.RecordBatch:
+    """The vertices that these edges bring nearer to a source, or equally near to a smaller one."""
+
+    def both_ends(suffix: str) -> pa.Array:
+        return pa.concat_arrays(edges[f"node{suffix}"].chunks + edges[f"link{suffix}"].chunks)
+
+    ends, end_sources = both_ends("").dictionary_encode(), both_ends("_source")
+    tails = ends.indices.to_numpy()
+    heads = np.roll(tails, len(edges))[tails.argsort()]
+    degree = np.bincount(tails)
+    last_edge = degree.cumsum()
+
+    # One number orders the pairs (steps, source): a step weighs more than any source's place.
+    sources = end_sources.drop_null().unique().sort()
+    step = max(len(sources), 1)
+    given = pc.add(pc.multiply(both_ends("_steps"), step), pc.index_in(end_sources, sources))
+    before = np.empty(len(degree), np.int64)
+    before[tails] = given.fill_null(_UNREACHED).to_numpy()
+
+    best, frontier = before.copy(), np.flatnonzero(before != _UNREACHED)
+    while len(frontier):
+        n_out = degree[frontier]
+        reached = heads[np.repeat(last_edge[frontier] - n_out.cumsum(), n_out) + np.arange(n_out.sum())]
+        offered = np.repeat(best[frontier] + step, n_out)
+        better = offered < best[reached]
+        np.minimum.at(best, reached[better], offered[better])
+        frontier = np.unique(reached[better])
+
+    improved = np.flatnonzero(best < before)
+    steps, source = np.divmod(best[improved], step)
+    return pa.record_batch(
+        {"vertex": ends.dictionary.take(improved), "steps": steps, "source": sources.take(source)}
+    )

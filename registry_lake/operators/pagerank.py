@@ -1,21 +1,14 @@
 """Weighted PageRank by power iteration, with a join and an aggregation per step.
 
-Jumps and dead ends lead through one extra node, the *lobby*, from which every node is equally
-likely. That leaves the proportions among the real nodes as they are, and spares each step a
-global sum.
+What jumps and dead ends hand to every node is a single number. It is summed while the step before
+is stored, so it needs neither a pass of its own nor a key that all nodes share.
 """
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from registry_lake.sources.literals import literal_rows
 from registry_lake.sources.scratch import materialize, materialize_counted
 
-STEPS_PER_WRITE = 6
-
-# The chance of staying in the lobby for a step. It keeps the walk from swinging in and out.
-LINGERING = 0.25
-
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``(node, score)`` for each end of the distinct ``(source, target, weight)`` edges.
@@ -30,51 +23,33 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     )
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    moves = materialize(_moves(edges, nodes, n_nodes, damping))
-    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
-    while True:
-        for _ in range(STEPS_PER_WRITE):
-            scores = _step(moves, scores)
-        progress = Observation()
-        scores = materialize(
-            scores.observe(
-                progress,
-                F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved"),
-                F.sum(F.when(F.col("node").isNotNull(), F.col("score"))).alias("total"),
-            )
+    moves = materialize(
+        edges.join(nodes, F.col("source") == F.col("node")).select(
+            "node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
         )
-        if progress.get["moved"] < tolerance:
-            score = F.col("score") / progress.get["total"]
-            return scores.where("node IS NOT NULL").select("node", score.alias("score"))
-
-
-def _moves(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
-    """``(source, target, chance, is_own)``, with null for the lobby.
-
-    Each node has exactly one move to itself that ``is_own``, and that hands on its earlier score.
-    """
-    followed = edges.join(nodes.toDF("source", "outgoing"), "source").select(
-        "source",
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("chance"),
-        F.lit(False).alias("is_own"),
     )
-    through_lobby = nodes.selectExpr(
-        f"""stack(3,
-            node, NULL, IF(outgoing IS NULL, 1D, {1 - damping}D), false,
-            NULL, node, {(1 - LINGERING) / n_nodes}D, false,
-            node, node, 0D, true)"""
+    scores = nodes.selectExpr(
+        "node", "outgoing IS NULL AS is_dead_end", f"1D / {n_nodes} AS score", "0D AS before"
     )
-    lingering = literal_rows(edges.sparkSession, [(None, None, LINGERING, True)], followed.schema)
-    return followed.union(through_lobby).union(lingering)
+    moved = F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved")
+    stranded = F.expr("sum(IF(is_dead_end, score, 0D))").alias("stranded")
+    while True:
+        progress = Observation()
+        scores = materialize(scores.observe(progress, moved, stranded))
+        if progress.get["moved"] < tolerance:
+            return scores.select("node", "score")
+        scores = _step(moves, scores, (1 - damping + damping * progress.get["stranded"]) / n_nodes)
 
 
-def _step(moves: DataFrame, scores: DataFrame) -> DataFrame:
+def _step(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    own = scores.select("node", "is_dead_end", F.lit(jump).alias("share"), "score")
+    followed = moves.join(scores, "node").selectExpr("target AS node", "score * chance AS share")
     return (
-        moves.join(scores, F.expr("source <=> node"))
-        .groupBy(F.col("target").alias("node"))
+        own.unionByName(followed, allowMissingColumns=True)
+        .groupBy("node")
         .agg(
-            F.expr("sum(score * chance) AS score"),
-            F.expr("max(IF(is_own, score, NULL)) AS before"),
+            F.max("is_dead_end").alias("is_dead_end"),
+            F.sum("share").alias("score"),
+            F.max("score").alias("before"),
         )
     )

@@ -43,7 +43,7 @@ def near_matches(left: DataFrame, right: DataFrame, block: Sequence[str], name:
     def signed(rows: DataFrame, side: str, cuts: Callable[[int], Iterable[Cut]]) -> DataFrame:
         return (
             rows.join(shared_blocks, block)
-            .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+            .hint("rebalance")
             .select("*", F.inline(_cut_table(cuts)))
             .select(_signature(block, name).alias("signature"), F.struct(*rows.columns).alias(side))
         )

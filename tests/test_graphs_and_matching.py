@@ -1,4 +1,4 @@
-"""Graph, similarity and itemset operators against brute force, on both of their routes."""
+"""Graph, similarity and itemset operators against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -10,7 +10,7 @@ import pytest
 
 from registry_lake.operators import similarity
 from registry_lake.operators.components import CHUNK_EDGES, connected_components
-from registry_lake.operators.distances import TASK_MEMBERSHIPS, nearest_sources
+from registry_lake.operators.distances import nearest_sources
 from registry_lake.operators.itemsets import frequent_itemsets
 from registry_lake.operators.pagerank import page_rank
 from registry_lake.operators.ranking import with_rank
@@ -59,8 +59,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, chunk_edges
     }
 
 
-@pytest.mark.parametrize("task_memberships", [TASK_MEMBERSHIPS, 6])
-def test_nearest_source_with_ties_going_to_the_smallest(spark, task_memberships):
+@pytest.mark.parametrize("chunk_edges", [CHUNK_EDGES, 6])
+def test_nearest_source_with_ties_going_to_the_smallest(spark, chunk_edges):
     chance = random.Random(2)
     links = [[str(node) for node in chance.sample(range(90), 3)] for _ in range(30)]
     links += [["a", "b"], ["b", "c"], ["x", "y"]]
@@ -73,7 +73,7 @@ def test_nearest_source_with_ties_going_to_the_smallest(spark, task_memberships)
     found = nearest_sources(
         literal_rows(spark, members, "node string, link string"),
         literal_rows(spark, zip(sources * 2), "node string"),
-        task_memberships,
+        chunk_edges,
     )
     assert sorted(tuples(found)) == sorted((node, *nearest) for node, nearest in wanted.items())
 
@@ -84,7 +84,7 @@ def test_a_long_chain_that_hangs_off_a_large_core(spark):
     found = nearest_sources(
         literal_rows(spark, [*core, ("core1", "link0"), *chain], "node string, link string"),
         literal_rows(spark, [("core0",)], "node string"),
-        task_memberships=800,
+        chunk_edges=1500,
     )
     assert sorted(tuples(found, "node", "hops")) == sorted(
         [(f"core{n}", min(n, 1)) for n in range(900)] + [(f"chain{n}", n + 2) for n in range(300)]
