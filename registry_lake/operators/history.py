@@ -86,21 +86,11 @@ def latest_rows(silver: DataFrame, key: Sequence[str]) -> DataFrame:
     in which rows arrive nor repeats can change the result, and a hot key is combined map-side.
     """
     rows = silver.where(is_complete(key)).drop(IMPORTED_AT, UPDATED_AT)
-    return _latest(rows.withColumn("first_seen", F.col(SNAPSHOT)), key)
+    return resolve_latest(rows.withColumn("first_seen", F.col(SNAPSHOT)), key)
 
 
-def merge_latest(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Combine two results of :func:`latest_rows`.
-
-    ``incoming`` is read more than once and should be stored. Where it is small, Spark then
-    broadcasts its keys, and the target rows that it does not touch are copied without a shuffle.
-    """
-    require_same_columns(target, incoming)
-    touched, untouched = (target.join(incoming, list(key), how) for how in ("semi", "anti"))
-    return _latest(incoming.unionByName(touched), key).unionByName(untouched)
-
-
-def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def resolve_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Combine the rows of several results of :func:`latest_rows` into one such result."""
     values = [name for name in rows.columns if name not in (*key, SNAPSHOT, HASH, "first_seen")]
     return (
         rows.select(*key, "first_seen", F.struct(SNAPSHOT, HASH, *values).alias("row"))

@@ -4,7 +4,7 @@ The stored tables are the only state. Nothing has to be held in memory or expire
 come any time late.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,13 @@ from registry_lake.columns import HASH, IMPORTED_AT, SNAPSHOT, UPDATED_AT
 from registry_lake.dataset import Dataset, clean_snapshots
 from registry_lake.lake import Lake
 from registry_lake.operators.changes import incomplete_rows
-from registry_lake.operators.history import latest_rows, merge_latest
+from registry_lake.operators.history import latest_rows, resolve_latest
 from registry_lake.operators.timeline import PACKED, pack
 from registry_lake.registry import ESTABLISHMENTS
 from registry_lake.session import concurrently
-from registry_lake.sources.scratch import materialized
-from registry_lake.sources.tables import Table, Version
+from registry_lake.sources.tables import Table
 from registry_lake.spec import TableSpec
+from registry_lake.streaming.keyed import KeyedTable
 from registry_lake.streaming.runner import start
 
 
@@ -29,18 +29,10 @@ def live_silver(lake: Lake, spec: TableSpec = ESTABLISHMENTS) -> Table:
     return lake.table("live", f"silver_{spec.name}")
 
 
-def live_gold(lake: Lake, spec: TableSpec = ESTABLISHMENTS) -> Table:
+def live_gold(lake: Lake, spec: TableSpec = ESTABLISHMENTS) -> KeyedTable:
     """The row of each complete key's latest snapshot."""
-    return lake.table("live", f"gold_{spec.name}")
-
-
-def merge_into(table: Table, silver: DataFrame, key: Sequence[str], run_id: str) -> Version:
-    """Bring a table of each key's latest row up to date. Doing so twice changes nothing."""
-    incoming, stored = latest_rows(silver, key), table.read_if_exists()
-    if stored is None:
-        return table.overwrite(incoming, run_id=run_id)
-    with materialized(incoming) as copy:
-        return table.overwrite(merge_latest(stored, copy, key), run_id=run_id)
+    table = lake.table("live", f"gold_{spec.name}")
+    return KeyedTable(table, partial(resolve_latest, key=spec.key))
 
 
 def append_distinct(
@@ -83,7 +75,7 @@ def upsert_latest(
             if not quarantine.is_from(run_id):
                 quarantine.append(incomplete_rows(rows, spec.key), run_id=run_id)
 
-        concurrently(lake.spark, set_aside, lambda: merge_into(table, rows, spec.key, run_id))
+        concurrently(lake.spark, set_aside, lambda: table.add(latest_rows(rows, spec.key), run_id))
 
     raw = arrivals.select(*spec.columns, SNAPSHOT)
     return start(lake, f"gold_{spec.name}", raw, step, interval)
@@ -93,7 +85,7 @@ def stream_silver_dedupe(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Standardise establishment rows as they arrive and drop repeated deliveries."""
-    lake, arrivals = Lake.open(spark, lake_dir), Dataset(spark, data_dir).spread_stream()
+    lake, arrivals = Lake.open(spark, lake_dir), Dataset(spark, data_dir).stream()
     append_distinct(lake, arrivals).awaitTermination()
     return live_silver(lake).read()
 
@@ -102,6 +94,6 @@ def stream_gold_upsert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Keep a current-state table of establishments up to date from arriving rows."""
-    lake, arrivals = Lake.open(spark, lake_dir), Dataset(spark, data_dir).spread_stream()
+    lake, arrivals = Lake.open(spark, lake_dir), Dataset(spark, data_dir).stream()
     upsert_latest(lake, arrivals).awaitTermination()
     return live_gold(lake).read()

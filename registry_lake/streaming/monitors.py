@@ -1,5 +1,7 @@
 """Live figures and alerts on arriving establishment rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,8 @@ from registry_lake.columns import HASH, SNAPSHOT
 from registry_lake.dataset import Dataset, clean_snapshots
 from registry_lake.functions.establishment import is_active, municipality_number
 from registry_lake.lake import Lake
-from registry_lake.operators.changes import is_complete
+from registry_lake.operators.changes import deduplicate, is_complete
+from registry_lake.operators.history import latest_rows, resolve_latest
 from registry_lake.registry import (
     CNPJ,
     CNPJ_PARTS,
@@ -20,7 +23,8 @@ from registry_lake.registry import (
     STATUS_NAMES,
     UNKNOWN_STATUS,
 )
-from registry_lake.streaming.layers import merge_into
+from registry_lake.sources.scratch import materialized
+from registry_lake.streaming.keyed import KeyedTable
 from registry_lake.streaming.runner import start
 
 
@@ -50,22 +54,33 @@ def count_live_offices(
 ) -> StreamingQuery:
     """Keep ``live/office_counts``: active head offices and branches per known municipality.
 
-    A narrow table remembers where each key currently counts. The counts are taken from it after
-    every batch, so closing or moving takes a count back and a repeated batch adds nothing.
+    A narrow table remembers where each key currently counts. For the keys of a batch, the old
+    places are taken off the tallies and the new ones added, so closing or moving takes a count back.
+    The tallies are published before the places, and neither takes a batch twice.
     """
-    key = ESTABLISHMENTS.key
-    places, counts = lake.table("live", "office_places"), lake.table("live", "office_counts")
+    key, group = list(ESTABLISHMENTS.key), [MUNICIPALITY, HEAD_OFFICE_FLAG]
+    places = KeyedTable(lake.table("live", "office_places"), partial(resolve_latest, key=key))
+    tallies, counts = lake.table("live", "office_tallies"), lake.table("live", "office_counts")
     counts_in = F.when(is_active(), municipality_number()).alias(MUNICIPALITY)
 
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*group, F.lit(sign).alias("quantidade"))
+
+    def tally(incoming: DataFrame) -> DataFrame:
+        terms, stored = signed(incoming, 1), places.table.read_if_exists()
+        if stored is not None:
+            old = places.resolve(stored.join(incoming, key, "semi"))
+            new = places.resolve(old.unionByName(incoming))
+            terms = tallies.read().union(signed(new, 1)).union(signed(old, -1))
+        return terms.groupBy(*group).agg(F.sum("quantidade").alias("quantidade"))
+
     def step(batch: DataFrame, run_id: str) -> None:
-        counts.overwrite(
-            places.read(merge_into(places, batch, key, run_id))
-            .groupBy(MUNICIPALITY, HEAD_OFFICE_FLAG)
-            .agg(F.count("*").alias("quantidade"))
-            .join(municipalities, MUNICIPALITY)
-            .select(MUNICIPALITY, HEAD_OFFICE_FLAG, "txtmunicipio", "quantidade"),
-            run_id=run_id,
-        )
+        with materialized(latest_rows(batch, key)) as incoming:
+            if not tallies.is_from(run_id):
+                tallies.overwrite(tally(incoming).where("quantidade > 0"), run_id=run_id)
+            places.add(incoming, run_id)
+        named = tallies.read().join(municipalities, MUNICIPALITY)
+        counts.overwrite(named.select(*group, "txtmunicipio", "quantidade"), run_id=run_id)
 
     rows = clean_snapshots(arrivals).select(*key, SNAPSHOT, HASH, counts_in)
     return start(lake, "office_counts", rows, step, interval)
@@ -75,10 +90,9 @@ def raise_alerts(lake: Lake, arrivals: DataFrame, interval: str | None = None) -
     """Keep ``live/alerts``: each tax id's changes between being active and not being active.
 
     The state of an id is the set of snapshots it was seen in and of those it was active in. A
-    batch emits the ids it touched with all their alerts worked out afresh; these replace the
-    stored ones, which is how a late row moves or withdraws an alert.
+    batch emits the ids it touched with all their alerts worked out afresh. Both sets only grow,
+    so their size tells which of an id's rows stands; that is how a late row withdraws an alert.
     """
-    table = lake.table("live", "alerts")
     seen, active = F.col("seen"), F.col("active")
     steps = F.zip_with(
         F.slice(seen, 2, F.size(seen)),
@@ -100,21 +114,31 @@ def raise_alerts(lake: Lake, arrivals: DataFrame, interval: str | None = None) -
             F.sort_array(F.collect_set(SNAPSHOT)).alias("seen"),
             F.collect_set(F.when(is_active(), F.col(SNAPSHOT))).alias("active"),
         )
-        .select(CNPJ, F.filter(steps, lambda step: step["alert"].isNotNull()).alias("alerts"))
+        .select(
+            CNPJ,
+            (F.size(seen) + F.size(active)).alias("revision"),
+            F.filter(steps, lambda step: step["alert"].isNotNull()).alias("alerts"),
+        )
     )
 
     def step(batch: DataFrame, run_id: str) -> None:
-        stored = table.read_or_empty(batch.schema).toDF(CNPJ, "stored")
-        alerts = F.coalesce("alerts", "stored").alias("alerts")
-        merged = stored.join(batch, CNPJ, "full").select(CNPJ, alerts)
-        table.overwrite(merged.where(F.size("alerts") > 0), run_id=run_id)
+        alerts = _alerts(lake)
+        if alerts.table.is_from(run_id):
+            # Spark saves a batch's state only as the batch is read, so a retry must read it too.
+            batch.write.format("noop").mode("append").save()
+        alerts.add(batch, run_id)
 
     return start(lake, "alerts", touched, step, interval, output_mode="update")
 
 
 def read_alerts(lake: Lake) -> DataFrame:
     """The alerts that currently stand, one per row."""
-    return lake.table("live", "alerts").read().select(CNPJ, F.inline("alerts"))
+    return _alerts(lake).read().select(CNPJ, F.inline("alerts"))
+
+
+def _alerts(lake: Lake) -> KeyedTable:
+    latest_revision = partial(deduplicate, key=[CNPJ], order_by=[F.desc("revision")])
+    return KeyedTable(lake.table("live", "alerts"), latest_revision)
 
 
 def stream_arrival_windows(
@@ -131,7 +155,7 @@ def stream_office_counts(
 ) -> DataFrame:
     """Keep live counts of active head offices and branches per municipality."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    count_live_offices(lake, data.spread_stream(), data.gold(MUNICIPALITIES)).awaitTermination()
+    count_live_offices(lake, data.stream(), data.gold(MUNICIPALITIES)).awaitTermination()
     return lake.table("live", "office_counts").read()
 
 

@@ -6,10 +6,12 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from registry_lake import ESTABLISHMENTS, MUNICIPALITIES, REGISTRY, Dataset
+from registry_lake.sources.literals import literal_rows
 from registry_lake.sources.tables import Table
-from registry_lake.streaming import archives, layers, monitors
+from registry_lake.streaming import archives, keyed, layers, monitors
 from tests import by_hand, samples
 from tests.compare import assert_same_rows, expected, tuples
 
@@ -79,6 +81,37 @@ def test_late_rows_move_and_withdraw_alerts(lake, folder, trickle):
     assert_same_rows(monitors.read_alerts(lake), expected("stream_status_alerts", folder("awkward")))
 
 
+@pytest.mark.parametrize("name", ["gold_establishments", "office_places", "alerts"])
+def test_a_batch_of_one_row_rewrites_no_stored_file(spark, lake, tmp_path, name):
+    cities = literal_rows(spark, [(7107, "SAO PAULO")], "idmunicipio bigint, txtmunicipio string")
+    start = {
+        "gold_establishments": layers.upsert_latest,
+        "office_places": lambda lake, rows: monitors.count_live_offices(lake, rows, cities),
+        "alerts": monitors.raise_alerts,
+    }[name]
+    first = [samples.establishment(f"{root:08}") for root in range(50)]
+    second = [samples.establishment("00000007", situacao_cadastral="08")]
+    table, files = lake.table("live", name), []
+    for day, rows in zip(samples.DAYS, (first, second)):
+        path = tmp_path / "establishments.parquet" / f"{day}.parquet"
+        samples.write_rows(path, "establishments", [samples.delivered(row, day) for row in rows])
+        start(lake, Dataset(spark, str(tmp_path)).stream()).awaitTermination()
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1]
+    assert table.current().facts["rows_written"] == 1
+
+
+def test_small_folders_are_merged_while_a_large_one_is_left_alone(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_FOLDERS", 3)
+    table = lake.table("live", "greatest")
+    greatest = keyed.KeyedTable(table, lambda rows: rows.groupBy("id").agg(F.max("n").alias("n")))
+    for batch, size in enumerate([100, 3, 2, 1, 1, 1]):
+        greatest.add(spark.range(size).withColumn("n", F.lit(batch)), f"batch {batch}")
+    folders = table.current().folders
+    assert len(folders) <= 3 and folders[:1] == table.version(1).folders
+    assert dict(greatest.read().collect()) == dict.fromkeys(range(100), 0) | {0: 5, 1: 2, 2: 1}
+
+
 def test_shards_wait_for_their_predecessors_and_load_once(lake, trickle):
     rows = trickle("landing_files", archives.ingest_archives)
     files = {row["file_path"]: row["content"] for row in rows}
