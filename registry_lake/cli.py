@@ -14,9 +14,11 @@ from registry_lake.jobs import JOBS
 from registry_lake.lake import Lake, Run
 from registry_lake.operators.changes import SchemaMismatch
 from registry_lake.plans.bronze import BadShards, NothingPublished, OnError
+from registry_lake.plans.housekeeping import clean_up
 from registry_lake.plans.monthly import Stage, refresh
 from registry_lake.registry import ACTIVE, ESTABLISHMENTS, MUNICIPALITIES, REGISTRY, TAX_REGIMES
 from registry_lake.reports.offices import DEFAULT_CITY, count_offices
+from registry_lake.reports.stored import MONTHLY_REPORTS, REPORTS, publish_reports
 from registry_lake.session import session_builder
 from registry_lake.sources.tables import MissingTable, Table, UnreadableTable
 
@@ -54,6 +56,7 @@ def _refresh(options: argparse.Namespace) -> None:
         run_time=options.run_time,
         specs=[replace(SPECS[name], gold_buckets=options.gold_buckets) for name in options.tables],
         on_error=options.on_error,
+        silver_files=options.silver_files,
         stop_after=options.stop_after,
     )
     summary.show(truncate=False)
@@ -66,6 +69,13 @@ def _report(options: argparse.Namespace) -> None:
     count_offices(*gold, options.city, options.status).show()
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Store named reports on the lake's gold tables under reports/<name>."""
+    for name, report in publish_reports(_spark(), options.lake, options.reports).items():
+        print(name)
+        report.show(truncate=False)
+
+
 def _versions(options: argparse.Namespace) -> None:
     """List a table's versions, newest first, with what each run measured."""
     table = _table(options)
@@ -83,9 +93,9 @@ def _compact(options: argparse.Namespace) -> None:
     _table(options).compact(options.files)
 
 
-def _unused(options: argparse.Namespace) -> None:
-    """List the folders that a table's newest versions do not need. Nothing is deleted."""
-    for folder in _table(options).unused_locations(options.keep):
+def _clean(options: argparse.Namespace) -> None:
+    """Expire the data that the latest runs do not need, and print the folders to remove."""
+    for folder in clean_up(Lake(_spark(), options.lake), options.keep_runs, list(SPECS.values())).left:
         print(folder)
 
 
@@ -130,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--tables", nargs="+", choices=SPECS, default=[s.name for s in REGISTRY])
     sub.add_argument("--on-error", choices=get_args(OnError), default="skip", help="for bad shards")
     sub.add_argument("--stop-after", choices=get_args(Stage), help="a rerun resumes from there")
+    sub.add_argument("--silver-files", type=_positive, help="files per silver table")
     sub.add_argument("--gold-buckets", type=_positive, help="bucket gold by key from now on")
 
     sub = add("report", _report)
@@ -137,12 +148,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--city", default=DEFAULT_CITY, help="default: %(default)s")
     sub.add_argument("--status", default=ACTIVE, help="default: %(default)s")
 
+    sub = add("publish", _publish)
+    sub.add_argument("--lake", required=True, help="the lake's folder")
+    sub.add_argument("--reports", nargs="+", choices=REPORTS, default=list(MONTHLY_REPORTS))
+
     on_table(add("versions", _versions))
     on_table(add("rollback", _rollback))
     on_table(add("compact", _compact)).add_argument("--files", type=_positive, required=True)
-    on_table(add("unused", _unused)).add_argument(
-        "--keep", type=_positive, default=2, help="versions to keep; default: %(default)s"
-    )
+    sub = add("clean", _clean)
+    sub.add_argument("--lake", required=True, help="the lake's folder")
+    sub.add_argument("--keep-runs", type=_positive, default=2, help="default: %(default)s")
 
     add("jobs", _jobs)
     sub = add("run", _run)

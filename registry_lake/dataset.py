@@ -4,19 +4,22 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.columns import SNAPSHOT
 from registry_lake.functions.dates import scheduled_time
+from registry_lake.lake import Run
 from registry_lake.operators.standardize import standardize
 from registry_lake.operators.timeline import rebuild
-from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES
+from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES, REGISTRY
 from registry_lake.session import default_settings
-from registry_lake.sources.filesystem import escape_glob
+from registry_lake.sources.filesystem import Folder, escape_glob
 from registry_lake.sources.landing import LandingFolder
-from registry_lake.sources.parquet import spread
+from registry_lake.sources.shards import MAX_MONTHS_BACK
 from registry_lake.spec import TableSpec
 
 SCHEMAS = {
@@ -28,6 +31,9 @@ SCHEMAS = {
     "shard_lines": "file_path string, line_no bigint, line_bytes binary",
 }
 
+# The most input that a stream takes in one batch, and so the most work that a crash repeats.
+BATCH_BYTES = 64 << 30
+
 
 def clean_snapshots(
     raw: DataFrame, spec: TableSpec = ESTABLISHMENTS, carry: Sequence[str] = ()
@@ -41,7 +47,8 @@ class Dataset:
     """The tables in ``SCHEMAS``, each a file or a folder of files called ``<name>.parquet``.
 
     ``establishments`` and ``municipalities`` hold the raw rows of several monthly snapshots,
-    ``landing_files`` holds downloaded archives and ``shard_lines`` unpacked lines of text.
+    ``landing_files`` holds downloaded archives and ``shard_lines`` unpacked lines of text. A
+    subfolder ``landing`` with the archives as files may take the place of ``landing_files``.
     """
 
     spark: SparkSession
@@ -55,23 +62,17 @@ class Dataset:
         """A table as delivered."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread(self, name: str) -> DataFrame:
-        """A table as delivered, for jobs that do much work on every row."""
-        return spread(self.read(name), self.path(name))
-
     def stream(self, name: str = ESTABLISHMENTS.name, **options: str | int) -> DataFrame:
         """A table as a stream of its files, with its declared schema.
 
-        ``options`` go to Spark's file source; ``maxBytesPerTrigger``, for one, bounds a batch.
+        ``options`` go to Spark's file source. Unless they bound a batch, ``BATCH_BYTES`` does.
         """
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
         # Given as a pattern, the path may be a single file as well as a folder.
         return reader.parquet(f"{escape_glob(self.folder)}/{name}[.]parquet")
 
-    def spread_stream(self, name: str = ESTABLISHMENTS.name) -> DataFrame:
-        """A table as a stream, for jobs that do much work on every row."""
-        return spread(self.stream(name), self.path(name))
-
     def snapshots(self, spec: TableSpec = ESTABLISHMENTS) -> list[date]:
         """The table's snapshot dates, oldest first: one a month, whatever the number of rows."""
         return sorted(row[0] for row in self.read(spec.name).select(SNAPSHOT).distinct().collect())
@@ -97,17 +98,36 @@ class Dataset:
 
     def silver(self, spec: TableSpec = ESTABLISHMENTS) -> DataFrame:
         """The cleaned rows of all snapshots."""
-        return clean_snapshots(self.spread(spec.name), spec)
+        return clean_snapshots(self.read(spec.name), spec)
 
     def gold(self, spec: TableSpec = ESTABLISHMENTS) -> DataFrame:
         """The current-state table after all snapshots, derived on the fly rather than stored."""
         return rebuild(self.silver(spec), spec.key)
 
-    def landing(self) -> LandingFolder:
-        """A temporary landing folder with all downloads as files."""
-        return LandingFolder.of(self.read("landing_files"))
+    def landing(self, opened: Sequence[str] = ("",)) -> LandingFolder:
+        """The subfolder ``landing`` if there is one, or else a temporary one with the downloads.
+
+        There every download has its name, but only those whose path starts with one of ``opened``
+        have their content.
+        """
+        if any(Folder(self.spark, self.folder).names("landing")):
+            return LandingFolder(self.spark, f"{self.folder}/landing")
+        downloads = self.read("landing_files")
+        is_opened = reduce(or_, map(F.col("file_path").startswith, opened), F.lit(False))
+        named = downloads.where(~is_opened).withColumn("content", F.lit(None).cast("binary"))
+        return LandingFolder.of(downloads.where(is_opened).unionByName(named))
+
+    def landing_for(
+        self,
+        months: Sequence[str],
+        specs: Sequence[TableSpec] = REGISTRY,
+        months_back: int = MAX_MONTHS_BACK,
+    ) -> LandingFolder:
+        """:meth:`landing` for runs that request these months and load these tables."""
+        reached = {earlier for month in months for earlier in Run.of_month(month).months_back(months_back)}
+        return self.landing([f"{month}/{x.file_prefix}" for month in sorted(reached) for x in specs])
 
     def lines(self) -> DataFrame:
         """The unpacked establishment files as ``(file_path, line_no, line)``."""
         line = F.decode("line_bytes", ESTABLISHMENTS.encoding)
-        return self.spread("shard_lines").select("file_path", "line_no", line.alias("line"))
+        return self.read("shard_lines").select("file_path", "line_no", line.alias("line"))

@@ -23,3 +23,8 @@ def month_name(index: Column) -> Column:
 def scheduled_time(day: Column) -> Column:
     """The instant at which the snapshot of ``day`` is loaded."""
     return F.timestamp_seconds((F.unix_date(day).cast("bigint") * 24 + RUN_HOUR) * 3600)
+
+
+def utc_date(instant: Column) -> Column:
+    """The day on which an instant falls in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -2,9 +2,27 @@
 
 from registry_lake.models import city_clusters, closures, trade_names, updates
 from registry_lake.network import contacts, control, successors
-from registry_lake.plans import bronze, files, gold, history, labels, monthly, silver, text
-from registry_lake.quality import deliveries, keys, records, values
-from registry_lake.reports import activities, companies, estimates, lifecycle, offices, states
+from registry_lake.plans import (
+    bronze,
+    files,
+    gold,
+    history,
+    housekeeping,
+    labels,
+    monthly,
+    silver,
+    text,
+)
+from registry_lake.quality import deliveries, keys, postal_codes, records, values
+from registry_lake.reports import (
+    activities,
+    companies,
+    estimates,
+    lifecycle,
+    offices,
+    states,
+    stored,
+)
 from registry_lake.streaming import archives, layers, monitors
 
 _JOBS = (
@@ -37,6 +55,7 @@ _JOBS = (
     monthly.monthly_refresh_restart,
     monthly.archives_to_office_counts,
     monthly.declared_table_refresh,
+    housekeeping.lake_housekeeping,
     history.establishment_history,
     history.gold_sync_with_deletes,
     history.snapshot_change_feed,
@@ -62,6 +81,7 @@ _JOBS = (
     states.active_companies_rollup,
     states.status_by_state,
     states.state_extracts,
+    stored.stored_gold_reports,
     deliveries.export_file_audit,
     deliveries.delivery_audit,
     deliveries.snapshot_completeness_check,
@@ -75,6 +95,7 @@ _JOBS = (
     records.record_validation,
     records.orphan_municipality_codes,
     records.municipality_namesakes,
+    postal_codes.municipality_from_postal_code,
     values.column_profile,
     values.cleaning_loss_audit,
     archives.stream_archive_ingest,

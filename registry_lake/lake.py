@@ -93,12 +93,12 @@ class Lake:
         return self.table("audit", "runs")
 
     def read_snapshots(self, spec: TableSpec) -> DataFrame:
-        """The silver rows of every run so far, dated by the run's day; of one day's runs, the last.
+        """The silver rows of every kept run, dated by the run's day; of one day's runs, the last.
 
         This is the series of snapshots that the history, audit and model functions take.
         """
         silver = self.silver(spec)
-        runs = [version for version in silver.history() if "day" in version.facts]
+        runs = [x for x in silver.history() if "day" in x.facts and not silver.is_expired(x)]
         if not runs:
             raise MissingTable(f"no monthly run has written to {silver.path}")
         by_day = {version.facts["day"]: version for version in reversed(runs)}

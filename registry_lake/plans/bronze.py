@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import takewhile
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from registry_lake.sources.archives import OK, Volume, check_shards, unpack
 from registry_lake.sources.delimited import parse_lines
 from registry_lake.sources.filesystem import Folder
 from registry_lake.sources.landing import LandingFolder
+from registry_lake.sources.scratch import materialize
 from registry_lake.sources.shards import MAX_MONTHS_BACK, find_shards, is_selected, numbering
+from registry_lake.sources.tables import Table, Version
 from registry_lake.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -45,14 +48,19 @@ class Selection:
     first_gaps: dict[str, int]
 
 
-def select_snapshot(
+def list_shards(
     landing: LandingFolder, specs: Sequence[TableSpec], months: Sequence[str]
-) -> Selection:
-    """Choose the newest of ``months`` in which any of the tables has a shard to load."""
-    # Only these months' folders are listed, and one row per month and table comes back.
-    found = numbering(find_shards(landing.files(months), specs)).where("n_selected > 0").collect()
+) -> DataFrame:
+    """List these months' folders once, so that all steps of a run see the same shards."""
+    return materialize(find_shards(landing.files(months), specs))
+
+
+def select_snapshot(shards: DataFrame) -> Selection | None:
+    """Choose the newest month in which any table has a shard to load, if there is one."""
+    # One row per month and table comes back.
+    found = numbering(shards).where("n_selected > 0").collect()
     if not found:
-        raise NothingPublished(f"{landing.path} has no shards for {', '.join(months)}")
+        return None
     month = max(row.month for row in found)
     return Selection(month, {row.table_name: row.first_gap for row in found if row.month == month})
 
@@ -70,7 +78,7 @@ def load_bronze(
     """Load the requested month, or the newest one shortly before it, into the bronze tables.
 
     Each table's shard log records the month's shards with their row counts or their reason for
-    being skipped. A table without a loadable shard keeps the rows it has.
+    being skipped. A table without a loadable shard keeps the rows of its newest month.
 
     Args:
         run: The month to request; by default the current one.
@@ -87,9 +95,16 @@ def load_bronze(
     if done:
         # A resumed run keeps to its month even if a newer one has landed since.
         selection = Selection(**lake.bronze(done[0]).current().facts["selection"])
+        if len(done) == len(tables):
+            return selection
+        shards = list_shards(landing, specs, [selection.month])
     else:
-        selection = select_snapshot(landing, specs, run.months_back(months_back))
-    load = partial(_load_table, lake, landing, run, selection, on_error)
+        months = run.months_back(months_back)
+        shards = list_shards(landing, specs, months)
+        selection = select_snapshot(shards)
+        if selection is None:
+            raise NothingPublished(f"{landing.path} has no shards for {', '.join(months)}")
+    load = partial(_load_table, lake, landing, shards, run, selection, on_error)
     concurrently(lake.spark, *(partial(load, spec) for spec in tables if spec not in done))
     return selection
 
@@ -97,12 +112,13 @@ def load_bronze(
 def _load_table(
     lake: Lake,
     landing: LandingFolder,
+    listed: DataFrame,
     run: Run,
     selection: Selection,
     on_error: OnError,
     spec: TableSpec,
 ) -> None:
-    shards = find_shards(landing.files([selection.month]), [spec])
+    shards = listed.where((F.col("month") == selection.month) & (F.col("table_name") == spec.name))
     selected = is_selected(selection.first_gaps.get(spec.name, 0))
     ok = F.col("status") == OK
     shard_log = lake.shard_log(spec)
@@ -125,7 +141,8 @@ def _load_table(
         log.warning(message)
     volume = Volume.from_facts(checked.facts)
     if not volume.n_files:
-        log.warning("%s: nothing to load in %s, bronze stays as it is", spec.name, selection.month)
+        log.warning("%s: nothing to load in %s, the newest rows stay", spec.name, selection.month)
+        _show_newest_month(lake.bronze(spec))
         return
     lines = unpack(landing, shard_log.read(checked).where(ok), spec.encoding, volume)
     loaded = lake.bronze(spec).overwrite(
@@ -136,12 +153,24 @@ def _load_table(
     log.info("%s: %d rows from %d shards", spec.name, loaded.facts["rows_written"], volume.n_files)
 
 
+def _show_newest_month(bronze: Table) -> None:
+    """After a late load bronze holds an old month, which must not pass for this run's rows."""
+
+    def month(version: Version) -> str:
+        return version.facts.get("selection", {}).get("month", "")
+
+    loads = list(takewhile(month, bronze.history()))
+    if loads and (newest := max(loads, key=month)) is not loads[0]:
+        bronze.restore(newest)
+
+
 def bronze_establishments(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Load the establishment archives for July 2026, stepping back to a published month."""
-    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
-    load_bronze(lake, landing, Run.of_month("2026-07"), only=[ESTABLISHMENTS])
+    lake, month = Lake.open(spark, lake_dir), "2026-07"
+    landing = Dataset(spark, data_dir).landing_for([month], [ESTABLISHMENTS])
+    load_bronze(lake, landing, Run.of_month(month), only=[ESTABLISHMENTS])
     return lake.bronze(ESTABLISHMENTS).read_or_empty(ESTABLISHMENTS.raw_schema)
 
 
@@ -149,8 +178,9 @@ def bronze_municipalities(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Load the municipality archives for March 2026, then replace them with April's."""
-    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
-    for month in ("2026-03", "2026-04"):
+    lake, months = Lake.open(spark, lake_dir), ["2026-03", "2026-04"]
+    landing = Dataset(spark, data_dir).landing_for(months, [MUNICIPALITIES])
+    for month in months:
         with suppress(NothingPublished):
             load_bronze(lake, landing, Run.of_month(month), only=[MUNICIPALITIES])
     return lake.bronze(MUNICIPALITIES).read_or_empty(MUNICIPALITIES.raw_schema)

@@ -35,7 +35,8 @@ def stage_upsert(lake: Lake, spec: TableSpec, snapshot: DataFrame, run_id: str |
     """
     gold = lake.gold(spec)
     stored = gold.current()
-    n_buckets = spec.gold_buckets or (stored.n_buckets if stored else None)
+    # An append or a correction leaves gold unbucketed, so earlier versions are asked as well.
+    n_buckets = spec.gold_buckets or next((x.n_buckets for x in gold.history() if x.n_buckets), None)
     target = None
     if stored:
         target = gold.read_partitioned(spec.key, n_buckets) if n_buckets else gold.read(stored)
@@ -105,7 +106,8 @@ def add_to_gold(lake: Lake, spec: TableSpec, snapshot: DataFrame) -> Version:
 
 def rebuild_gold(lake: Lake, spec: TableSpec, silver: DataFrame) -> Version:
     """Replace gold with the outcome of many snapshots, in one write instead of one each."""
-    return lake.gold(spec).overwrite(rebuild(silver, spec.key))
+    gold = lake.gold(spec)
+    return gold.publish(replace(gold.stage(rebuild(silver, spec.key)), starts_over=True))
 
 
 def count_changes(silver: DataFrame, spec: TableSpec) -> DataFrame:

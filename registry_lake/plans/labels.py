@@ -12,11 +12,20 @@ from registry_lake.operators.changes import classify
 from registry_lake.plans.gold import rebuild_gold
 from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES
 from registry_lake.session import concurrently
+from registry_lake.sources.tables import Table
 from registry_lake.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
 
+def label_against(gold: Table, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
+    """Label rows against stored gold, which is not shuffled if it is bucketed."""
+    stored = gold.current()
+    if stored and stored.n_buckets:
+        return classify(snapshot, gold.read_partitioned(spec.key, stored.n_buckets), spec.key)
+    return classify(snapshot, gold.read_if_exists(), spec.key)
+
+
 def label_silver(lake: Lake, spec: TableSpec) -> None:
     """Store the silver rows with their labels against gold; silver and gold stay as they are.
 
@@ -31,7 +40,7 @@ def label_silver(lake: Lake, spec: TableSpec) -> None:
     compared = {"silver": source.folders, "gold": target.folders if target else []}
     if stored and stored.facts.get("compared") == compared:
         return
-    labelled = classify(silver.read(source), gold.read(target) if target else None, spec.key)
+    labelled = label_against(gold, silver.read(source), spec)
     labels.overwrite(labelled, run_id=source.run_id, facts={"compared": compared})
 
 

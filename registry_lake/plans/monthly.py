@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 Stage = Literal["bronze", "silver", "labels", "gold_files", "gold"]
 
+# The months that the named jobs request.
+REQUESTED_MONTHS = ("2026-03", "2026-04", "2026-06")
+
 SUMMARY_SCHEMA = (
     "requested_month string, table_name string, chosen_month string, shards_loaded bigint, "
     "shards_failed bigint, bronze_rows bigint, n_new bigint, n_updated bigint, gold_rows bigint, "
@@ -46,6 +49,7 @@ def refresh(
     specs: Sequence[TableSpec] = REGISTRY,
     months_back: int = MAX_MONTHS_BACK,
     on_error: OnError = "skip",
+    silver_files: int | None = None,
     stop_after: Stage | None = None,
 ) -> DataFrame:
     """Bring a lake up to date with one month's archives and return a summary row per table.
@@ -62,6 +66,7 @@ def refresh(
         specs: The tables to load.
         months_back: How many months to step back while nothing is published.
         on_error: Whether a bad shard is recorded and skipped, or fails the run.
+        silver_files: Write each silver table as this many evenly sized files.
         stop_after: Stop once this stage is stored, for instance to look at the labels before they
             reach gold. A stopped run has no summary yet.
 
@@ -86,7 +91,7 @@ def refresh(
         "bronze": lambda: load_bronze(
             lake, landing, run, specs, months_back=months_back, on_error=on_error
         ),
-        "silver": lambda: for_each_table(partial(build_silver, lake, run=run)),
+        "silver": lambda: for_each_table(partial(build_silver, lake, run=run, n_files=silver_files)),
         "labels": lambda: for_each_table(partial(label_silver, lake)),
         "gold_files": lambda: staged.update(for_each_table(partial(stage_labels, lake))),
         "gold": lambda: for_each_table(publish),
@@ -137,7 +142,7 @@ def _summary_row(lake: Lake, spec: TableSpec, run: Run) -> tuple:
 def monthly_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the monthly job for March, April and June 2026 and return the stored run summaries."""
     lake = Lake.open(spark, lake_dir)
-    catch_up(lake, Dataset(spark, data_dir).landing(), ["2026-03", "2026-04", "2026-06"])
+    catch_up(lake, Dataset(spark, data_dir).landing_for(REQUESTED_MONTHS), REQUESTED_MONTHS)
     return lake.run_log().read_or_empty(SUMMARY_SCHEMA).drop("run_time")
 
 
@@ -145,10 +150,11 @@ def monthly_refresh_restart(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Load March 2026, then May with three stops and restarts, and return gold establishments."""
-    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
-    catch_up(lake, landing, ["2026-03"])
+    lake, first, second = Lake.open(spark, lake_dir), "2026-03", "2026-05"
+    landing = Dataset(spark, data_dir).landing_for([first, second])
+    catch_up(lake, landing, [first])
     for stop_after in ("labels", "gold_files", "gold", None):
-        catch_up(lake, landing, ["2026-05"], stop_after=stop_after)
+        catch_up(lake, landing, [second], stop_after=stop_after)
     return _gold_rows(lake, ESTABLISHMENTS)
 
 
@@ -157,7 +163,7 @@ def archives_to_office_counts(
 ) -> DataFrame:
     """Go from the archives of three monthly runs to the head-office and branch report."""
     lake = Lake.open(spark, lake_dir)
-    catch_up(lake, Dataset(spark, data_dir).landing(), ["2026-03", "2026-04", "2026-06"])
+    catch_up(lake, Dataset(spark, data_dir).landing_for(REQUESTED_MONTHS), REQUESTED_MONTHS)
     return count_offices(_gold_rows(lake, ESTABLISHMENTS), _gold_rows(lake, MUNICIPALITIES))
 
 
@@ -165,8 +171,9 @@ def declared_table_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Take the tax regime export of March and May 2026 to gold by its declaration alone."""
-    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing()
-    catch_up(lake, landing, ["2026-03", "2026-05"], specs=[TAX_REGIMES], months_back=0)
+    lake, months = Lake.open(spark, lake_dir), ["2026-03", "2026-05"]
+    landing = Dataset(spark, data_dir).landing_for(months, [TAX_REGIMES], months_back=0)
+    catch_up(lake, landing, months, specs=[TAX_REGIMES], months_back=0)
     return _gold_rows(lake, TAX_REGIMES)
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Split up generated methods that are too long for the JVM to compile, as wide tables give.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Monthly runs and iterations repeat their plans; this keeps the code compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is slow for tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -74,4 +74,9 @@ class Folder:
         """Remove a folder early that this application made as temporary. Any other is refused."""
         if not self._fs.cancelDeleteOnExit(self._path):
             raise ValueError(f"{self._path.toString()} is no temporary folder of this application")
-        self._fs.delete(self._path, True)
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove a folder that this application has made, with all that it holds."""
+        if not self._fs.delete(self._path, True) and self._fs.exists(self._path):
+            raise OSError(f"could not remove {self._path.toString()}")

@@ -22,6 +22,7 @@ FILES_SCHEMA = "file_path string, location string, size bigint"
 _PLAIN_PATH = re.compile(r"[A-Za-z0-9][\w-]{0,99}/[A-Za-z0-9][\w.-]{0,199}", re.ASCII)
 _ESCAPED_PATH = re.compile(r"_escaped/((?:[0-9a-f]{2}/?)*)\.file")
 _INCOMING = "_incoming"
+_LISTING_ROWS = 10_000
 
 
 class LandingFolder:
@@ -83,8 +84,10 @@ class LandingFolder:
                 if found[0].type == fs.FileType.Directory:
                     found = storage.get_file_info(fs.FileSelector(found[0].path, recursive=True))
                 found = [entry for entry in found if entry.is_file]
-                locations = [entry.path.removeprefix(f"{root}/") for entry in found]
-                yield _listing(locations, [entry.size for entry in found])
+                for start in range(0, len(found), _LISTING_ROWS):
+                    part = found[start : start + _LISTING_ROWS]
+                    locations = [entry.path.removeprefix(f"{root}/") for entry in part]
+                    yield _listing(locations, [entry.size for entry in part])
 
         n_tasks = max(1, min(len(folders), self.spark.sparkContext.defaultParallelism))
         return self.spark.range(0, len(folders), 1, n_tasks).mapInArrow(walk, FILES_SCHEMA)

@@ -2,14 +2,13 @@
 
 Spark writes new files into a fresh folder under ``_data``. Publishing then adds a small numbered
 file under ``_versions`` that names the table's folders. Readers follow the highest number, so they
-always see one complete table and never the files of a run that stopped midway. Nothing is
-overwritten or deleted, which also makes undoing a load a matter of one more small file.
+always see one complete table and never the files of a run that stopped midway. No write
+replaces a file, which also makes undoing a load a matter of one more small file.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import islice
 from typing import Any
 from uuid import uuid4
 
@@ -46,6 +45,7 @@ class Version:
         n_buckets: The number of those buckets.
         run_id: The run that wrote it, by which a restarted run recognises its own work.
         facts: What that run measured or noted, always including ``rows_written``.
+        starts_over: Whether it was made afresh, so that it holds the work of no earlier run.
     """
 
     number: int
@@ -57,6 +57,19 @@ class Version:
     n_buckets: int | None = None
     run_id: str | None = None
     facts: dict[str, Any] = field(default_factory=dict)
+    starts_over: bool = False
+
+
+@dataclass(frozen=True)
+class Expiry:
+    """The expired folders that were ``removed``, and those ``left`` for their owner to remove."""
+
+    removed: list[str]
+    left: list[str]
+
+
+# The data folders that this application has made. It never removes any other.
+_own_folders: set[str] = set()
 
 
 class Table:
@@ -91,10 +104,13 @@ class Table:
             version = None if version.parent is None else self.version(version.parent)
 
     def written_by(self, run_id: str | None) -> Version | None:
-        """The version in the table's history that this run published, if any."""
-        if run_id is None:
-            return None
-        return next((version for version in self.history() if version.run_id == run_id), None)
+        """The version that this run published, if the table still builds on its work."""
+        for version in self.history() if run_id else ():
+            if version.run_id == run_id:
+                return version
+            if version.starts_over:
+                break
+        return None
 
     def is_from(self, run_id: str) -> bool:
         """Whether the current version was published by this run."""
@@ -135,14 +151,28 @@ class Table:
         """The plain Parquet folders of a version, for readers that do not use this library."""
         return [f"{self.path}/{folder}" for folder in (version or self._require_current()).folders]
 
-    def unused_locations(self, keep: int) -> list[str]:
-        """The folders that the newest ``keep`` versions do not need, for an operator to remove.
+    def expire(self, kept: Iterable[Version] = ()) -> Expiry:
+        """Give up the folders that neither the current version nor one of ``kept`` uses.
 
-        The files of a run in progress are among them until it publishes.
+        Unpublished folders are among them, so no run may be in progress. All are marked as expired,
+        after which nothing reads them. Those that this application wrote itself are also removed.
         """
-        needed = {folder for version in islice(self.history(), keep) for folder in version.folders}
-        stored = (f"_data/{name}" for name in Folder(self.spark, f"{self.path}/_data").names())
-        return [f"{self.path}/{folder}" for folder in stored if folder not in needed]
+        needed = {name for x in (self.current(), *kept) if x for name in x.folders}
+        data, marks = (Folder(self.spark, f"{self.path}/{name}") for name in ("_data", "_expired"))
+        unneeded = {name for name in data.names() if f"_data/{name}" not in needed}
+        for name in unneeded.difference(marks.names()):
+            marks.create_text(name, "")
+        locations = {f"{self.path}/_data/{name}" for name in unneeded}
+        removed = [own for own in sorted(_own_folders) if own in locations]
+        for own in removed:
+            Folder(self.spark, own).remove()
+            _own_folders.discard(own)
+        return Expiry(removed, sorted(locations.difference(removed)))
+
+    def is_expired(self, version: Version) -> bool:
+        """Whether any of a version's folders has been given up."""
+        marks = Folder(self.spark, f"{self.path}/_expired").names()
+        return any(f"_data/{name}" in version.folders for name in marks)
 
     def stage(
         self,
@@ -175,6 +205,7 @@ class Table:
             require_same_columns(self.read(base), rows)
             kept, partition_by = base.folders, base.partition_by
         folder = f"_data/load={uuid4()}"
+        _own_folders.add(f"{self.path}/{folder}")
         if n_buckets:
             write_bucketed(rows, f"{self.path}/{folder}", bucket_by, n_buckets)
         else:
@@ -208,13 +239,24 @@ class Table:
         """Rewrite the same rows as ``n_files`` files of about equal size, per partition folder.
 
         The result takes the place of the current version in the table's history, so a rollback
-        still undoes the latest load and a restarted run still finds its work. Buckets are given up.
+        still undoes the latest load and a restarted run still finds its work. A bucketed table
+        stays bucketed, and gets one file per bucket instead.
         """
         current = self._require_current()
-        evened = self.read(current).repartition(n_files)
-        staged = self.stage(evened, partition_by=current.partition_by)
+        staged = self.stage(
+            self.read(current).repartition(current.n_buckets or n_files, *current.bucket_by),
+            partition_by=current.partition_by,
+            bucket_by=current.bucket_by,
+            n_buckets=current.n_buckets,
+        )
+        return self.publish(replace(current, number=staged.number, folders=staged.folders))
+
+    def restore(self, version: Version) -> Version:
+        """Show an earlier version's rows again, as a new load that writes no data."""
+        current = self._require_current()
+        self._require_unexpired(version)
         return self.publish(
-            replace(staged, parent=current.parent, run_id=current.run_id, facts=current.facts)
+            replace(version, number=current.number + 1, parent=current.number, run_id=None)
         )
 
     def rollback(self) -> Version:
@@ -222,7 +264,12 @@ class Table:
         current = self._require_current()
         if current.parent is None:
             return self.publish(Version(current.number + 1, None, [], current.schema))
-        return self.publish(replace(self.version(current.parent), number=current.number + 1))
+        self._require_unexpired(earlier := self.version(current.parent))
+        return self.publish(replace(earlier, number=current.number + 1))
+
+    def _require_unexpired(self, version: Version) -> None:
+        if self.is_expired(version):
+            raise UnreadableTable(f"version {version.number} of {self.path} has expired")
 
     def _require_current(self) -> Version:
         version = self.current()

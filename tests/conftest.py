@@ -57,21 +57,28 @@ def folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def results(request, spark, folder):
+def results(request, spark, folder, tmp_path_factory):
     """Run each ``job`` on each set of ``tables`` that the selected tests name, several at a time.
 
-    On small tables a job spends most of its time planning, on one core.
+    On small tables a job spends most of its time planning, on one core. A job whose second result
+    is wanted keeps its tables in a lake, and is run on that lake twice.
     """
     pool = ThreadPoolExecutor(5)
 
+    def wanted_by(fixture: str) -> list[tuple[str, str]]:
+        items = (item for item in request.session.items if fixture in item.fixturenames)
+        return [(item.callspec.params["job"], item.callspec.params["tables"]) for item in items]
+
     @cache
     def submit(job: str, tables: str):
-        data_dir = folder(tables)
-        return pool.submit(lambda: JOBS[job](spark, data_dir).toArrow())
-
-    for item in request.session.items:
-        if "result" in item.fixturenames:
-            submit(item.callspec.params["job"], item.callspec.params["tables"])
+        places, n_runs = [folder(tables)], 1
+        if (job, tables) in twice:
+            places, n_runs = [*places, str(tmp_path_factory.mktemp("lake"))], 2
+        return pool.submit(lambda: [JOBS[job](spark, *places).toArrow() for _ in range(n_runs)])
+
+    twice = set(wanted_by("second_result"))
+    for job, tables in wanted_by("result"):
+        submit(job, tables)
     yield submit
     pool.shutdown(cancel_futures=True)
 
@@ -79,4 +86,10 @@ def results(request, spark, folder):
 @pytest.fixture
 def result(results, job, tables):
     """What ``job`` returns for ``tables``, as an Arrow table."""
-    return results(job, tables).result()
+    return results(job, tables).result()[0]
+
+
+@pytest.fixture
+def second_result(results, job, tables):
+    """What ``job`` returns when it is run again on the lake that it has written."""
+    return results(job, tables).result()[1]

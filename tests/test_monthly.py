@@ -10,10 +10,13 @@ from registry_lake.cli import main
 from registry_lake.columns import LABEL, LAST_SEEN, NEW, UNCHANGED, UPDATED
 from registry_lake.operators.timeline import rebuild
 from registry_lake.plans import monthly
-from registry_lake.plans.bronze import BadShards, NothingPublished, select_snapshot
+from registry_lake.plans.bronze import BadShards, NothingPublished, list_shards, select_snapshot
+from registry_lake.plans.housekeeping import clean_up
 from registry_lake.plans.labels import label_silver
 from registry_lake.plans.silver import build_silver
+from registry_lake.reports.stored import REPORTS
 from registry_lake.sources.landing import LandingFolder
+from registry_lake.sources.tables import UnreadableTable
 from tests.compare import assert_same_rows, records, tuples
 from tests.samples import establishment, export, write_files
 
@@ -46,7 +49,8 @@ def names(lake):
 )
 def test_choice_of_month(spark, tmp_path, files, chosen):
     landing = LandingFolder(spark, write_files(tmp_path, dict.fromkeys(files, b"")))
-    assert select_snapshot(landing, REGISTRY, Run.of_month("2026-02").months_back(2)).month == chosen
+    shards = list_shards(landing, REGISTRY, Run.of_month("2026-02").months_back(2))
+    assert select_snapshot(shards).month == chosen
 
 
 def test_without_a_recent_month_the_run_fails_and_stores_nothing(lake, load):
@@ -118,6 +122,40 @@ def test_a_new_run_time_takes_in_shards_that_landed_later(lake, load):
     assert names(lake) == ["NO CODE", "NO CODE", "ONE", "THREE", "TWO"]
 
 
+def test_a_month_without_good_shards_does_not_bring_back_one_that_was_loaded_late(lake, load):
+    load("2026-02", {"2026-02/Municipios0.zip": export(("1", "new"))})
+    load("2026-01", {"2026-01/Municipios0.zip": export(("1", "old"))})
+    clean_up(lake, keep_runs=1)
+    (summary,) = load("2026-03", {"2026-03/Municipios0.zip": b""})
+    assert (summary["shards_failed"], summary["bronze_rows"], summary["n_updated"]) == (1, 1, 0)
+    assert names(lake) == ["NEW"]
+
+
+def test_a_run_lists_the_landing_folder_once_and_takes_a_file_count(lake, load, monkeypatch):
+    listings, files = [], LandingFolder.files
+    monkeypatch.setattr(LandingFolder, "files", lambda *given: listings.append(given) or files(*given))
+    many = export(*((str(number), "a") for number in range(30)))
+    load("2026-01", {"2026-01/Municipios0.zip": many}, silver_files=5, stop_after="silver")
+    assert len(listings) == 1
+    assert len(lake.silver(MUNICIPALITIES).read().inputFiles()) == 5
+
+
+def test_cleaning_up_spares_a_rollback_and_the_kept_snapshots(lake, load):
+    load("2026-01", JANUARY | FEBRUARY)
+    load("2026-02")
+    load("2026-03")
+    gold = lake.gold(MUNICIPALITIES)
+    gold.stage(gold.read())
+    layers = [Path(folder).parts[-4] for folder in clean_up(lake).removed]
+    assert layers == ["bronze", "silver", "labels", "gold", "gold"]
+    assert clean_up(lake).removed == []
+    assert lake.read_snapshots(MUNICIPALITIES).count() == 6
+    gold.rollback()
+    assert names(lake) == ["DEUX", "NO CODE", "NO CODE", "ONE"]
+    with pytest.raises(UnreadableTable, match="expired"):
+        gold.rollback()
+
+
 def test_a_plain_parquet_gold_table_is_carried_on(spark, lake, load, tmp_path):
     landing = write_files(tmp_path / "landing", JANUARY | FEBRUARY)
     refresh(spark, landing, str(tmp_path / "old"), "2026-01", specs=[MUNICIPALITIES])
@@ -164,7 +202,10 @@ def test_command_line_from_archives_to_report_and_back(lake, tmp_path, capsys):
     summary = command("refresh", "--landing", landing, "--month", "2026-02", "--gold-buckets", "2")
     assert "|2026-02|establishments|2026-01|1|0|3|3|0|3|" in summary
     command("compact", "--table", "establishments", "--files", "1")
-    assert len(command("unused", "--table", "establishments").splitlines()) == 1
+    assert len(list(Path(lake.gold(ESTABLISHMENTS).path, "_data").iterdir())) == 2
+    command("clean")
+    assert len(list(Path(lake.gold(ESTABLISHMENTS).path, "_data").iterdir())) == 1
+    assert "|7107|SAOPAULO|1|2|1|" in command("publish", "--reports", *REPORTS)
     assert "'n_new':3" in command("versions", "--table", "establishments")
     assert {"|SIM|1|", "|NAO|2|"} < set(command("report").splitlines())
     command("rollback", "--table", "establishments")
@@ -185,5 +226,6 @@ def test_command_line_reports_refusals_by_its_exit_status(lake, tmp_path):
     load = ["refresh", "--landing", str(tmp_path), "--lake", lake.root]
     assert main(load) == 1
     assert main(["report", "--lake", lake.root]) == 1
+    assert main(["publish", "--lake", lake.root]) == 1
     with pytest.raises(SystemExit):
         main([*load, "--month", "March"])

@@ -8,16 +8,18 @@ import pytest
 from registry_lake import ESTABLISHMENTS, MUNICIPALITIES, Dataset, Lake
 from registry_lake.columns import HASH, SNAPSHOT
 from registry_lake.operators.changes import classify, upsert
-from registry_lake.operators.history import latest_rows, merge_latest
 from registry_lake.operators.timeline import rebuild, survivors
+from registry_lake.plans.files import file_routing
 from registry_lake.plans.gold import load_snapshot
+from registry_lake.plans.labels import label_against
 from registry_lake.quality.records import judge_tax_ids
 from registry_lake.reports.activities import unfold_activities
 from registry_lake.reports.companies import find_shared_addresses, summarize_companies
 from registry_lake.reports.estimates import find_frequent_emails
 from registry_lake.reports.offices import count_offices
 from registry_lake.reports.states import tabulate_statuses
-from registry_lake.sources.scratch import materialize
+from registry_lake.reports.stored import REPORTS, StoredGold
+from registry_lake.sources.landing import LandingFolder
 
 KEY = ESTABLISHMENTS.key
 N_BUCKETS = 3
@@ -93,9 +95,29 @@ def test_bucketed_gold_is_not_shuffled(plan, data, loaded):
     assert shuffled and not any("sys_last_seen" in columns for columns in shuffled)
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_rows_it_leaves_alone(plan, data):
-    stored, batch = (materialize(latest_rows(data.silver(), KEY)) for _ in range(2))
-    assert "BroadcastHashJoin LeftAnti" in plan(merge_latest(stored, batch, KEY))
+def test_labelling_does_not_shuffle_bucketed_gold_even_after_compaction(spark, plan, data, loaded):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    gold = Lake(session, loaded.root).gold(ESTABLISHMENTS)
+    gold.compact(1)
+    text = plan(label_against(gold, Dataset(session, data.folder).silver(), ESTABLISHMENTS))
+    assert "Bucketed: true" in text and steps(text, "Exchange") == 1
+
+
+def test_a_published_report_reads_a_few_columns_of_stored_gold(plan, loaded):
+    text = plan(REPORTS["status_by_state"](StoredGold(loaded)))
+    assert columns_read(text) == [{"uf", "identificador_matriz_filial", "situacao_cadastral"}]
+    assert "sha2" not in text
+
+
+def test_only_the_archives_that_a_job_opens_are_copied(spark, plan, data, monkeypatch):
+    staged, stage = [], LandingFolder.of
+    monkeypatch.setattr(LandingFolder, "of", lambda rows: staged.append(rows) or stage(rows))
+    file_routing(spark, data.folder)
+    assert "content" not in set.union(*columns_read(plan(staged[0])))
+    files = data.landing_for(["2026-03"], [MUNICIPALITIES], months_back=0).files().collect()
+    assert len(files) == data.read("landing_files").count()
+    assert {file.file_path[:18] for file in files if file.size} == {"2026-03/Municipios"}
 
 
 def test_the_report_filters_and_prunes_in_the_scans(plan, loaded):

@@ -120,14 +120,19 @@ def test_buckets_are_read_back_and_leave_no_trace_in_the_catalog(spark, tmp_path
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
-def test_unused_folders_are_listed_but_not_removed(spark, table):
+def test_only_expired_folders_of_this_application_are_removed(spark, table):
     oldest = table.overwrite(spark.range(1))
+    kept = table.overwrite(spark.range(5))
     table.overwrite(spark.range(2))
     table.append(spark.range(3))
     abandoned = table.stage(spark.range(4))
-    unused = table.unused_locations(keep=1)
-    assert sorted(unused) == sorted(table.locations(oldest) + table.locations(abandoned))
-    assert all(Path(location).exists() for location in unused)
+    foreign = Path(table.path, "_data", "load=of-another-application")
+    foreign.mkdir()
+    expiry = table.expire([kept])
+    assert expiry.removed == sorted(table.locations(oldest) + table.locations(abandoned))
+    assert not any(Path(location).exists() for location in expiry.removed)
+    assert expiry.left == [str(foreign)] and foreign.exists()
+    assert (table.read().count(), table.read(kept).count()) == (5, 5)
 
 
 def test_intermediate_rows_go_to_the_clusters_checkpoint_folder(spark):
