@@ -104,7 +104,8 @@ class Words:
         words, bounds = lists.flatten(), bounds_of(lists.value_lengths().to_numpy())
         empty = pc.binary_length(words).to_numpy() == 0
         if empty.any():
-            words, bounds = words.filter(~empty), bounds - np.flatnonzero(empty).searchsorted(bounds)
+            words = words.filter(~empty)
+            bounds -= np.flatnonzero(empty).searchsorted(bounds)
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 

@@ -132,7 +132,11 @@ def _check_supported(config: dict) -> None:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "ignore_merges")),
         *map(model.get, ("continuing_subword_prefix", "end_of_word_suffix")),
-        *(token[x] for token in config["added_tokens"] for x in ("single_word", "lstrip", "rstrip")),
+        *(
+            token[x]
+            for token in config["added_tokens"]
+            for x in ("single_word", "lstrip", "rstrip")
+        ),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("only plain byte-level BPE tokenizers are supported")

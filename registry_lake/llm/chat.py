@@ -26,7 +26,7 @@ def format_conversations(
     """Format each of a reply tree's best branches (see :func:`best_branches`) as a conversation.
 
     One row per branch: ``tree_id``, ``branch_rank``, ``branch_score``, ``formatted`` and
-    ``loss_spans``. Those are the ``(start, end)`` of each text of ``trained_role`` in ``formatted``,
+    ``loss_spans``, the ``(start, end)`` of each text of ``trained_role`` in ``formatted``,
     in code points from 0, the end excluded. A null role or text is empty; no text is shortened.
     """
     branch = ["tree_id", "branch_rank"]

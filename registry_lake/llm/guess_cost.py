@@ -34,7 +34,9 @@ KEYBOARD_ROWS = (
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 # The alphabets that a brute-force search must cover once the value has a character of theirs.
-ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation + " ")
+ALPHABETS = (
+    string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation + " "
+)
 OTHER_CHARACTERS = 100
 
 SHORTEST_MATCH = 3
@@ -140,7 +142,8 @@ class Guesser:
                 if rank is None:
                     break
                 if rank:
-                    yield Segment("word", start, end, log10(rank) + _spelling_cost(value[start:end]))
+                    cost = log10(rank) + _spelling_cost(value[start:end])
+                    yield Segment("word", start, end, cost)
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         for repeat in _REPEAT.finditer(value):
@@ -157,7 +160,7 @@ def brute_force_cost(value: str) -> float:
 
 
 def walk_cost(keys: str) -> float:
-    """The cost of a first key, one of six directions and every further step; infinite if no walk."""
+    """The cost of a first key, one of six directions and each further step; infinite if no walk."""
     return log10(len(_KEYS) * 6) + sum(map(_step_cost, keys, keys[1:], keys[2:]))
 
 

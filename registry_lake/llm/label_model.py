@@ -46,7 +46,8 @@ class LabelModel:
         )
 
         def weigh(vote: Column, rule: Column) -> Column:
-            return F.when(vote == GOOD, rule.approval).when(vote == BAD, rule.objection).otherwise(0)
+            cast = F.when(vote == GOOD, rule.approval).when(vote == BAD, rule.objection)
+            return cast.otherwise(0)
 
         prior = F.lit(log(self.good_share / (1 - self.good_share)))
         log_odds = F.aggregate(F.zip_with(votes, evidence, weigh), prior, lambda a, b: a + b)

@@ -125,7 +125,9 @@ def cheapest_threshold(
 def _sample(docs: DataFrame, text: str, language: str, bounds: SampleBounds) -> pa.Table:
     """Distinct ``(language, text)`` in the order of their hashes, numbered per language from 1."""
     labelled = (
-        docs.select(F.col(language).cast("string").alias("language"), text_or_empty(text).alias("text"))
+        docs.select(
+            F.col(language).cast("string").alias("language"), text_or_empty(text).alias("text")
+        )
         .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     )
@@ -147,7 +149,9 @@ def _sample(docs: DataFrame, text: str, language: str, bounds: SampleBounds) ->
         .where(F.col("draw") * F.col("n_texts") <= quota + 20)
         .distinct()
         .withColumns({"number": F.row_number().over(in_order), "bytes_before": bytes_before})
-        .where((F.col("number") <= quota) & (F.col("bytes_before") < bounds.text_bytes / n_languages))
+        .where(
+            (F.col("number") <= quota) & (F.col("bytes_before") < bounds.text_bytes / n_languages)
+        )
         .select("language", "number", "text")
         .toArrow()
         .sort_by([("language", "ascending"), ("number", "ascending")])

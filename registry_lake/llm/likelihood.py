@@ -33,12 +33,16 @@ SPACE_MARK = "▁"
 class SubwordModel:
     """The probabilities of the pieces of a fixed vocabulary and, last, that of the end."""
 
-    def __init__(self, pieces: list[bytes], probabilities: np.ndarray, trie: PieceTrie | None = None):
+    def __init__(
+        self, pieces: list[bytes], probabilities: np.ndarray, trie: PieceTrie | None = None
+    ):
         self.pieces, self.probabilities = pieces, probabilities
         self._trie = trie or PieceTrie(pieces)
 
     @classmethod
-    def from_weights(cls, weights: Mapping[bytes, float], end: float = DEFAULT_END) -> "SubwordModel":
+    def from_weights(
+        cls, weights: Mapping[bytes, float], end: float = DEFAULT_END
+    ) -> "SubwordModel":
         """Normalise positive weights. A byte without one gets the smallest.
 
         Pieces with white space other than one leading space occur in no document and are dropped.

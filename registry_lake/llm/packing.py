@@ -64,7 +64,10 @@ def pack(
         .select("partition", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     )
     placed = stored.join(F.broadcast(bases), "partition").withColumns(
-        {"first": F.expr("base + in_partition"), "last": F.expr("base + in_partition + doc_tokens - 1")}
+        {
+            "first": F.expr("base + in_partition"),
+            "last": F.expr("base + in_partition + doc_tokens - 1"),
+        }
     )
 
     windows = F.expr(f"sequence(first div {sequence_length}, last div {sequence_length})")

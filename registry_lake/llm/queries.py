@@ -69,7 +69,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by a subword lattice and a word unigram, both learned from six in seven."""
+    """Score every document by a subword lattice and by word counts, learned from six in seven."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(2, of=7))
     counts = count_words(docs.where(~F.col("held_out")))
     model = SubwordModel.from_sentencepiece(vocabulary_path(SCORED_PIECES)).adapted(counts)
@@ -87,7 +87,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return find_secrets(read_table(spark, data_dir, "documents"), english_guesser()).select(
         "doc_id",

@@ -82,7 +82,9 @@ def _sum_paths(messages: DataFrame) -> list[DataFrame]:
     ``ancestor`` is the message above those, or null once the root has been summed. A message is
     in no further level after that.
     """
-    own = [F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"), F.col("score").alias("total")]
+    own = [
+        F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"), F.col("score").alias("total")
+    ]
     levels, n_open = [messages.select(*MESSAGE, *own)], None
     while True:
         last, earlier = levels[-1], [level.where("ancestor IS NULL") for level in levels[:-1]]
@@ -97,7 +99,9 @@ def _sum_paths(messages: DataFrame) -> list[DataFrame]:
             (F.col("total") + F.zeroifnull("total_above")).alias("total"),
         )
         observation = Observation()
-        levels.append(materialize(doubled.observe(observation, F.count("ancestor").alias("n_open"))))
+        levels.append(
+            materialize(doubled.observe(observation, F.count("ancestor").alias("n_open")))
+        )
         # Depths have no gaps: if this level rooted nothing, only cycles are left.
         if observation.get["n_open"] in (0, n_open):
             return levels
@@ -107,7 +111,9 @@ def _sum_paths(messages: DataFrame) -> list[DataFrame]:
 def _add_ancestors(on_branch: DataFrame, level: DataFrame, distance: int) -> DataFrame:
     """Add to each message of a branch the one ``distance`` above it, if the branch has one."""
     itself = F.struct("message_id", "depth")
-    above = F.struct(F.col("ancestor").alias("message_id"), (F.col("depth") - distance).alias("depth"))
+    above = F.struct(
+        F.col("ancestor").alias("message_id"), (F.col("depth") - distance).alias("depth")
+    )
     return (
         on_branch.join(level.select(*MESSAGE, "ancestor"), MESSAGE, "left")
         .select("tree_id", "branch_rank", "branch_score", F.inline(F.array(itself, above)))

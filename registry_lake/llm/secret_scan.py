@@ -85,7 +85,9 @@ def redact_secrets(
         ]
         return pa.array(changed, pa.string())
 
-    return docs.withColumn(text, F.coalesce(map_chunks(text_or_empty(text), redact, "string"), text))
+    return docs.withColumn(
+        text, F.coalesce(map_chunks(text_or_empty(text), redact, "string"), text)
+    )
 
 
 def _scan_all(texts: pa.Array, guesser: Guesser) -> Iterator[list[Span]]:

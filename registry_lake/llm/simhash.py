@@ -52,7 +52,7 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Per input row: its id, its ``fingerprint`` and ``component_id``, the smallest id of its group.
+    """Per input row: its id, ``fingerprint`` and ``component_id``, the smallest id of its group.
 
     Fingerprints link at up to ``max_distance`` differing bits, and a group is all that links
     reach. Repeated rows each get their row, and a null id names a group only if it has no other.
@@ -99,14 +99,16 @@ def drop_near_duplicates(
 
 
 def _first_of_groups(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
-    """Per distinct ``fingerprint``: its ``n_rows`` and the ``first`` value of ``order`` in its group."""
+    """Per distinct ``fingerprint``: its ``n_rows`` and its group's ``first`` value of ``order``."""
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min(order).alias("own"))
     )
     links = materialize(near_links(distinct, max_distance))
     components = materialize(connected_components(links).toDF("fingerprint", "component"))
     firsts = materialize(
-        components.join(distinct, "fingerprint").groupBy("component").agg(F.min("own").alias("first"))
+        components.join(distinct, "fingerprint")
+        .groupBy("component")
+        .agg(F.min("own").alias("first"))
     )
     return distinct.join(components.join(firsts, "component"), "fingerprint", "left").select(
         "fingerprint", "n_rows", F.coalesce("first", "own").alias("first")

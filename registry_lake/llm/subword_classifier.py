@@ -48,7 +48,9 @@ class Examples:
         chance = 1 / np.bincount(self.labels)[self.labels]
         text = generator.choice(len(chance), n, p=chance / chance.sum())
         first, last = self.text_bounds[text], self.text_bounds[text + 1]
-        length = np.minimum((PASSAGE_WORDS ** generator.random(n)).round().astype(int), last - first)
+        length = np.minimum(
+            (PASSAGE_WORDS ** generator.random(n)).round().astype(int), last - first
+        )
         start = generator.integers(first, last - length, endpoint=True)
         spans = map(slice, self.word_bounds[start], self.word_bounds[start + length])
         return [(self.buckets[span], label) for span, label in zip(spans, self.labels[text])]
@@ -90,7 +92,8 @@ class SubwordClassifier:
         passages = examples.passages(CALIBRATION_PASSAGES, np.random.default_rng(seed))
         logits = np.array([self.embeddings[x].mean(axis=0) for x, _ in passages]) @ self.weights
         n_labels, doubt = self.weights.shape[1], 1 / (len(examples.word_bounds) + 1)
-        targets = np.eye(n_labels)[[label for _, label in passages]] * (1 - doubt) + doubt / n_labels
+        one_hot = np.eye(n_labels)[[label for _, label in passages]]
+        targets = one_hot * (1 - doubt) + doubt / n_labels
 
         def log_loss(temperature: float) -> float:
             scaled = logits / temperature

@@ -33,7 +33,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     content, words, lines = F.col("text"), F.col("words"), F.col("lines")
     # Plain replacing and splitting at one character take a quarter of a regular expression's time.
-    spaced = reduce(lambda x, space: F.replace(x, F.lit(space), F.lit(" ")), WHITE_SPACE[1:], content)
+    spaced = reduce(
+        lambda x, space: F.replace(x, F.lit(space), F.lit(" ")), WHITE_SPACE[1:], content
+    )
     parts = docs.select(whole_row(), F.coalesce(text, F.lit("")).alias("text")).withColumns(
         {
             "words": F.array_remove(F.split(spaced, " "), ""),
@@ -81,7 +83,9 @@ def _words_in_repeats(windows: Column) -> Column:
     def equals_next(place: Column) -> Column:
         one, two = windows[place], F.get(windows, place + 1)
         # Neighbours in sorted order most often differ in their last word.
-        return reduce(and_, (one[f"word_{n}"] == two[f"word_{n}"] for n in range(WINDOW_WORDS)[::-1]))
+        return reduce(
+            and_, (one[f"word_{n}"] == two[f"word_{n}"] for n in range(WINDOW_WORDS)[::-1])
+        )
 
     def covered(place: Column) -> Column:
         starts = windows[place].position, windows[place + 1].position

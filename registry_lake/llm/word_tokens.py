@@ -23,7 +23,7 @@ CALL_BYTES = 8 << 10
 
 
 class WordTokenizer:
-    """The tokenizer of a ``tokenizer.json``, without truncation, padding or added special tokens."""
+    """A ``tokenizer.json``, applied without truncation, padding or added special tokens."""
 
     def __init__(self, path: str | Path):
         self._library = Tokenizer.from_file(str(path))

@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
     "pages": pa.schema({"page_id": "int64", "url": "string"}),
@@ -27,8 +33,12 @@ def prose(seed: int, n_words: int = 120, language: str = "en") -> str:
     generator, sentences = random.Random(seed), []
     while n_words > 0:
         length = min(generator.randint(5, 14), n_words)
-        words = (generator.choices(SYLLABLES[language], k=generator.randint(1, 4)) for _ in range(length))
-        sentences.append(" ".join(map("".join, words)).capitalize() + generator.choice([". ", ".\n"]))
+        words = (
+            generator.choices(SYLLABLES[language], k=generator.randint(1, 4)) for _ in range(length)
+        )
+        sentences.append(
+            " ".join(map("".join, words)).capitalize() + generator.choice([". ", ".\n"])
+        )
         n_words -= length
     return "".join(sentences).strip()
 
@@ -64,7 +74,9 @@ def write_table(folder: Path, name: str, rows: list[tuple], n_files: int = 3) ->
     (folder / f"{name}.parquet").mkdir(parents=True)
     for part in range(n_files):
         records = [dict(zip(schema.names, row)) for row in rows[part::n_files]]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet/{part}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, schema), folder / f"{name}.parquet/{part}.parquet"
+        )
     return str(folder)
 
 

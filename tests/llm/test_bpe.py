@@ -35,7 +35,9 @@ def test_every_document_gets_the_ids_of_the_library(spark, corpus_dir, texts, li
     def wanted(doc_id):
         ids = library.encode(texts[doc_id] or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        return doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        return doc_id, len(ids), hashlib.sha256(
+            packed(ids)
+        ).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
     found = queries.document_round_trips(spark, corpus_dir).collect()
     assert sorted(map(tuple, found)) == sorted(map(wanted, texts))
@@ -68,7 +70,9 @@ def test_the_index_merges_like_the_leftmost_lowest_pair_at_a_time(words):
                     return merged([*word[:at], new, *word[at + 2 :]])
         return word
 
-    ids, bounds = Merges(rules).apply(np.array(sum(words, []), int), bounds_of(list(map(len, words))))
+    ids, bounds = Merges(rules).apply(
+        np.array(sum(words, []), int), bounds_of(list(map(len, words)))
+    )
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(merged, words))
 
 

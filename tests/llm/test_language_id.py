@@ -32,7 +32,9 @@ def test_held_out_accuracy_and_texts_without_letters(spark, corpus_dir, document
         assert row.held_out == (zlib.crc32(str(key).encode()) % 5 == 0)
         assert (row.lang_pred == "und") == (not any(map(str.isalpha, texts[key] or "")))
         assert 0 <= row.score <= 1
-    tested = [(found[row[0]], row[2]) for row in documents if row[0] >= 0 and found[row[0]].held_out]
+    tested = [
+        (found[row[0]], row[2]) for row in documents if row[0] >= 0 and found[row[0]].held_out
+    ]
     assert np.mean([row.accepted and row.lang_pred == language for row, language in tested]) >= 0.95
 
 
@@ -61,7 +63,9 @@ def test_a_small_sample_still_has_every_language(spark):
 
 
 def test_the_threshold_rises_only_where_that_saves_cost():
-    scores, right = np.array([0.6, 0.7, 0.8, 0.9, 0.91, 0.92, 0.95]), np.array([0, 0, 1, 1, 1, 0, 1], bool)
+    scores, right = np.array(
+        [0.6, 0.7, 0.8, 0.9, 0.91, 0.92, 0.95]
+    ), np.array([0, 0, 1, 1, 1, 0, 1], bool)
     assert 0.7 < cheapest_threshold(scores, right, 0.5, error_cost=2) < 0.71
     assert 0.92 < cheapest_threshold(scores, right, 0.5, error_cost=10) < 0.93
     assert cheapest_threshold(scores, np.ones(7, bool), 0.5, error_cost=10) == 0.5
@@ -69,12 +73,18 @@ def test_the_threshold_rises_only_where_that_saves_cost():
 
 def test_repeated_rows_and_clashing_columns(spark, identifier):
     rows = [(prose(200, 40, "ru"), "x", "y")] * 2 + [(None, "x", "y")]
-    result = identify_languages(literal_rows(spark, rows, "text string, SCORE string, row string"), identifier)
+    result = identify_languages(
+        literal_rows(spark, rows, "text string, SCORE string, row string"), identifier
+    )
     assert result.columns == ["text", "row", "lang_pred", "score", "accepted"]
-    assert sorted((x.lang_pred, x.accepted) for x in result.collect()) == [("ru", True)] * 2 + [("und", False)]
+    assert sorted(
+        (x.lang_pred, x.accepted) for x in result.collect()
+    ) == [("ru", True)] * 2 + [("und", False)]
 
 
 def test_nothing_to_learn_from(spark, empty_dir):
     assert queries.document_languages(spark, empty_dir).collect() == []
     docs = literal_rows(spark, [("some words", None)], SCHEMA)
-    assert identify_languages(docs, fit_language_identifier(docs)).first()[2:] == ("und", 0.0, False)
+    assert identify_languages(
+        docs, fit_language_identifier(docs)
+    ).first()[2:] == ("und", 0.0, False)

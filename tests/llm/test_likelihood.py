@@ -18,7 +18,9 @@ from registry_lake.llm.word_counts import add_one_scores, count_words
 from registry_lake.sources.literals import literal_rows
 from tests.llm.corpus import words_of
 
-WEIGHTS = {b"a": 5, b"b": 3, b" ": 2, b" a": 4, b"aa": 2, b"ab": 6, b"bab": 1, "é".encode(): 0.5, b"a b": 9}
+WEIGHTS = {
+    b"a": 5, b"b": 3, b" ": 2, b" a": 4, b"aa": 2, b"ab": 6, b"bab": 1, "é".encode(): 0.5, b"a b": 9
+}
 MODEL = SubwordModel.from_weights(WEIGHTS, end=0.1)
 PROBABILITY = dict(zip(MODEL.pieces, MODEL.probabilities))
 
@@ -42,7 +44,9 @@ def tokens(text):
 @settings(deadline=None)
 @given(st.lists(st.text("aAbé \n", max_size=9), min_size=1, max_size=4))
 def test_the_forward_recursion_sums_over_all_segmentations(samples):
-    spelled = ("".join(f" {word}" for word in words_of(text, lower=True)).encode() for text in samples)
+    spelled = (
+        "".join(f" {word}" for word in words_of(text, lower=True)).encode() for text in samples
+    )
     wanted = [math.log10(0.1 * sum(map(weight, segmentations(data)))) for data in spelled]
     assert MODEL.log10_probabilities(pa.array(samples)).to_pylist() == pytest.approx(wanted)
 
@@ -54,7 +58,9 @@ def test_expected_counts_weigh_each_segmentation_by_its_posterior():
         for way in ways:
             for piece in way:
                 wanted[piece] += count * weight(way) / sum(map(weight, ways))
-    lattice = Lattice(pa.array(list(counts)), PieceTrie(MODEL.pieces), np.log(MODEL.probabilities[:-1]))
+    lattice = Lattice(
+        pa.array(list(counts)), PieceTrie(MODEL.pieces), np.log(MODEL.probabilities[:-1])
+    )
     found = lattice.expected_counts(np.array(list(counts.values())))
     assert found.tolist() == pytest.approx([wanted[piece] for piece in MODEL.pieces])
 
@@ -82,7 +88,9 @@ def test_frequent_and_rare_words_repeated_rows_and_clashing_columns(spark):
     docs = literal_rows(spark, rows, "doc_id long, text string, n_known int")
     counts = count_words(docs.where("doc_id IS NULL"))
     assert (counts.n_texts, counts.n_tokens, counts.n_distinct) == (2, 12, 3)
-    scored = add_one_scores(lattice_scores(docs, MODEL), counts, docs.columns + ["score"], frequent_words=2)
+    scored = add_one_scores(
+        lattice_scores(docs, MODEL), counts, docs.columns + ["score"], frequent_words=2
+    )
     found = sorted((row.n_tokens, row.n_known, 10**row.base_score) for row in scored.collect())
     whole = (6, 6, pytest.approx(9**4 * 3 * 3 / 16**6))
     assert found == [(1, 1, pytest.approx(3 / 16)), (2, 1, pytest.approx(3 / 16**2)), whole, whole]

@@ -29,7 +29,10 @@ def read_numbers():
 
 def test_pieces_tile_the_documents_and_the_sequences(spark, corpus_dir, texts):
     library = Tokenizer.from_file(str(vocabulary_path(WORD_BPE)))
-    ids = {key: [*library.encode(text or "", add_special_tokens=False).ids, 2] for key, text in texts.items()}
+    ids = {
+        key: [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        for key, text in texts.items()
+    }
     pieces = queries.packed_documents(spark, corpus_dir).collect()
 
     taken, filled = defaultdict(int), defaultdict(int)

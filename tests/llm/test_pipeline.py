@@ -1,4 +1,4 @@
-"""Every stage's decisions reach the packed result. The junk and the key are made up for the test."""
+"""Every stage's decisions reach the packed result. The junk and the key here are made up."""
 
 import struct
 
@@ -25,7 +25,9 @@ def test_each_stage_does_its_part(spark, tmp_path):
     data_dir = write_table(tmp_path, "documents", [*clean, leaky, *junk, foreign, *copies])
 
     clashing = ["row", "score", "accepted", "fingerprint", "ids", "secrets", "`a.b`"]
-    docs = read_table(spark, data_dir, "documents").selectExpr("*", *(f"1 AS {x}" for x in clashing))
+    docs = read_table(spark, data_dir, "documents").selectExpr(
+        "*", *(f"1 AS {x}" for x in clashing)
+    )
     columns, ids = docs.dtypes, [row.doc_id for row in docs.collect()]
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [[60, 61, 62], [70], [80, 1], []]):
         docs = materialize(stage(spark, docs, data_dir))
@@ -35,9 +37,13 @@ def test_each_stage_does_its_part(spark, tmp_path):
         assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(ids, key=str)
 
     wanted = {row[0]: row[1] for row in clean} | {50: f'{prose(50)} token = "[SECRET]" {prose(51)}'}
-    assert {x.doc_id: (x.text, x.n_chars) for x in docs.collect()} == {k: (x, len(x)) for k, x in wanted.items()}
+    assert {
+        x.doc_id: (x.text, x.n_chars) for x in docs.collect()
+    } == {k: (x, len(x)) for k, x in wanted.items()}
 
-    library, joined = Tokenizer.from_file(str(vocabulary_path(WORD_BPE))), {key: [] for key in wanted}
+    library, joined = Tokenizer.from_file(
+        str(vocabulary_path(WORD_BPE))
+    ), {key: [] for key in wanted}
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).orderBy("start").collect():
         joined[piece.doc_id] += struct.unpack(f"<{piece.length}I", piece.ids)
     assert joined == {key: [*library.encode(text).ids, 2] for key, text in wanted.items()}

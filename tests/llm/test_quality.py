@@ -1,4 +1,4 @@
-"""Text counts against plain Python, the label model on simulated votes, and verdicts against labels."""
+"""Counts against plain Python, the label model on simulated votes, and verdicts against labels."""
 
 import random
 from collections import Counter
@@ -30,7 +30,9 @@ def counted_by_hand(text):
 
 def test_counts_and_verdicts_of_all_documents(spark, folder, corpus_dir, texts):
     found = {row.doc_id: row for row in queries.document_quality(spark, corpus_dir).collect()}
-    assert {key: row[1:7] for key, row in found.items()} == {key: counted_by_hand(x) for key, x in texts.items()}
+    assert {key: row[1:7] for key, row in found.items()} == {
+        key: counted_by_hand(x) for key, x in texts.items()
+    }
     assert not any(row.kept and row.base_failed for row in found.values())
     labelled = [(found[x["doc_id"]], x["quality"]) for x in read_rows(folder("sf0.001"), "labels")]
     verdicts = Counter((row.kept, quality) for row, quality in labelled if not row.base_failed)
@@ -46,7 +48,9 @@ def test_accuracies_are_recovered_without_labels(spark):
         cast = [truth if generator.random() < accuracy else -truth for accuracy in accuracies]
         return ([ABSTAIN if generator.random() < 0.2 else vote for vote in cast],)
 
-    model = fit_label_model(literal_rows(spark, [votes() for _ in range(20_000)], "votes array<int>"), 5)
+    model = fit_label_model(
+        literal_rows(spark, [votes() for _ in range(20_000)], "votes array<int>"), 5
+    )
     assert model.good_share == pytest.approx(0.65, abs=0.04)
     assert model.on_good == pytest.approx(on_good, abs=0.03)
     assert model.on_bad == pytest.approx(on_bad, abs=0.08)
@@ -62,10 +66,16 @@ def test_one_objection_is_outvoted_and_a_clean_corpus_is_kept(spark):
 
 def test_dropping_keeps_whole_rows_whatever_their_columns_are_called(spark):
     # Junk made up for the test.
-    junk = [prose(1).replace(" ", "### "), prose(2).upper().replace(" ", "!! "), "spam " * 99, "", None]
-    good = [(None, prose(3), "a", "b", "c")] * 2 + [(n, prose(n), None, "b", "c") for n in range(4, 20)]
+    junk = [
+        prose(1).replace(" ", "### "), prose(2).upper().replace(" ", "!! "), "spam " * 99, "", None
+    ]
+    good = [(None, prose(3), "a", "b", "c")] * 2 + [
+        (n, prose(n), None, "b", "c") for n in range(4, 20)
+    ]
     rows = good + [(None, text, "a", "b", "c") for text in junk]
-    docs = literal_rows(spark, rows, "doc_id long, text string, kept string, words string, row string")
+    docs = literal_rows(
+        spark, rows, "doc_id long, text string, kept string, words string, row string"
+    )
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(kept.collect()) == Counter(good)

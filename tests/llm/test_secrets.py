@@ -30,7 +30,8 @@ def guesser():
 
 
 def base_spans(text):
-    assign = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    name = "(?ai:password|passwd|secret|token|api_?key)"
+    assign = name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
         (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
@@ -43,14 +44,20 @@ def base_spans(text):
 
 def test_spans_of_all_documents(spark, texts, tmp_path, guesser):
     texts = texts | dict(enumerate(PLANTED, 10_000))
-    found = queries.document_secrets(spark, write_table(tmp_path, "documents", list(texts.items()))).collect()
+    found = queries.document_secrets(
+        spark, write_table(tmp_path, "documents", list(texts.items()))
+    ).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:
         text = texts[row.doc_id] or ""
         base = base_spans(text)
-        assert list(row[1:4]) == [sum(x.startswith(kind) for x in base) for kind in ("assign", "access", "hex")]
+        assert list(row[1:4]) == [
+            sum(x.startswith(kind) for x in base) for kind in ("assign", "access", "hex")
+        ]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert row.spans == ",".join(f"{kind}:{a}:{b}" for kind, a, b, _ in scan_text(text, guesser))
+        assert row.spans == ",".join(
+            f"{kind}:{a}:{b}" for kind, a, b, _ in scan_text(text, guesser)
+        )
 
 
 @pytest.mark.parametrize(
@@ -68,7 +75,12 @@ def test_the_cheapest_segmentation(guesser, value, patterns):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["pass", "word", "qwe", "rty", "dsa", "19", "84", "0", "aa", "É", "#"]), max_size=6))
+@given(
+    st.lists(
+        st.sampled_from(["pass", "word", "qwe", "rty", "dsa", "19", "84", "0", "aa", "É", "#"]),
+        max_size=6,
+    )
+)
 def test_no_segmentation_is_cheaper(guesser, parts):
     value = "".join(parts)
     matches = list(guesser.matches(value))
@@ -94,9 +106,15 @@ def test_no_segmentation_is_cheaper(guesser, parts):
         ("pwd: Summer2019!", [("guessable", "Summer2019!")]),
         ("My password is qwerty123.", [("guessable", "qwerty123")]),
         ("db://me:x#9Lq!27vRz&@host.example/db", [("strong", "x#9Lq!27vRz&")]),
-        ("run --passphrase 'violet anchor mosaic tundra'", [("strong", "violet anchor mosaic tundra")]),
+        (
+            "run --passphrase 'violet anchor mosaic tundra'",
+            [("strong", "violet anchor mosaic tundra")],
+        ),
         ("Authorization: Bearer k3J9xQ2mZ7pL5vB8", [("strong", "k3J9xQ2mZ7pL5vB8")]),
-        ("The password is required. pwd=******** pwd: xxxxxx pwd=${DB_PWD} pwd=<your password>", []),
+        (
+            "The password is required. pwd=******** pwd: xxxxxx pwd=${DB_PWD} pwd=<your password>",
+            [],
+        ),
         ("x#9Lq!27vRz& stands in no credential's context", []),
     ],
 )
@@ -106,7 +124,9 @@ def test_what_the_guess_cost_adds(guesser, text, wanted):
 
 def test_redaction_leaves_nothing_to_find_and_all_else_as_it_was(spark, guesser):
     rows = [(None, PLANTED[0], 1), (None, PLANTED[0], 1), (2, None, 1), (3, "", 1), (4, "clean", 1)]
-    redacted = redact_secrets(literal_rows(spark, rows, "doc_id long, text string, secrets int"), guesser)
+    redacted = redact_secrets(
+        literal_rows(spark, rows, "doc_id long, text string, secrets int"), guesser
+    )
     masked = f'é😀 Token = "[SECRET]" and [SECRET], {ACCESS[:-1]} {HEX[:23]} [SECRET]'
     wanted = [(None, masked, []), (None, masked, []), (2, None, []), (3, "", []), (4, "clean", [])]
     assert find_secrets(redacted, guesser).orderBy("doc_id").collect() == wanted

@@ -31,7 +31,11 @@ def smallest_reachable(nodes, edges):
 
 
 def within(radius, prints):
-    return [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= radius]
+    return [
+        (a, b)
+        for a, b in combinations(prints, 2)
+        if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= radius
+    ]
 
 
 def test_fingerprints_and_groups_of_all_documents(spark, texts, tmp_path):
@@ -41,8 +45,12 @@ def test_fingerprints_and_groups_of_all_documents(spark, texts, tmp_path):
     groups = smallest_reachable(prints, within(2, prints))
     assert len({prints[key] for key in growing}) > len({groups[key] for key in growing})
 
-    found = queries.near_duplicate_documents(spark, write_table(tmp_path, "documents", list(texts.items())))
-    assert sorted(found.collect()) == [(key, f"{prints[key]:016x}", groups[key]) for key in sorted(texts)]
+    found = queries.near_duplicate_documents(
+        spark, write_table(tmp_path, "documents", list(texts.items()))
+    )
+    assert sorted(found.collect()) == [
+        (key, f"{prints[key]:016x}", groups[key]) for key in sorted(texts)
+    ]
 
 
 @pytest.mark.parametrize(("radius", "cell_size"), [(2, 12), (3, 256), (0, 256)])
@@ -55,7 +63,9 @@ def test_no_link_is_lost_in_crowded_cells(spark, radius, cell_size):
         for _ in range(150)
     }
     prints = {x: x for x in np.array(list(cloud), np.uint64).view(np.int64).tolist()}
-    links = near_links(literal_rows(spark, zip(prints), "fingerprint long"), radius, cell_size).collect()
+    links = near_links(
+        literal_rows(spark, zip(prints), "fingerprint long"), radius, cell_size
+    ).collect()
     assert smallest_reachable(prints, links) == smallest_reachable(prints, within(radius, prints))
 
 

@@ -18,25 +18,38 @@ def brute_force(asked, vectors, k):
     return sorted(
         (query, rank, other, score(query, other))
         for query in asked
-        for rank, other in enumerate(sorted(set(vectors) - {query}, key=lambda x: (-score(query, x), x))[:k], 1)
+        for rank, other in enumerate(
+            sorted(set(vectors) - {query}, key=lambda x: (-score(query, x), x))[:k], 1
+        )
     )
 
 
 def test_neighbours_of_every_fiftieth_embedding(spark, folder, tmp_path):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(folder("sf0.001"), "embeddings")]
-    usable = rows + [(-50, [0.0] * 64), (1000, []), (1001, [-0.5, 1e6]), (1002, rows[0][1]), (1003, rows[0][1])]
+    usable = rows + [
+        (-50, [0.0] * 64), (1000, []), (1001, [-0.5, 1e6]), (1002, rows[0][1]), (1003, rows[0][1])
+    ]
     unusable = [(1050, None), (1100, [1.0, None]), (1150, [math.nan]), (1151, [-math.inf, 9.0])]
     vectors = {key: dict(enumerate(math.floor(256 * x) for x in vector)) for key, vector in usable}
 
-    found = queries.nearest_embeddings(spark, write_table(tmp_path, "embeddings", usable + unusable))
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert sorted(found.collect()) == brute_force([key for key in vectors if key % 50 == 0], vectors, 5)
+    found = queries.nearest_embeddings(
+        spark, write_table(tmp_path, "embeddings", usable + unusable)
+    )
+    assert found.dtypes == [
+        ("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")
+    ]
+    assert sorted(found.collect()) == brute_force(
+        [key for key in vectors if key % 50 == 0], vectors, 5
+    )
 
 
 def test_sparse_rows_with_many_ties_over_many_tiles(spark):
     generator = random.Random(5)
     vectors = {
-        key: {term * 10**12: generator.choice([-1, 1, 2]) for term in generator.sample(range(12), key % 4)}
+        key: {
+            term * 10**12: generator.choice([-1, 1, 2])
+            for term in generator.sample(range(12), key % 4)
+        }
         for key in range(60)
     }
     rows = [(key, list(terms.items()), "clash") for key, terms in vectors.items()]
@@ -46,7 +59,9 @@ def test_sparse_rows_with_many_ties_over_many_tiles(spark):
 
 
 def test_fewer_candidates_than_asked_for_and_the_own_row(spark):
-    dense = literal_rows(spark, [(1, [1.0], 0), (2, [-0.25], 0)], "key long, vector array<double>, terms int")
+    dense = literal_rows(
+        spark, [(1, [1.0], 0), (2, [-0.25], 0)], "key long, vector array<double>, terms int"
+    )
     vectors = quantize(dense, "key", "vector", scale=2)
     found = top_k(vectors.where("id = 1"), vectors, 5, exclude_own_id=False)
     assert sorted(found.collect()) == [(1, 1, 1, 4), (1, 2, 2, -2)]

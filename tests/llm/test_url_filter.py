@@ -16,7 +16,9 @@ from registry_lake.sources.literals import literal_rows
 from tests.llm.corpus import read_rows, write_table
 
 RULED = {
-    "https://WWW.Example.ORG/es/a?x=/en/1": ("www.example.org", "/es/a", "example.org/es/", "block"),
+    "https://WWW.Example.ORG/es/a?x=/en/1": (
+        "www.example.org", "/es/a", "example.org/es/", "block"
+    ),
     "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
     "http://example.org/EN/12": ("example.org", "/EN/12", "org/", "allow"),
     "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
@@ -48,7 +50,9 @@ def test_verdicts_of_all_pages(spark, folder, tmp_path):
 
 def test_ratios_follow_witten_bell_smoothing(spark):
     order = 2
-    labelled = {"abab": True, "abc": True, "bé": True, "cab": False, "ccc": False, "": None, "abxü": None}
+    labelled = {
+        "abab": True, "abc": True, "bé": True, "cab": False, "ccc": False, "": None, "abxü": None
+    }
 
     def grams(string):
         padded = "^" * order + re.sub("[^ -~]", "?", string) + "$"
@@ -63,10 +67,14 @@ def test_ratios_follow_witten_bell_smoothing(spark):
     def probability(label, context, character):
         shorter = probability(label, context[1:], character) if context else 1 / ALPHABET_SIZE
         seen = following[label, context]
-        return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+        return (
+            seen[character] + len(seen) * shorter
+        ) / (seen.total() + len(seen)) if seen else shorter
 
     def ratio(string):
-        logs = [math.log(probability(True, *gram) / probability(False, *gram)) for gram in grams(string)]
+        logs = [
+            math.log(probability(True, *gram) / probability(False, *gram)) for gram in grams(string)
+        ]
         return sum(logs) / len(logs)
 
     rows = [(string, string, label) for string, label in labelled.items()]
@@ -79,7 +87,9 @@ def test_unruled_urls_are_judged_by_their_likeness(spark):
     urls = [f"http://casino-bonus{n}.bad.test/win" for n in range(40)]
     urls += [f"http://library{n}.good.test/papers" for n in range(40)]
     asked = ["http://casino-bonus.test/win"] * 300 + ["http://library.test/papers"]
-    pages = literal_rows(spark, [(url, 1, 2, 3) for url in urls + asked], "url string, host int, key int, row int")
+    pages = literal_rows(
+        spark, [(url, 1, 2, 3) for url in urls + asked], "url string, host int, key int, row int"
+    )
     judged = judge_urls(pages, [Rule(BLOCK, "bad.test"), Rule(ALLOW, "good.test")])
     assert judged.columns[:7] == ["url", "key", "row", "host", "path", "rule", "verdict"]
     found = Counter((row.host, row.verdict) for row in judged.where("rule IS NULL").collect())
@@ -94,7 +104,9 @@ def test_without_examples_of_both_verdicts_only_rules_block(spark):
 
 def test_platt_scaling_recovers_a_sigmoid():
     chance = {score / 4: 1 / (1 + math.exp(-(3 * score / 4 - 1))) for score in range(-8, 9)}
-    bins = [(x, y, round(1e6 * (p if y else 1 - p))) for x, p in chance.items() for y in (True, False)]
+    bins = [
+        (x, y, round(1e6 * (p if y else 1 - p))) for x, p in chance.items() for y in (True, False)
+    ]
     assert fit_sigmoid(bins) == pytest.approx((3, -1), abs=1e-3)
     assert fit_sigmoid([(1.0, True, 5)]) == fit_sigmoid([]) == (1.0, 0.0)
     assert 0 < fit_sigmoid([(1.0, True, 10**9), (-1.0, False, 10**9)])[0] < 30
