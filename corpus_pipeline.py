@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop texts that fit none.
 
-    A document needs no label of its own. If no document has one, nothing can be judged and all stay.
+    A document needs no label of its own. If none has one, nothing can be judged and all stay.
     """
     identifier = fit_language_identifier(docs)
     if not identifier.languages:
