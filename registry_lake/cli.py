@@ -95,7 +95,8 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _clean(options: argparse.Namespace) -> None:
     """Expire the data that the latest runs do not need, and print the folders to remove."""
-    for folder in clean_up(Lake(_spark(), options.lake), options.keep_runs, list(SPECS.values())).left:
+    expiry = clean_up(Lake(_spark(), options.lake), options.keep_runs, list(SPECS.values()))
+    for folder in expiry.left:
         print(folder)
 
 

@@ -124,8 +124,12 @@ class Dataset:
         months_back: int = MAX_MONTHS_BACK,
     ) -> LandingFolder:
         """:meth:`landing` for runs that request these months and load these tables."""
-        reached = {earlier for month in months for earlier in Run.of_month(month).months_back(months_back)}
-        return self.landing([f"{month}/{x.file_prefix}" for month in sorted(reached) for x in specs])
+        reached = {
+            earlier for month in months for earlier in Run.of_month(month).months_back(months_back)
+        }
+        return self.landing(
+            [f"{month}/{x.file_prefix}" for month in sorted(reached) for x in specs]
+        )
 
     def lines(self) -> DataFrame:
         """The unpacked establishment files as ``(file_path, line_no, line)``."""

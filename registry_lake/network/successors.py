@@ -28,7 +28,9 @@ def find_successors(gold: DataFrame) -> DataFrame:
     old = sites.where("NOT active").drop("active").toDF("left", "old_company", "old_cnpj")
     new = sites.where("active").drop("active").toDF("right", "new_company", "new_cnpj")
     return (
-        near_matches(old.select("left.*").distinct(), new.select("right.*").distinct(), address, name)
+        near_matches(
+            old.select("left.*").distinct(), new.select("right.*").distinct(), address, name
+        )
         .join(old.drop("old_cnpj").distinct(), "left")
         .join(new.drop("new_cnpj").distinct(), "right")
         .where("old_company <> new_company")

@@ -89,7 +89,9 @@ def _improvements(edges: pa.Table) -> pa.RecordBatch:
     best, frontier = before.copy(), np.flatnonzero(before != _UNREACHED)
     while len(frontier):
         n_out = degree[frontier]
-        reached = heads[np.repeat(last_edge[frontier] - n_out.cumsum(), n_out) + np.arange(n_out.sum())]
+        reached = heads[
+            np.repeat(last_edge[frontier] - n_out.cumsum(), n_out) + np.arange(n_out.sum())
+        ]
         offered = np.repeat(best[frontier] + step, n_out)
         better = offered < best[reached]
         np.minimum.at(best, reached[better], offered[better])

@@ -41,5 +41,8 @@ def nearest_known(asked: DataFrame, known: DataFrame, range_width: int) -> DataF
         points.join(outside, "range")
         .select("number", "is_asked", below.alias("below"), above.alias("above"))
         .where("is_asked")
-        .selectExpr("number", "IF(below IS NULL OR above - number < number - below, above, below) AS nearest")
+        .selectExpr(
+            "number",
+            "IF(below IS NULL OR above - number < number - below, above, below) AS nearest",
+        )
     )

@@ -36,7 +36,8 @@ def stage_upsert(lake: Lake, spec: TableSpec, snapshot: DataFrame, run_id: str |
     gold = lake.gold(spec)
     stored = gold.current()
     # An append or a correction leaves gold unbucketed, so earlier versions are asked as well.
-    n_buckets = spec.gold_buckets or next((x.n_buckets for x in gold.history() if x.n_buckets), None)
+    layouts = (version.n_buckets for version in gold.history() if version.n_buckets)
+    n_buckets = spec.gold_buckets or next(layouts, None)
     target = None
     if stored:
         target = gold.read_partitioned(spec.key, n_buckets) if n_buckets else gold.read(stored)

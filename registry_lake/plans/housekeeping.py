@@ -81,8 +81,9 @@ def take_inventory(
 
 
 def lake_housekeeping(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Make three monthly runs with 100 silver files each, keep the last two and count what is left."""
-    lake, landing = Lake.open(spark, lake_dir), Dataset(spark, data_dir).landing_for(REQUESTED_MONTHS)
+    """Make three monthly runs with 100 silver files each, keep the last two and count them."""
+    lake = Lake.open(spark, lake_dir)
+    landing = Dataset(spark, data_dir).landing_for(REQUESTED_MONTHS)
     catch_up(lake, landing, REQUESTED_MONTHS, silver_files=100)
     clean_up(lake)
     return take_inventory(lake)

@@ -91,7 +91,9 @@ def refresh(
         "bronze": lambda: load_bronze(
             lake, landing, run, specs, months_back=months_back, on_error=on_error
         ),
-        "silver": lambda: for_each_table(partial(build_silver, lake, run=run, n_files=silver_files)),
+        "silver": lambda: for_each_table(
+            partial(build_silver, lake, run=run, n_files=silver_files)
+        ),
         "labels": lambda: for_each_table(partial(label_silver, lake)),
         "gold_files": lambda: staged.update(for_each_table(partial(stage_labels, lake))),
         "gold": lambda: for_each_table(publish),

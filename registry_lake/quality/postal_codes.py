@@ -20,7 +20,9 @@ def suggest_municipalities(establishments: DataFrame, municipalities: DataFrame)
     """
     shown = [*ESTABLISHMENTS.key, IMPORTED_AT, MUNICIPALITY, "cep"]
     postal_code = F.when(has_postal_code(), F.col("cep").cast("bigint")).alias("number")
-    rows = materialize(establishments.select(*shown, postal_code, municipality_number().alias("city")))
+    rows = materialize(
+        establishments.select(*shown, postal_code, municipality_number().alias("city"))
+    )
     names = materialize(municipalities.select(F.col(MUNICIPALITY).alias("city"), "txtmunicipio"))
     orphans = materialize(rows.join(names, "city", "anti"))
     winners = materialize(

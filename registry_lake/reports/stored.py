@@ -99,7 +99,7 @@ def publish_reports(
 
 
 def list_figures(name: str, report: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A report's whole-number columns in a layout that fits all reports of up to three key parts."""
+    """A report's whole-number columns in a layout that fits any key of up to three parts."""
     parts = [*map(F.col, key), *[F.lit(None)] * (3 - len(key))]
     labels = [part.cast("string").alias(f"key_{place}") for place, part in enumerate(parts, 1)]
     measures = [column for column, kind in report.dtypes if kind == "bigint" and column not in key]
@@ -109,7 +109,7 @@ def list_figures(name: str, report: DataFrame, key: Sequence[str]) -> DataFrame:
 def stored_gold_reports(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Make three monthly runs, publish the monthly reports from stored gold and list their figures."""
+    """Make three monthly runs, publish four reports from stored gold and list their figures."""
     lake = Lake.open(spark, lake_dir)
     catch_up(lake, Dataset(spark, data_dir).landing_for(REQUESTED_MONTHS), REQUESTED_MONTHS)
     reports = publish_reports(spark, lake.root)

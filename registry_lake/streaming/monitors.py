@@ -55,8 +55,8 @@ def count_live_offices(
     """Keep ``live/office_counts``: active head offices and branches per known municipality.
 
     A narrow table remembers where each key currently counts. For the keys of a batch, the old
-    places are taken off the tallies and the new ones added, so closing or moving takes a count back.
-    The tallies are published before the places, and neither takes a batch twice.
+    places are taken off the tallies and the new ones added, so closing or moving takes a count
+    back. The tallies are published before the places, and neither takes a batch twice.
     """
     key, group = list(ESTABLISHMENTS.key), [MUNICIPALITY, HEAD_OFFICE_FLAG]
     places = KeyedTable(lake.table("live", "office_places"), partial(resolve_latest, key=key))

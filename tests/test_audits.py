@@ -80,13 +80,23 @@ def test_the_report_is_split_by_why_gold_holds_each_row(spark, deliver):
 def test_namesakes_share_a_name_and_variants_differ_by_an_accent(spark, deliver):
     cities = [("1", "Sao Jose"), ("2", "SAO JOSE"), ("3", "São José"), ("4", "Other")]
     found = JOBS["municipality_namesakes"](spark, deliver([site(idmunicipio="2")], cities=cities))
-    assert tuples(found, "idmunicipio", "n_namesakes", "n_variants") == [(1, 1, 1), (2, 1, 1), (3, 0, 2)]
+    assert tuples(
+        found, "idmunicipio", "n_namesakes", "n_variants"
+    ) == [(1, 1, 1), (2, 1, 1), (3, 0, 2)]
 
 
 def test_orphans_get_the_winner_of_the_nearest_postal_code(spark, deliver):
-    voters = [("01000000", "2"), ("01000000", "02"), ("01000000", "1"), ("03000000", "2"), ("03000000", "1")]
+    voters = [
+        ("01000000", "2"),
+        ("01000000", "02"),
+        ("01000000", "1"),
+        ("03000000", "2"),
+        ("03000000", "1"),
+    ]
     orphans = [("01000000", "x"), ("02000000", None), ("02000001", "99"), ("00000000", "x")]
-    rows = [site(str(n), cep=cep, idmunicipio=code) for n, (cep, code) in enumerate(voters + orphans)]
+    rows = [
+        site(str(n), cep=cep, idmunicipio=code) for n, (cep, code) in enumerate(voters + orphans)
+    ]
     found = JOBS["municipality_from_postal_code"](spark, deliver(rows, cities=["1A", "2B"]))
     assert tuples(found, *found.columns[-6:]) == [
         ("00000000", None, None, None, None, None),
@@ -111,4 +121,6 @@ def test_an_invoice_is_judged_by_the_registry_of_its_day(spark, deliver):
     ]
     invoices = literal_rows(spark, [row[:2] for row in wanted], "seller string, issued date")
     found = check_issuers(invoices, data.silver(), data.snapshots(), "seller", "issued")
-    assert tuples(found, "seller", "issued", "record_snapshot", "verdict") == sorted(wanted, key=repr)
+    assert tuples(
+        found, "seller", "issued", "record_snapshot", "verdict"
+    ) == sorted(wanted, key=repr)

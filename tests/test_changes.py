@@ -44,13 +44,17 @@ T1, T2, T3 = (Run.of_snapshot(day).time for day in DAYS)
 
 def series(spark, *snapshots):
     rows = [(*row, day) for day, snapshot in zip(DAYS, snapshots) for row in snapshot]
-    return clean_snapshots(literal_rows(spark, rows, f"{THINGS.raw_schema}, {SNAPSHOT} date"), THINGS)
+    return clean_snapshots(
+        literal_rows(spark, rows, f"{THINGS.raw_schema}, {SNAPSHOT} date"), THINGS
+    )
 
 
 @pytest.fixture
 def target(spark):
     same = [(name, "A", "X") for name in ("SAME", "CHANGED", "CLEARED", "GONE", None)]
-    return upsert(None, series(spark, [*same, ("MOVED", "A", None)]).drop(SNAPSHOT), KEY).drop(LABEL)
+    return upsert(
+        None, series(spark, [*same, ("MOVED", "A", None)]).drop(SNAPSHOT), KEY
+    ).drop(LABEL)
 
 
 @pytest.fixture

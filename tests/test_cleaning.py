@@ -80,7 +80,9 @@ def test_fingerprint_skips_nulls_but_not_empty_text(spark):
 
 
 def test_rules_choose_columns_and_see_earlier_results(spark):
-    rows = literal_rows(spark, [("1", "2", "x", "4")], "n_a string, n_b string, c string, n_d string")
+    rows = literal_rows(
+        spark, [("1", "2", "x", "4")], "n_a string, n_b string, c string, n_d string"
+    )
     rules = [
         by_prefix("n_", to_number),
         by_type(LongType(), lambda number: number * 10),

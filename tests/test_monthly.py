@@ -133,7 +133,9 @@ def test_a_month_without_good_shards_does_not_bring_back_one_that_was_loaded_lat
 
 def test_a_run_lists_the_landing_folder_once_and_takes_a_file_count(lake, load, monkeypatch):
     listings, files = [], LandingFolder.files
-    monkeypatch.setattr(LandingFolder, "files", lambda *given: listings.append(given) or files(*given))
+    monkeypatch.setattr(
+        LandingFolder, "files", lambda *given: listings.append(given) or files(*given)
+    )
     many = export(*((str(number), "a") for number in range(30)))
     load("2026-01", {"2026-01/Municipios0.zip": many}, silver_files=5, stop_after="silver")
     assert len(listings) == 1
@@ -160,7 +162,9 @@ def test_a_plain_parquet_gold_table_is_carried_on(spark, lake, load, tmp_path):
     landing = write_files(tmp_path / "landing", JANUARY | FEBRUARY)
     refresh(spark, landing, str(tmp_path / "old"), "2026-01", specs=[MUNICIPALITIES])
     old = spark.read.parquet(f"{tmp_path}/old/gold/municipalities/_data/*").drop(LAST_SEEN)
-    old.withColumnRenamed("idmunicipio", "idMunicipio").write.parquet(lake.gold(MUNICIPALITIES).path)
+    old.withColumnRenamed("idmunicipio", "idMunicipio").write.parquet(
+        lake.gold(MUNICIPALITIES).path
+    )
     (summary,) = load("2026-02")
     assert (summary["n_new"], summary["n_updated"], summary["gold_rows"]) == (1, 1, 4)
 

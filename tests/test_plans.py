@@ -71,7 +71,9 @@ def test_any_number_of_snapshots_takes_one_scan_and_two_shuffles(plan, data):
 
 
 def test_a_report_on_derived_gold_shuffles_only_its_own_columns(plan, data):
-    for report in (tabulate_statuses, summarize_companies, find_shared_addresses, unfold_activities):
+    for report in (
+        tabulate_statuses, summarize_companies, find_shared_addresses, unfold_activities
+    ):
         shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan(report(data.gold()))))
         assert HASH in shuffled and not re.search("packed|complemento", shuffled)
 

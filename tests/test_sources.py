@@ -79,7 +79,9 @@ def test_strict_scan_agrees_with_a_character_by_character_reading(spark, lake):
     pieces = ['"', '"', ";", '";"', "\\", '\\"', "\\\\", "a", "é", " ", "#", "\x00"]
     # Made-up noise, in which every way of quoting and misquoting turns up.
     lines = ["a;b;c"] + [
-        chance.choice(["{}", '"{}"']).format("".join(chance.choices(pieces, k=chance.randint(1, 7))))
+        chance.choice(["{}", '"{}"']).format(
+            "".join(chance.choices(pieces, k=chance.randint(1, 7)))
+        )
         for _ in range(6000)
     ]
     fields = {n: by_hand.split(line) for n, line in enumerate(lines, 1) if line.strip(" \x00")}

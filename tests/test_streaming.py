@@ -1,4 +1,4 @@
-"""Streams give the same tables for any order and batching, and after a crash at the worst moment."""
+"""Streams give the same tables for any order and batching, and after a crash at the worst time."""
 
 import random
 from collections import Counter
@@ -40,7 +40,9 @@ def trickle(spark, lake, tmp_path, monkeypatch):
         deliver(0)
         start(lake, stream).awaitTermination()
         deliver(1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="made up"
+        ):
             patch.setattr(Table, "publish", publish_and_crash)
             start(lake, stream).awaitTermination()
         deliver(2)
@@ -58,7 +60,9 @@ def test_silver_takes_each_distinct_row_once(lake, folder, trickle):
 
 def test_gold_keeps_the_latest_row_and_sets_null_keys_aside_once(lake, folder, trickle):
     rows = trickle("establishments", layers.upsert_latest)
-    assert_same_rows(layers.live_gold(lake).read(), expected("stream_gold_upsert", folder("awkward")))
+    assert_same_rows(
+        layers.live_gold(lake).read(), expected("stream_gold_upsert", folder("awkward"))
+    )
     n_incomplete = sum(any(row[part] is None for part in ESTABLISHMENTS.key[:3]) for row in rows)
     assert lake.table("quarantine", "live_establishments_keys").read().count() == n_incomplete
 
@@ -78,7 +82,9 @@ def test_office_counts_are_taken_back(spark, lake, folder, trickle):
 
 def test_late_rows_move_and_withdraw_alerts(lake, folder, trickle):
     trickle("establishments", monitors.raise_alerts)
-    assert_same_rows(monitors.read_alerts(lake), expected("stream_status_alerts", folder("awkward")))
+    assert_same_rows(
+        monitors.read_alerts(lake), expected("stream_status_alerts", folder("awkward"))
+    )
 
 
 @pytest.mark.parametrize("name", ["gold_establishments", "office_places", "alerts"])
