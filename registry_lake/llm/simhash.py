@@ -95,7 +95,8 @@ def drop_near_duplicates(
     groups = _first_of_groups(stored, F.col("precedence"), max_distance)
     winners = materialize(groups.select("first.row_number").distinct())
     rows = stored.select("row", "precedence.row_number")
-    return restore_rows(rows.join(winners, "row_number", "left_semi"), [])
+    # The winners grow with the corpus, so they are never broadcast; hashing spares sorting the texts.
+    return restore_rows(rows.join(winners.hint("shuffle_hash"), "row_number", "left_semi"), [])
 
 
 def _first_of_groups(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
