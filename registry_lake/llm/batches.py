@@ -31,14 +31,18 @@ def chunks(arrays: Iterable[pa.Array], size: int = CHUNK_BYTES) -> Iterator[pa.A
             yield from (array[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
-def map_chunks(
-    values: Column, function: Callable[[pa.Array], pa.Array], returns: str, size: int = CHUNK_BYTES
-) -> Column:
+def task_chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """:func:`chunks` of a task's whole input, after which its worker gives back unused memory."""
+    yield from chunks(batches)
+    pa.default_memory_pool().release_unused()
+
+
+def map_chunks(values: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply ``function``, which gives one result per value, to a column without nulls."""
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, chunks(batches, size))
+        return map(function, task_chunks(batches))
 
     return apply(values)
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from registry_lake.llm.batches import (
     bounds_of,
-    chunks,
     flat_bytes,
     map_chunks,
     once_per_worker,
     struct_of,
+    task_chunks,
     text_or_empty,
 )
 from registry_lake.llm.vocabularies import ID_TYPE
@@ -118,7 +118,7 @@ def _encode_and_sum(texts: Column, encode: Encoder, end_id: int) -> Column:
     @F.arrow_udf("ids binary, doc_tokens bigint, in_partition bigint")
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         carried = 0
-        for chunk in chunks(batches):
+        for chunk in task_chunks(batches):
             ids = pc.binary_join_element_wise(encode(chunk), end, b"")
             totals = carried + bounds_of(pc.binary_length(ids).to_numpy() // ID_TYPE.itemsize)
             carried = totals[-1]
