@@ -71,25 +71,9 @@ def fit_language_identifier(
     costs ``error_cost`` times as much as rejecting a right one. The result does not depend on the
     order or the partitioning of the rows.
     """
-    sample = _sample(docs, text, language, bounds)
-    languages = sorted(sample["language"].unique().to_pylist())
-    if not languages:
-        return LanguageIdentifier([], None, least_score)
-    texts = sample["text"].combine_chunks()
-    labels = pc.index_in(sample["language"], pa.array(languages)).to_numpy()
-    unseen = sample["number"].to_numpy() % CALIBRATION_EVERY == 0
-
-    training = Examples.of(texts.filter(~unseen), labels[~unseen])
-    classifier = SubwordClassifier.train(training, len(languages), seed)
-    if not unseen.any():
-        return LanguageIdentifier(languages, classifier, least_score)
-
-    texts, labels = texts.filter(unseen), labels[unseen]
-    classifier = classifier.calibrated(Examples.of(texts, labels), seed)
-    probabilities = classifier.probabilities(texts)
-    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
-    threshold = cheapest_threshold(scores, right, least_score, error_cost)
-    return LanguageIdentifier(languages, classifier, threshold)
+    identifier = _fit(_sample(docs, text, language, bounds), least_score, error_cost, seed)
+    pa.default_memory_pool().release_unused()
+    return identifier
 
 
 def identify_languages(
@@ -122,6 +106,27 @@ def cheapest_threshold(
     return min([least_score, *just_above_errors.tolist()], key=cost)
 
 
+def _fit(sample: pa.Table, least_score: float, error_cost: float, seed: int) -> LanguageIdentifier:
+    languages = sorted(sample["language"].unique().to_pylist())
+    if not languages:
+        return LanguageIdentifier([], None, least_score)
+    texts = sample["text"].combine_chunks()
+    labels = pc.index_in(sample["language"], pa.array(languages)).to_numpy()
+    unseen = sample["number"].to_numpy() % CALIBRATION_EVERY == 0
+
+    training = Examples.of(texts.filter(~unseen), labels[~unseen])
+    classifier = SubwordClassifier.train(training, len(languages), seed)
+    if not unseen.any():
+        return LanguageIdentifier(languages, classifier, least_score)
+
+    texts, labels = texts.filter(unseen), labels[unseen]
+    classifier = classifier.calibrated(Examples.of(texts, labels), seed)
+    probabilities = classifier.probabilities(texts)
+    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
+    threshold = cheapest_threshold(scores, right, least_score, error_cost)
+    return LanguageIdentifier(languages, classifier, threshold)
+
+
 def _sample(docs: DataFrame, text: str, language: str, bounds: SampleBounds) -> pa.Table:
     """Distinct ``(language, text)`` in the order of their hashes, numbered per language from 1."""
     labelled = (

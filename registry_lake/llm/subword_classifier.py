@@ -4,6 +4,7 @@ The architecture is that of Joulin et al., "Bag of Tricks for Efficient Text Cla
 2017). The subwords are the byte n-grams of each word's lower-cased letters, between spaces.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +17,9 @@ NGRAM_BYTES = (2, 3, 4)
 BUCKET_BITS = 17
 DIMENSIONS = 16
 
+# The words whose subwords are worked out at a time.
+HASHED_BYTES = 64 << 10
+
 STEPS_PER_LABEL = 2500
 LEARNING_RATE = 0.5
 
@@ -26,24 +30,23 @@ CALIBRATION_PASSAGES = 2000
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled texts as subword buckets, from which passages are drawn."""
+    """Labelled texts, from which passages are drawn. Each distinct word's buckets are kept once."""
 
     labels: np.ndarray
-    buckets: np.ndarray
-    word_bounds: np.ndarray
+    buckets_by_word: pa.ListArray
+    words: np.ndarray
     text_bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, labels: np.ndarray) -> "Examples":
         """From texts that each have a letter, and the number of each one's label."""
         words = Words.split(texts)
-        buckets, bounds = subword_buckets(words.distinct)
-        has_letter = np.diff(bounds)[words.index] > 0
-        lists = pa.LargeListArray.from_arrays(bounds, buckets).take(words.index[has_letter])
-        text_bounds = bounds_of(has_letter)[words.bounds]
-        return cls(labels, lists.flatten().to_numpy(), lists.offsets.to_numpy(), text_bounds)
+        parts = map(subword_buckets, chunks([words.distinct], HASHED_BYTES))
+        by_word = pa.concat_arrays([pa.ListArray.from_arrays(ends, flat) for flat, ends in parts])
+        has_letter = (by_word.value_lengths().to_numpy() > 0)[words.index]
+        return cls(labels, by_word, words.index[has_letter], bounds_of(has_letter)[words.bounds])
 
-    def passages(self, n: int, generator: np.random.Generator) -> list[tuple[np.ndarray, int]]:
+    def passages(self, n: int, generator: np.random.Generator) -> Iterator[tuple[np.ndarray, int]]:
         """The buckets and labels of ``n`` random passages, every label being equally likely."""
         chance = 1 / np.bincount(self.labels)[self.labels]
         text = generator.choice(len(chance), n, p=chance / chance.sum())
@@ -52,8 +55,8 @@ class Examples:
             (PASSAGE_WORDS ** generator.random(n)).round().astype(int), last - first
         )
         start = generator.integers(first, last - length, endpoint=True)
-        spans = map(slice, self.word_bounds[start], self.word_bounds[start + length])
-        return [(self.buckets[span], label) for span, label in zip(spans, self.labels[text])]
+        for span, label in zip(map(slice, start, start + length), self.labels[text]):
+            yield self.buckets_by_word.take(self.words[span]).values.to_numpy(), label
 
 
 @dataclass(frozen=True)
@@ -72,14 +75,14 @@ class SubwordClassifier:
         generator = np.random.default_rng(seed)
         embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
         weights = generator.normal(size=(DIMENSIONS, n_labels)).astype(np.float32)
-        passages = examples.passages(STEPS_PER_LABEL * n_labels, generator)
-        for step, (buckets, label) in enumerate(passages):
+        n_steps = STEPS_PER_LABEL * n_labels
+        for step, (buckets, label) in enumerate(examples.passages(n_steps, generator)):
             rows, counts = np.unique(buckets, return_counts=True)
             shares = counts.astype(np.float32) / len(buckets)
             average = shares @ embeddings[rows]
             error = softmax(average @ weights)
             error[label] -= 1
-            error *= LEARNING_RATE * (1 - step / len(passages))
+            error *= LEARNING_RATE * (1 - step / n_steps)
             embeddings[rows] -= np.outer(shares, weights @ error)
             weights -= np.outer(average, error)
         return cls(embeddings, weights)
@@ -90,9 +93,10 @@ class SubwordClassifier:
         The targets are smoothed as in Platt scaling, so that few texts cannot prove certainty.
         """
         passages = examples.passages(CALIBRATION_PASSAGES, np.random.default_rng(seed))
-        logits = np.array([self.embeddings[x].mean(axis=0) for x, _ in passages]) @ self.weights
-        n_labels, doubt = self.weights.shape[1], 1 / (len(examples.word_bounds) + 1)
-        one_hot = np.eye(n_labels)[[label for _, label in passages]]
+        averages, labels = zip(*((self.embeddings[x].mean(axis=0), label) for x, label in passages))
+        logits = np.array(averages) @ self.weights
+        n_labels, doubt = self.weights.shape[1], 1 / (len(examples.words) + 2)
+        one_hot = np.eye(n_labels)[list(labels)]
         targets = one_hot * (1 - doubt) + doubt / n_labels
 
         def log_loss(temperature: float) -> float:
@@ -111,7 +115,7 @@ class SubwordClassifier:
 
         words = Words.split(texts)
         per_word = [np.empty((0, table.shape[1]))]
-        for part in chunks([words.distinct], 64 << 10):
+        for part in chunks([words.distinct], HASHED_BYTES):
             per_word.append(sum_rows(table, *subword_buckets(part)))
         sums, n_subwords = np.split(words.sum(np.concatenate(per_word)), [-1], axis=1)
         averages = sums / np.maximum(n_subwords, 1)

@@ -23,21 +23,20 @@ CALL_BYTES = 8 << 10
 
 
 class WordTokenizer:
-    """A ``tokenizer.json``, applied without truncation, padding or added special tokens."""
+    """A ``tokenizer.json``, applied without truncation, padding or added special tokens.
+
+    The file is read at once, but the model is built only where it is first used.
+    """
 
     def __init__(self, path: str | Path):
-        self._library = Tokenizer.from_file(str(path))
-        self._library.no_truncation()
-        self._library.no_padding()
-        whole, *parts = map(self._ids_of, [" one two\n\t3.\r\v\f", "one", "two", "3."])
-        if whole != list(chain(*parts)):
-            raise ValueError(f"{path} does not drop the white space between words")
-        # With the space as a token of its own, one call encodes many words and shows their ends.
-        self._library.add_special_tokens([" "])
+        self._definition = Path(path).read_text(encoding="utf-8")
+        self._library: Tokenizer | None = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
+        if self._library is None:
+            self._library = _load(self._definition)
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
         words = Words.split(texts.cast(pa.string()))
@@ -52,13 +51,26 @@ class WordTokenizer:
         return words.join(self._ids.take(place))
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
-        ids = np.array(self._ids_of(" ".join(["", *words.to_pylist(), ""])), ID_TYPE)
+        ids = np.array(_ids_of(self._library, " ".join(["", *words.to_pylist(), ""])), ID_TYPE)
         spaces = np.flatnonzero(ids == ids[0])
         return binary_values(np.delete(ids, spaces), spaces - np.arange(len(spaces)))
 
-    def _ids_of(self, text: str) -> list[int]:
-        # A batch of one text keeps the library on the task's own core.
-        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+
+def _load(definition: str) -> Tokenizer:
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    whole, *parts = (_ids_of(library, x) for x in (" one two\n\t3.\r\v\f", "one", "two", "3."))
+    if whole != list(chain(*parts)):
+        raise ValueError("this tokenizer does not drop the white space between words")
+    # With the space as a token of its own, one call encodes many words and shows their ends.
+    library.add_special_tokens([" "])
+    return library
+
+
+def _ids_of(library: Tokenizer, text: str) -> list[int]:
+    # A batch of one text keeps the library on the task's own core.
+    return library.encode_batch_fast([text], add_special_tokens=False)[0].ids

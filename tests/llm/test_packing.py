@@ -78,4 +78,4 @@ def test_remembered_words_get_the_same_ids(monkeypatch, memory_bytes):
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
-        WordTokenizer(vocabulary_path(BYTE_BPE))
+        WordTokenizer(vocabulary_path(BYTE_BPE)).encode(pa.array(["a"]))
