@@ -51,9 +51,8 @@ def sync_mirror(lake: Lake, spec: TableSpec, silver: DataFrame, day: date) -> Ta
         if not quarantine.written_by(run_id):
             quarantine.append(incomplete_rows(snapshot, spec.key), run_id=run_id)
 
-    concurrently(
-        lake.spark, set_aside, lambda: table.overwrite(merged, facts={"through": day.isoformat()})
-    )
+    facts = {"through": day.isoformat()}
+    concurrently(lake.spark, set_aside, lambda: table.overwrite(merged, run_id=run_id, facts=facts))
     return table
 
 
@@ -76,10 +75,13 @@ def gold_sync_with_deletes(
 ) -> DataFrame:
     """Merge the snapshots one by one into a table that mirrors the source, deletions included."""
     data, lake = Dataset(spark, data_dir), Lake.open(spark, lake_dir)
-    silver = data.silver()
+    silver, table = data.silver(), lake.table("mirror", ESTABLISHMENTS.name)
     with data.by_snapshot() as days:
         for day in days or [date.today()]:
-            table = sync_mirror(lake, ESTABLISHMENTS, silver, day)
+            # A rerun resumes at the latest merge, which may have stopped before its quarantine.
+            run_id = Run.of_snapshot(day).id
+            if table.is_from(run_id) or not table.written_by(run_id):
+                sync_mirror(lake, ESTABLISHMENTS, silver, day)
     return table.read()
 
 
