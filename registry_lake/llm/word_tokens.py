@@ -1,18 +1,20 @@
 """Token ids by the ``tokenizers`` library, for tokenizers that drop the white space between words.
 
 Such a tokenizer gives a word the same ids wherever it stands, so a worker asks it once per
-distinct word, which is several times less work than encoding the texts.
+distinct word, which is several times less work than encoding the texts. If it also ignores case
+and sets punctuation apart, then "Word", "word" and "word." are one question.
 """
 
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from registry_lake.llm.batches import Words, binary_values, chunks
+from registry_lake.llm.batches import Words, binary_values, bounds_of, chunks
 from registry_lake.llm.vocabularies import ID_TYPE
 
 # A worker forgets the words that it has encoded when they and their ids pass this size.
@@ -21,6 +23,10 @@ MEMORY_BYTES = 48 << 20
 # The library's results are bulky, so it gets this many bytes of words at a time.
 CALL_BYTES = 8 << 10
 
+# The letters of Latin-1, on which all versions of Unicode agree, and the marks that close a clause.
+LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = ".,;:!?"
+
 
 class WordTokenizer:
     """A ``tokenizer.json``, applied without truncation, padding or added special tokens.
@@ -30,47 +36,88 @@ class WordTokenizer:
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._library: Tokenizer | None = None
+        self._model: _Model | None = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if self._library is None:
-            self._library = _load(self._definition)
+        if self._model is None:
+            self._model = _Model(self._definition)
+        words = Words.split(texts.cast(pa.string()))
+        parts = Words.split(self._model.folded(words.distinct))
+        return words.join(parts.join(self._recall(parts.distinct)))
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the unknown ones are encoded."""
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        words = Words.split(texts.cast(pa.string()))
         # Hashing the chunk's words and probing with the many known ones is the cheaper way round.
-        found = pc.index_in(self._words, words.distinct)
-        place = np.full(len(words.distinct), -1)
+        found = pc.index_in(self._words, words)
+        place = np.full(len(words), -1)
         place[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        new = words.distinct.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, chunks([new], CALL_BYTES))])
-        return words.join(self._ids.take(place))
-
-    def _encode_new(self, words: pa.Array) -> pa.Array:
-        ids = np.array(_ids_of(self._library, " ".join(["", *words.to_pylist(), ""])), ID_TYPE)
-        spaces = np.flatnonzero(ids == ids[0])
-        return binary_values(np.delete(ids, spaces), spaces - np.arange(len(spaces)))
+        new = words.filter(place < 0)
+        if len(new):
+            place[place < 0] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._model.encode(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(place)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
-def _load(definition: str) -> Tokenizer:
-    library = Tokenizer.from_str(definition)
-    library.no_truncation()
-    library.no_padding()
-    whole, *parts = (_ids_of(library, x) for x in (" one two\n\t3.\r\v\f", "one", "two", "3."))
-    if whole != list(chain(*parts)):
-        raise ValueError("this tokenizer does not drop the white space between words")
-    # With the space as a token of its own, one call encodes many words and shows their ends.
-    library.add_special_tokens([" "])
-    return library
-
-
-def _ids_of(library: Tokenizer, text: str) -> list[int]:
-    # A batch of one text keeps the library on the task's own core.
-    return library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+class _Model:
+    """The library's tokenizer, asked about many words in one call."""
+
+    def __init__(self, definition: str):
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        if not self._reads_as(" one two\n\t3.\r\v\f", ["one", "two", "3."]):
+            raise ValueError("this tokenizer does not drop the white space between words")
+        self._folds = all(
+            self._reads_as(letter + mark, [letter.lower(), mark])
+            for letter, mark in product(LETTERS, MARKS)
+        )
+
+        suffix = getattr(self._library.model, "end_of_word_suffix", None)
+        vocabulary = self._library.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def folded(self, words: pa.Array) -> pa.Array:
+        """Plain words in lower case and with their marks set apart, if that changes no id."""
+        if not self._folds:
+            return words
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]*$")
+        stems, marks = pc.utf8_lower(pc.ascii_rtrim(words, MARKS)), pc.utf8_ltrim(words, LETTERS)
+        return pc.if_else(plain, pc.binary_join_element_wise(stems, marks, " "), words)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each of one or more words."""
+        mixed = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        encoded = [
+            *map(self._encode_together, chunks([words.filter(~mixed)], CALL_BYTES)),
+            *map(self._encode_apart, chunks([words.filter(mixed)], CALL_BYTES)),
+        ]
+        return pa.concat_arrays(encoded).take(mixed.argsort(kind="stable").argsort())
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Words of letters go as one text, which is cut at its word ends if each has just one."""
+        ids = np.array(self._ids_of(" ".join(words.to_pylist())), ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return binary_values(ids, np.append(0, ends))
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        each = [self._ids_of(word) for word in words.to_pylist()]
+        return binary_values(np.fromiter(chain(*each), ID_TYPE), bounds_of(list(map(len, each))))
+
+    def _reads_as(self, text: str, parts: list[str]) -> bool:
+        return self._ids_of(text) == list(chain(*map(self._ids_of, parts)))
+
+    def _ids_of(self, text: str) -> list[int]:
+        # A batch of one text keeps the library on the task's own core.
+        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids

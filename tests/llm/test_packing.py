@@ -1,12 +1,13 @@
 """Packed sequences hold every id of every document once, without gaps."""
 
+import random
 import struct
 import zlib
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from registry_lake.llm import queries, word_tokens
 from registry_lake.llm.packing import assemble, pack
@@ -76,6 +77,25 @@ def test_remembered_words_get_the_same_ids(monkeypatch, memory_bytes):
         assert tokenizer.encode(pa.array([text])).to_pylist() == [packed(library.encode(text).ids)]
 
 
+@pytest.mark.parametrize("keeps_case", [False, True])
+def test_sharing_work_between_words_changes_no_id(tmp_path, keeps_case):
+    library = Tokenizer.from_file(str(vocabulary_path(WORD_BPE)))
+    if keeps_case:
+        library.normalizer = normalizers.NFC()
+    library.save(str(tmp_path / "tokenizer.json"))
+    tokenizer = WordTokenizer(tmp_path / "tokenizer.json")
+
+    # Among them are letters that normalising splits, a combining accent and non-ASCII spaces.
+    parts = [*"aZÉßÿ×Σ字7.,!'  \n", "\u0130", "\u0958", "\u0301", "\xa0", "\x85", "'S", "The"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    generator = random.Random(4)
+    for n_texts in [1] * 500 + [2000]:
+        lengths = generator.choices(range(9), k=n_texts)
+        texts = ["".join(generator.choices(parts, k=length)) for length in lengths]
+        wanted = [packed(library.encode(text).ids) for text in texts]
+        assert tokenizer.encode(pa.array(texts)).to_pylist() == wanted
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(vocabulary_path(BYTE_BPE)).encode(pa.array(["a"]))
