@@ -150,10 +150,25 @@ def unpack(landing: LandingFolder, files: DataFrame, encoding: str, volume: Volu
     )
 
 
+def deal_by_size(files: DataFrame, n_tasks: int) -> DataFrame:
+    """Partition a listing so that the tasks get about the same number of bytes.
+
+    Each part of the listing deals its files, largest first, to and fro over the tasks. The order
+    is total, so a task that is run again deals the same way.
+    """
+    turn = (F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()) % (2 * n_tasks)
+    return (
+        files.sortWithinPartitions(F.desc("size"), "file_path")
+        .withColumn("_turn", turn.cast("int"))
+        .repartitionById(n_tasks, F.least("_turn", 2 * n_tasks - 1 - F.col("_turn")))
+        .drop("_turn")
+    )
+
+
 def _spread(files: DataFrame, volume: Volume) -> DataFrame:
     """Deal a listing out by the size of its files; by its own size it would be one task."""
     n_tasks = volume.tasks(files.sparkSession.sparkContext.defaultParallelism)
-    return files.repartition(max(1, min(n_tasks, volume.n_files)))
+    return deal_by_size(files, max(1, min(n_tasks, volume.n_files)))
 
 
 def _inspect(

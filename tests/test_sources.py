@@ -9,7 +9,7 @@ import pytest
 
 from registry_lake import ESTABLISHMENTS, Dataset, TableSpec
 from registry_lake.plans.text import scan_leniently, scan_strictly
-from registry_lake.sources.archives import BLOCK_CHARS, check_shards, unpack_readable
+from registry_lake.sources.archives import BLOCK_CHARS, check_shards, deal_by_size, unpack_readable
 from registry_lake.sources.delimited import read_delimited, rejoin_records
 from registry_lake.sources.landing import LandingFolder
 from registry_lake.sources.literals import literal_rows
@@ -26,6 +26,16 @@ def text_files(spark, **files):
     return literal_rows(spark, rows, "file_path string, line_no bigint, line string")
 
 
+def test_tasks_get_equal_bytes_of_unequal_archives(spark):
+    sizes = [1000] * 8 + list(range(1, 65))
+    random.Random(3).shuffle(sizes)
+    rows = [(f"{number}.zip", size) for number, size in enumerate(sizes)]
+    files = literal_rows(spark, rows, "file_path string, size bigint").coalesce(1)
+    dealt = deal_by_size(files, 8).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in dealt) == sorted(rows)
+    assert {sum(row.size for row in dealt if row.task == task) for task in range(8)} == {1260}
+
+
 def test_odd_download_names_stay_inside_the_landing_folder_and_are_listed(spark, tmp_path):
     names = ["2026-01/a.zip", "../escape", "/absolute", "2026-01", "", "_hidden/é ?", "x" * 400]
     landing = LandingFolder(spark, str(tmp_path / "landing folder"))
