@@ -3,74 +3,161 @@
 A turn is written as ``<turn>role<text>text</turn>`` and a line break. Where a role or a text holds
 one of these three markers, with any number of backslashes after its ``<``, it gets one backslash
 more. So no message can forge a turn, the change can be undone, and all other text stays as it is.
+
+A formatted conversation is a row of ``tree_id``, ``branch_rank``, ``branch_score``, ``offset``,
+``formatted`` and ``loss_spans``: the ``(start, end)`` of each trained text in ``formatted``, in
+code points from 0, the end excluded. One that is too long to be a single value goes on in further
+rows, cut between turns, and ``offset`` counts the code points before each. So a task holds a
+bounded part of a conversation at a time, and no text is ever shortened.
 """
 
 import re
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from registry_lake.llm.batches import struct_of, text_or_empty
-from registry_lake.llm.frames import with_fields
-from registry_lake.llm.reply_trees import best_branches
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from registry_lake.llm.batches import text_or_empty
+from registry_lake.llm.reply_trees import (
+    MESSAGE,
+    along_branches,
+    best_branches,
+    message_score,
+    turns_as_replies,
+)
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
+BRANCH = ["tree_id", "branch_rank"]
+
+# A row holds the turns that begin within one stretch of this many code points.
+PART_CHARS = 4 << 20
+
 _MARKER_TAIL = r"(\\*+(?:turn|text|/turn)>)"
+_DIGESTS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+    " formatted_chars bigint"
+)
 
 
 def format_conversations(
-    messages: DataFrame, n_branches: int = 1, trained_role: str = "assistant"
+    messages: DataFrame,
+    n_branches: int = 1,
+    trained_role: str = "assistant",
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Format each of a reply tree's best branches (see :func:`best_branches`) as a conversation.
 
-    One row per branch: ``tree_id``, ``branch_rank``, ``branch_score``, ``formatted`` and
-    ``loss_spans``, the ``(start, end)`` of each text of ``trained_role`` in ``formatted``,
-    in code points from 0, the end excluded. A null role or text is empty; no text is shortened.
+    A message is ``(tree_id, message_id, parent_id, role, text, score)``; other columns are ignored.
+    A null role or text is empty. Of messages with one id, that with the greatest score, parent,
+    role and text stands.
     """
-    branch = ["tree_id", "branch_rank"]
-    turns = best_branches(messages, n_branches).select(
-        *branch,
-        "branch_score",
-        "depth",
-        (F.col("role") == trained_role).alias("trained"),
-        F.concat(F.lit(TURN_START), _escape("role"), F.lit(TEXT_START)).alias("head"),
-        _escape("text").alias("body"),
-    )
-    so_far = Window.partitionBy(*branch).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
-    written = F.concat("head", "body", F.lit(TURN_END))
-    turns = turns.withColumn("end", F.sum(F.length(written)).over(so_far) - len(TURN_END))
+    versions = ["score", "parent_id", "role", "text"]
+    messages = messages.select(*MESSAGE, *versions).withColumn("score", message_score())
+    placed = along_branches(messages, best_branches(messages, n_branches))
+    greatest_first = Window.partitionBy(*BRANCH, "depth").orderBy(*map(F.desc, versions))
+    numbered = placed.withColumn("version", F.row_number().over(greatest_first))
+    return _format(numbered.where("version = 1"), trained_role, part_chars)
 
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("depth", written.alias("written"))))
-    return turns.groupBy(*branch).agg(
-        F.max("branch_score").alias("branch_score"),
-        F.array_join(in_order["written"], "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
-    )
+
+def format_turns(
+    turns: DataFrame, trained_role: str = "assistant", part_chars: int = PART_CHARS
+) -> DataFrame:
+    """Format rows ``(conv_id, turn, role, text)``, each conversation being a tree of one branch.
+
+    Every row with a ``conv_id`` is written, repeated ones too: by turn, a null turn last, then by
+    role and text. A null role or text is empty, and other columns are ignored.
+    """
+    links, contents = turns_as_replies(turns)
+    return _format(along_branches(contents, best_branches(links)), trained_role, part_chars)
+
+
+def read_turns(formatted: str) -> list[tuple[str, ...]]:
+    """The ``(role, text)`` of each turn that ``formatted`` holds, unescaped."""
+    return [
+        tuple(map(_unescape, turn.removeprefix(TURN_START).split(TEXT_START)))
+        for turn in formatted.split(TURN_END)[:-1]
+    ]
+
+
+def read_loss_text(formatted: str, loss_spans: Iterable) -> str:
+    """All text under the loss mask, unescaped."""
+    return "".join(_unescape(formatted[span["start"] : span["end"]]) for span in loss_spans)
 
 
-def read_back(conversations: DataFrame) -> DataFrame:
-    """Add what ``formatted`` and ``loss_spans`` say, unescaped.
+def digest_conversations(conversations: DataFrame) -> DataFrame:
+    """Per branch, the counts and SHA-256 digests of what its rows say when they are read back.
 
-    ``turns`` lists each ``(role, text)``, and ``loss_text`` is all text under the loss mask.
+    ``turns_sha256`` covers each turn's role and text, a line break after either, and
+    ``loss_sha256`` the text under the mask. A digest can only be taken in sequence, so a branch's
+    rows pass one task in order; they are not gathered.
     """
-    turn_list = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+    keys = conversations.select(BRANCH).schema
+    schema = StructType([*keys, *StructType.fromDDL(_DIGESTS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        rows = ((*key, *_digests(own)) for key, own in groupby(parts, itemgetter(*BRANCH)))
+        while block := list(islice(rows, 4096)):
+            yield pa.record_batch(list(zip(*block)), schema=arrow_schema)
+
+    # The window also brings the rows in order, without a shuffle if they are freshly formatted.
+    so_far = Window.partitionBy(*BRANCH).orderBy("offset")
+    in_order = conversations.withColumn("end", F.sum(F.length("formatted")).over(so_far))
+    return in_order.sortWithinPartitions(*BRANCH, "offset").mapInArrow(digest, schema)
+
+
+def _format(placed: DataFrame, trained_role: str, part_chars: int) -> DataFrame:
+    in_order = Window.partitionBy(*BRANCH).orderBy("depth", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    head = F.concat(F.lit(TURN_START), _escape("role"), F.lit(TEXT_START))
+    turns = (
+        placed.withColumn("written", F.concat(head, _escape("text"), F.lit(TURN_END)))
+        .withColumn("end", F.sum(F.length("written")).over(so_far))
+        .withColumn("start", F.col("end") - F.length("written"))
+    )
+    body = F.struct(
+        (F.col("start") + F.length(head)).alias("start"),
+        (F.col("end") - len(TURN_END)).alias("end"),
+    )
+    parts = turns.groupBy(*BRANCH, F.expr(f"start div {part_chars}")).agg(
+        F.max("branch_score").alias("branch_score"),
+        F.min("start").alias("offset"),
+        F.sort_array(F.collect_list(F.struct("start", "written"))).alias("turns"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, body))).alias("bodies"),
+    )
 
-    @F.arrow_udf("turns array<struct<role: string, text: string>>, loss_text string")
-    def parse(formatted: pa.Array, loss_spans: pa.Array) -> pa.Array:
-        texts = formatted.to_pylist()
-        masked = [
-            "".join(_unescape(text[span["start"] : span["end"]]) for span in spans or ())
-            for text, spans in zip(texts, loss_spans.to_pylist())
-        ]
-        return struct_of(
-            turns=pa.array([_parse_turns(text) for text in texts], turn_list),
-            loss_text=pa.array(masked, pa.string()),
-        )
+    def within_part(span: Column) -> Column:
+        return F.struct(*((span[edge] - F.col("offset")).alias(edge) for edge in ("start", "end")))
 
-    return with_fields(conversations, parse(text_or_empty("formatted"), "loss_spans"))
+    return parts.select(
+        *BRANCH,
+        "branch_score",
+        "offset",
+        F.array_join("turns.written", "").alias("formatted"),
+        F.transform("bodies", within_part).alias("loss_spans"),
+    )
+
+
+def _digests(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+    of_turns, of_loss = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        for role, text in read_turns(part["formatted"]):
+            of_turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        loss_text = read_loss_text(part["formatted"], part["loss_spans"])
+        of_loss.update(loss_text.encode())
+        loss_chars += len(loss_text)
+        formatted_chars = part["end"]
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
 
 
 def _escape(text: str) -> Column:
@@ -79,10 +166,3 @@ def _escape(text: str) -> Column:
 
 def _unescape(text: str) -> str:
     return re.sub(rf"<\\{_MARKER_TAIL}", r"<\1", text)
-
-
-def _parse_turns(formatted: str) -> list[tuple[str, ...]]:
-    return [
-        tuple(map(_unescape, turn.removeprefix(TURN_START).split(TEXT_START)))
-        for turn in formatted.split(TURN_END)[:-1]
-    ]

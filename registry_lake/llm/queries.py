@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm import bpe
-from registry_lake.llm.chat import format_conversations, read_back
+from registry_lake.llm.chat import digest_conversations, format_turns
 from registry_lake.llm.guess_cost import Guesser, vocabulary_words
 from registry_lake.llm.language_id import fit_language_identifier, identify_languages
 from registry_lake.llm.likelihood import SubwordModel, lattice_scores
 from registry_lake.llm.packing import pack
 from registry_lake.llm.quality import assess_quality
-from registry_lake.llm.reply_trees import turns_as_replies
 from registry_lake.llm.secret_scan import BASE_KINDS, find_secrets
 from registry_lake.llm.simhash import near_duplicate_groups
 from registry_lake.llm.top_k import quantize, top_k
@@ -49,16 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest the turns and the masked text that can be read back."""
-    parsed = read_back(format_conversations(turns_as_replies(turns)))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return parsed.select(
-        F.col("tree_id").alias("conv_id"),
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    digests = digest_conversations(format_turns(turns))
+    return digests.drop("branch_rank").withColumnRenamed("tree_id", "conv_id")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

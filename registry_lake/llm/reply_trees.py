@@ -1,63 +1,70 @@
 """Choosing conversations from trees of replies.
 
-A message is ``(tree_id, message_id, parent_id, role, text, score)``, and a branch is the path from
-a root to a leaf. Each self-join doubles how far up its path a message has summed, so a depth of d
+A message is placed by ``(tree_id, message_id, parent_id, score)``, and a branch is the path from a
+root to a leaf. Each self-join doubles how far up its path a message has summed, so a depth of d
 takes log2(d) joins. The pointers of those joins then enumerate the paths of the best leaves. No
-row ever holds a path, and nothing is keyed by the tree alone until its leaves have been thinned,
-so neither a deep tree nor a wide one has to fit a task.
+row ever holds a path, and the joins move only ids and scores: what the messages say is fetched
+once the branches are known.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from registry_lake.llm.frames import HOT_KEYS
 from registry_lake.sources.scratch import materialize
 
 MESSAGE = ["tree_id", "message_id"]
 
+# No tree of up to this many messages counts as hot, however few other trees there are.
+SMALL_TREE = 10_000
 
-def turns_as_replies(turns: DataFrame) -> DataFrame:
-    """Messages from rows ``(conv_id, turn, role, text)``, each replying to the row before it.
+_LAST_TURN = 2**63 - 1
 
-    Every row is a message, repeated ones too. Rows are ordered by turn, a null turn last, then by
-    role and text. Rows with a null ``conv_id`` belong to no conversation.
 
-    A conversation is numbered by one task, which costs no more than its becoming one value later.
+def turns_as_replies(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links and the contents of messages, from rows ``(conv_id, turn, role, text)``.
+
+    Each turn replies to the one before it, and a null turn comes last. All rows of a turn, repeated
+    ones too, are contents of its message. Rows with a null ``conv_id`` belong to no conversation.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(in_order)
-    return turns.where(F.col("conv_id").isNotNull()).select(
+    contents = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.when(number > 1, number - 1).alias("parent_id"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id"),
         "role",
         "text",
-        F.lit(0.0).alias("score"),
     )
+    previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    ids = contents.select(MESSAGE).distinct()
+    return ids.withColumns({"parent_id": previous, "score": F.lit(0.0)}), contents
+
 
+def message_score() -> Column:
+    """``score`` as a double, null and NaN being zero."""
+    return F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0))
 
-def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
+
+def best_branches(links: DataFrame, n_branches: int = 1) -> DataFrame:
     """The messages along each tree's best branches, by the mean score of their messages.
 
     One row per branch and message: ``tree_id``, ``branch_rank`` (from 1), ``branch_score``,
-    ``depth`` (the root's is 1), ``message_id``, ``role`` and ``text``. Ties go to the longer
-    branch, then to the smaller leaf id. Other input columns are ignored.
+    ``depth`` (the root's is 1) and ``message_id``. Ties go to the longer branch, then to the
+    smaller leaf id. Other input columns are ignored.
 
     A null or NaN score counts as zero. A message whose parent is null or absent is a root. One
     that leads to no root, because of a cycle, or that has a null tree or id, is on no branch. Of
-    messages with one id, that with the greatest score, parent, role and text stands.
+    rows with one id, that with the greatest score and parent stands.
     """
-    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
-    messages = materialize(
-        messages.dropna(subset=MESSAGE)
+    links = materialize(
+        links.dropna(subset=MESSAGE)
         .groupBy(*MESSAGE)
-        .agg(F.max(F.struct(score, "parent_id", "role", "text")).alias("message"))
-        .select(*MESSAGE, "message.*")
+        .agg(F.max(F.struct(message_score().alias("score"), "parent_id")).alias("link"))
+        .select(*MESSAGE, "link.*")
     )
-    levels = _sum_paths(messages)
+    levels = _sum_paths(links)
     rooted = reduce(DataFrame.unionByName, levels).where("ancestor IS NULL")
-    parents = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
+    parents = links.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
 
     best_first = Window.partitionBy("tree_id").orderBy(
         F.desc("branch_score"), F.desc("depth"), "message_id"
@@ -71,21 +78,46 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     # Longest jumps first, so that the paths have their full number of rows only at the end.
     for level in reversed(range(len(levels) - 1)):
         on_branch = _add_ancestors(on_branch, levels[level], 2**level)
-    return on_branch.join(messages, MESSAGE).select(
-        "tree_id", "branch_rank", "branch_score", "depth", "message_id", "role", "text"
+    return on_branch.select("tree_id", "branch_rank", "branch_score", "depth", "message_id")
+
+
+def along_branches(
+    contents: DataFrame, branches: DataFrame, small_tree: int = SMALL_TREE
+) -> DataFrame:
+    """Each row of ``contents`` once per branch that its message is on, partitioned by tree.
+
+    ``branch_rank``, ``branch_score`` and ``depth`` are added from :func:`best_branches`. The one
+    shuffle by tree serves this lookup and all later work on branches. A hot tree, of which there
+    are at most ``HOT_KEYS``, first loses its other messages in a join that is spread by message.
+    """
+    branches = materialize(branches)
+    sizes = contents.groupBy("tree_id").count()
+    is_hot = F.col("count") > max(contents.count() / HOT_KEYS, small_tree)
+    hot = F.broadcast(materialize(sizes.where(is_hot).select("tree_id")))
+    thinned = contents.join(hot, "tree_id", "left_semi").join(branches, MESSAGE, "left_semi")
+    wanted = contents.dropna(subset=MESSAGE).join(hot, "tree_id", "left_anti").unionByName(thinned)
+
+    # A join by message would undo the partitioning by tree; a window over both sides keeps it.
+    content = F.struct(*contents.drop(*MESSAGE).columns).alias("content")
+    place = F.struct("branch_rank", "branch_score", "depth").alias("place")
+    return (
+        wanted.select(*MESSAGE, content)
+        .unionByName(branches.select(*MESSAGE, place), allowMissingColumns=True)
+        .repartition("tree_id")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy(*MESSAGE)))
+        .where("content IS NOT NULL")
+        .select(*MESSAGE, F.inline("places"), "content.*")
     )
 
 
-def _sum_paths(messages: DataFrame) -> list[DataFrame]:
+def _sum_paths(links: DataFrame) -> list[DataFrame]:
     """Level k: the ``depth`` and ``total`` score of up to 2**k messages from each one upwards.
 
     ``ancestor`` is the message above those, or null once the root has been summed. A message is
     in no further level after that.
     """
-    own = [
-        F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"), F.col("score").alias("total")
-    ]
-    levels, n_open = [messages.select(*MESSAGE, *own)], None
+    levels = [links.selectExpr(*MESSAGE, "parent_id AS ancestor", "1 AS depth", "score AS total")]
+    n_open = None
     while True:
         last, earlier = levels[-1], [level.where("ancestor IS NULL") for level in levels[:-1]]
         above = reduce(DataFrame.unionByName, earlier, last).toDF(

@@ -6,9 +6,15 @@ from collections import defaultdict
 
 import pytest
 
-from registry_lake.llm.chat import format_conversations, read_back
+from registry_lake.llm.chat import (
+    digest_conversations,
+    format_conversations,
+    format_turns,
+    read_loss_text,
+    read_turns,
+)
 from registry_lake.llm.queries import conversation_digests
-from registry_lake.llm.reply_trees import best_branches
+from registry_lake.llm.reply_trees import along_branches, best_branches
 from registry_lake.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, read_rows
 
@@ -41,12 +47,36 @@ def test_digests_of_all_conversations(spark, folder):
         masked = "".join(text for role, text in turns[conv_id] if role == "assistant")
         return conv_id, len(turns[conv_id]), sha256(listed), len(masked), sha256(masked)
 
-    table = literal_rows(
-        spark, [*rows[::-1], (None, 0, "user", "x")], TURNS
-    ).selectExpr("*", "1 AS score")
-    assert sorted(
-        row[:5] for row in conversation_digests(table).collect()
-    ) == sorted(map(digests, turns))
+    table = literal_rows(spark, [*rows[::-1], (None, 0, "user", "x")], TURNS)
+    found = conversation_digests(table.selectExpr("*", "1 AS score")).collect()
+    assert sorted(row[:5] for row in found) == sorted(map(digests, turns))
+
+
+def test_a_long_conversation_goes_on_in_bounded_rows(spark):
+    said = [(("user", "assistant")[turn % 2], f"é{turn} <text>") for turn in range(16)]
+    table = literal_rows(spark, [(1, turn, *row) for turn, row in enumerate(said)], TURNS)
+    formatted = format_turns(table, part_chars=100)
+
+    parts = sorted(formatted.collect(), key=lambda part: part.offset)
+    lengths = [len(part.formatted) for part in parts]
+    assert len(parts) > 4 and max(lengths) < 150
+    assert [part.offset for part in parts] == [sum(lengths[:n]) for n in range(len(parts))]
+    assert [turn for part in parts for turn in read_turns(part.formatted)] == said
+
+    listed = "".join(f"{role}\n{text}\n" for role, text in said)
+    masked = "".join(text for _, text in said[1::2])
+    wanted = (1, 1, 16, sha256(listed), len(masked), sha256(masked), sum(lengths))
+    assert digest_conversations(formatted.repartition(5)).collect() == [wanted]
+
+
+def test_a_hot_tree_gives_the_same_rows_as_any_other(spark):
+    rows = [(1, n, 0 if n else None, "user", str(n), float(n)) for n in range(200)]
+    messages = literal_rows(spark, [*rows, (2, 0, None, "user", "own", 0.0)], MESSAGES)
+    branches = best_branches(messages, 2)
+    wanted = [(1, 1, 1, "0"), (1, 1, 2, "199"), (1, 2, 1, "0"), (1, 2, 2, "198"), (2, 1, 1, "own")]
+    for small_tree in (10, 1000):
+        found = along_branches(messages, branches, small_tree)
+        assert sorted(found.select("tree_id", "branch_rank", "depth", "text").collect()) == wanted
 
 
 def test_the_best_branches_of_deep_and_wide_trees(spark):
@@ -86,15 +116,15 @@ def test_orphans_cycles_repeats_and_the_loss_mask(spark):
         (4, 1, 1, "user", "own parent", 9.0),
         (5, None, None, "user", "no id", 9.0),
     ]
-    first, second = sorted(
-        read_back(format_conversations(literal_rows(spark, rows, MESSAGES))).collect()
-    )
+    messages = literal_rows(spark, rows, MESSAGES).selectExpr("*", "0 AS depth", "0 AS offset")
+    first, second = sorted(format_conversations(messages).collect())
     assert first.formatted == (
         "<turn>user<text>é?</turn>\n<turn>assistant<text>good <\\/turn></turn>\n"
     )
     assert [first.formatted[start:end] for start, end in first.loss_spans] == ["good <\\/turn>"]
-    assert (first.branch_score, first.loss_text) == (2.5, "good </turn>")
-    assert (second.tree_id, second.turns) == (2, [("assistant", "orphan")])
+    assert first.branch_score == 2.5
+    assert read_loss_text(first.formatted, first.loss_spans) == "good </turn>"
+    assert (second.tree_id, read_turns(second.formatted)) == (2, [("assistant", "orphan")])
 
 
 def test_an_empty_table(spark):
