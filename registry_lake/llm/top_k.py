@@ -19,6 +19,9 @@ from registry_lake.sources.scratch import materialize_counted
 BLOCK_TERMS = 200_000
 SHARD_TERMS = 400_000
 
+# The rows of a shard that have a term, as a list or a range, and their weights.
+Postings = tuple[np.ndarray | slice, np.ndarray]
+
 
 def quantize(vectors: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
     """Sparse rows ``(id, terms)`` from dense vectors, a component x weighing ``floor(scale * x)``.
@@ -95,30 +98,50 @@ def _stored_in_parts(rows: DataFrame, part_terms: int) -> tuple[DataFrame, int]:
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
     shard = shard.sort_by("id")
     ids, postings = shard["id"].to_numpy(), _postings(shard)
-    found = []
-    for query in block.select(["id", "terms"]).to_pylist():
+    queries, terms, weights = _entries(block)
+    bounds = queries.searchsorted(np.arange(len(block) + 1))
+    found = [np.empty((3, 0), np.int64)]
+    for query_id, own in zip(block["id"].to_numpy(), map(slice, bounds, bounds[1:])):
         scores = np.zeros(len(ids), np.int64)
-        for entry in query["terms"]:
-            if entry["term"] in postings:
-                rows, weights = postings[entry["term"]]
-                np.add.at(scores, rows, weights * entry["weight"])
-        for row in _highest(scores, k + exclude_own_id):
-            if not (exclude_own_id and ids[row] == query["id"]):
-                found.append((query["id"], ids[row], scores[row]))
-    return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "id", "score"])
-
-
-def _postings(shard: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each term, the rows of the shard that have it and their weights."""
-    lists = shard["terms"].combine_chunks()
+        for term, weight in zip(terms[own].tolist(), weights[own].tolist()):
+            if term in postings:
+                rows, row_weights = postings[term]
+                scores[rows] += row_weights * weight
+        best = _highest(scores, k + exclude_own_id)
+        if exclude_own_id:
+            best = best[ids[best] != query_id]
+        found.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
+    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
+
+
+def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term and weight of every entry of sparse rows, row after row."""
+    lists = table["terms"].combine_chunks()
     entries = lists.flatten()
     terms, weights = (entries.field(x).to_numpy().astype(np.int64) for x in ("term", "weight"))
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    by_term = terms.argsort(kind="stable")
-    distinct, counts = np.unique(terms, return_counts=True)
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), terms, weights
+
+
+def _postings(shard: pa.Table) -> dict[int, Postings]:
+    """For each term, the distinct rows of the shard that have it and their total weights."""
+    rows, terms, weights = _entries(shard)
+    entries = pa.table({"term": terms, "row": rows, "weight": weights})
+    summed = entries.group_by(["term", "row"], use_threads=False).aggregate([("weight", "sum")])
+    summed = summed.sort_by([("term", "ascending"), ("row", "ascending")])
+    distinct, counts = np.unique(summed["term"].to_numpy(), return_counts=True)
     cuts = bounds_of(counts)[1:-1]
-    per_term = zip(np.split(rows[by_term], cuts), np.split(weights[by_term], cuts))
-    return dict(zip(distinct.tolist(), per_term))
+    per_term = (np.split(summed[name].to_numpy(), cuts) for name in ("row", "weight_sum"))
+    return dict(zip(distinct.tolist(), map(_closed_up, *per_term)))
+
+
+def _closed_up(rows: np.ndarray, weights: np.ndarray) -> Postings:
+    """Fill the gaps of a nearly unbroken run of rows with zeros, as a range scatters faster."""
+    span = rows[-1] + 1 - rows[0]
+    if span > 2 * len(rows):
+        return rows, weights
+    filled = np.zeros(span, np.int64)
+    filled[rows - rows[0]] = weights
+    return slice(rows[0], rows[-1] + 1), filled
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:

@@ -32,15 +32,13 @@ def test_neighbours_of_every_fiftieth_embedding(spark, folder, tmp_path):
     unusable = [(1050, None), (1100, [1.0, None]), (1150, [math.nan]), (1151, [-math.inf, 9.0])]
     vectors = {key: dict(enumerate(math.floor(256 * x) for x in vector)) for key, vector in usable}
 
-    found = queries.nearest_embeddings(
-        spark, write_table(tmp_path, "embeddings", usable + unusable)
-    )
+    data_dir = write_table(tmp_path, "embeddings", usable + unusable)
+    found = queries.nearest_embeddings(spark, data_dir)
     assert found.dtypes == [
         ("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")
     ]
-    assert sorted(found.collect()) == brute_force(
-        [key for key in vectors if key % 50 == 0], vectors, 5
-    )
+    asked = [key for key in vectors if key % 50 == 0]
+    assert sorted(found.collect()) == brute_force(asked, vectors, 5)
 
 
 def test_sparse_rows_with_many_ties_over_many_tiles(spark):
@@ -67,5 +65,13 @@ def test_fewer_candidates_than_asked_for_and_the_own_row(spark):
     assert sorted(found.collect()) == [(1, 1, 1, 4), (1, 2, 2, -2)]
 
 
+def test_a_term_listed_twice_counts_twice_whether_common_or_rare(spark):
+    rows = [(key, [(0, 1), (0, key)], "") for key in range(1, 9)]
+    rows += [(key, [(0, 1), (7, 2), (7, 3)], "") for key in (0, 9)]
+    table = literal_rows(spark, rows, SPARSE)
+    found = top_k(table.where("id = 0"), table, 2)
+    assert sorted(found.collect()) == [(0, 1, 9, 26), (0, 2, 8, 9)]
+
+
 def test_an_empty_table(spark, empty_dir):
     assert queries.nearest_embeddings(spark, empty_dir).collect() == []
