@@ -35,9 +35,8 @@ def test_every_document_gets_the_ids_of_the_library(spark, corpus_dir, texts, li
     def wanted(doc_id):
         ids = library.encode(texts[doc_id] or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        return doc_id, len(ids), hashlib.sha256(
-            packed(ids)
-        ).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), decoded))
+        return doc_id, len(ids), *digests
 
     found = queries.document_round_trips(spark, corpus_dir).collect()
     assert sorted(map(tuple, found)) == sorted(map(wanted, texts))

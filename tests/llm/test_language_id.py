@@ -63,9 +63,8 @@ def test_a_small_sample_still_has_every_language(spark):
 
 
 def test_the_threshold_rises_only_where_that_saves_cost():
-    scores, right = np.array(
-        [0.6, 0.7, 0.8, 0.9, 0.91, 0.92, 0.95]
-    ), np.array([0, 0, 1, 1, 1, 0, 1], bool)
+    scores = np.array([0.6, 0.7, 0.8, 0.9, 0.91, 0.92, 0.95])
+    right = np.array([0, 0, 1, 1, 1, 0, 1], bool)
     assert 0.7 < cheapest_threshold(scores, right, 0.5, error_cost=2) < 0.71
     assert 0.92 < cheapest_threshold(scores, right, 0.5, error_cost=10) < 0.93
     assert cheapest_threshold(scores, np.ones(7, bool), 0.5, error_cost=10) == 0.5
@@ -77,14 +76,12 @@ def test_repeated_rows_and_clashing_columns(spark, identifier):
         literal_rows(spark, rows, "text string, SCORE string, row string"), identifier
     )
     assert result.columns == ["text", "row", "lang_pred", "score", "accepted"]
-    assert sorted(
-        (x.lang_pred, x.accepted) for x in result.collect()
-    ) == [("ru", True)] * 2 + [("und", False)]
+    verdicts = sorted((row.lang_pred, row.accepted) for row in result.collect())
+    assert verdicts == [("ru", True)] * 2 + [("und", False)]
 
 
 def test_nothing_to_learn_from(spark, empty_dir):
     assert queries.document_languages(spark, empty_dir).collect() == []
     docs = literal_rows(spark, [("some words", None)], SCHEMA)
-    assert identify_languages(
-        docs, fit_language_identifier(docs)
-    ).first()[2:] == ("und", 0.0, False)
+    judged = identify_languages(docs, fit_language_identifier(docs))
+    assert judged.first()[2:] == ("und", 0.0, False)

@@ -37,13 +37,11 @@ def test_each_stage_does_its_part(spark, tmp_path):
         assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(ids, key=str)
 
     wanted = {row[0]: row[1] for row in clean} | {50: f'{prose(50)} token = "[SECRET]" {prose(51)}'}
-    assert {
-        x.doc_id: (x.text, x.n_chars) for x in docs.collect()
-    } == {k: (x, len(x)) for k, x in wanted.items()}
+    found = {row.doc_id: (row.text, row.n_chars) for row in docs.collect()}
+    assert found == {key: (text, len(text)) for key, text in wanted.items()}
 
-    library, joined = Tokenizer.from_file(
-        str(vocabulary_path(WORD_BPE))
-    ), {key: [] for key in wanted}
+    library = Tokenizer.from_file(str(vocabulary_path(WORD_BPE)))
+    joined = {key: [] for key in wanted}
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).orderBy("start").collect():
         joined[piece.doc_id] += struct.unpack(f"<{piece.length}I", piece.ids)
     assert joined == {key: [*library.encode(text).ids, 2] for key, text in wanted.items()}

@@ -69,9 +69,8 @@ def test_dropping_keeps_whole_rows_whatever_their_columns_are_called(spark):
     junk = [
         prose(1).replace(" ", "### "), prose(2).upper().replace(" ", "!! "), "spam " * 99, "", None
     ]
-    good = [(None, prose(3), "a", "b", "c")] * 2 + [
-        (n, prose(n), None, "b", "c") for n in range(4, 20)
-    ]
+    good = [(None, prose(3), "a", "b", "c")] * 2
+    good += [(n, prose(n), None, "b", "c") for n in range(4, 20)]
     rows = good + [(None, text, "a", "b", "c") for text in junk]
     docs = literal_rows(
         spark, rows, "doc_id long, text string, kept string, words string, row string"
