@@ -80,9 +80,8 @@ def test_the_report_is_split_by_why_gold_holds_each_row(spark, deliver):
 def test_namesakes_share_a_name_and_variants_differ_by_an_accent(spark, deliver):
     cities = [("1", "Sao Jose"), ("2", "SAO JOSE"), ("3", "São José"), ("4", "Other")]
     found = JOBS["municipality_namesakes"](spark, deliver([site(idmunicipio="2")], cities=cities))
-    assert tuples(
-        found, "idmunicipio", "n_namesakes", "n_variants"
-    ) == [(1, 1, 1), (2, 1, 1), (3, 0, 2)]
+    counts = tuples(found, "idmunicipio", "n_namesakes", "n_variants")
+    assert counts == [(1, 1, 1), (2, 1, 1), (3, 0, 2)]
 
 
 def test_orphans_get_the_winner_of_the_nearest_postal_code(spark, deliver):
@@ -121,6 +120,5 @@ def test_an_invoice_is_judged_by_the_registry_of_its_day(spark, deliver):
     ]
     invoices = literal_rows(spark, [row[:2] for row in wanted], "seller string, issued date")
     found = check_issuers(invoices, data.silver(), data.snapshots(), "seller", "issued")
-    assert tuples(
-        found, "seller", "issued", "record_snapshot", "verdict"
-    ) == sorted(wanted, key=repr)
+    verdicts = tuples(found, "seller", "issued", "record_snapshot", "verdict")
+    assert verdicts == sorted(wanted, key=repr)
