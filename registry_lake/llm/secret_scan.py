@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from registry_lake.llm.batches import map_chunks, text_or_empty
 from registry_lake.llm.guess_cost import Guess, Guesser
 
-# Kind, pattern whose group is the secret, and the least length of that group.
+# Kind, pattern whose match is the span and whose group is the value, and the value's least length.
 BASE_PATTERNS = (
     (
         "assign",
@@ -60,7 +60,8 @@ def find_secrets(docs: DataFrame, guesser: Guesser, text: str = "text") -> DataF
     """Add ``secrets``: each whole text's ``(kind, start, end, log10_guesses)``, row by row.
 
     Positions are code points from 0, the end excluded, and the spans are ordered by start and
-    then as in ``KINDS``. Spans of different kinds may overlap. Base kinds have no guess cost. A
+    then as in ``KINDS``. Spans of different kinds may overlap. Base kinds have no guess cost and
+    span their whole match, so an ``assign`` span runs from the name to the end of the value. A
     null or empty text has no spans. Nothing is shuffled.
     """
 
@@ -73,15 +74,15 @@ def find_secrets(docs: DataFrame, guesser: Guesser, text: str = "text") -> DataF
 def redact_secrets(
     docs: DataFrame, guesser: Guesser, text: str = "text", mask: str = "[SECRET]"
 ) -> DataFrame:
-    """Replace every span of :func:`find_secrets` by ``mask``, overlapping ones by a single mask.
+    """Replace every value that :func:`find_secrets` finds by ``mask``, overlapping ones by one.
 
-    All rows and all other text stay, and a null text stays null.
+    All rows and all other text stay, as does the name in an assignment. A null text stays null.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
         changed = [
             _masked(texts[row].as_py(), spans, mask) if spans else None
-            for row, spans in enumerate(_scan_all(texts, guesser))
+            for row, spans in enumerate(_scan_all(texts, guesser, values_only=True))
         ]
         return pa.array(changed, pa.string())
 
@@ -90,17 +91,17 @@ def redact_secrets(
     )
 
 
-def _scan_all(texts: pa.Array, guesser: Guesser) -> Iterator[list[Span]]:
+def _scan_all(texts: pa.Array, guesser: Guesser, values_only: bool = False) -> Iterator[list[Span]]:
     """One linear pass for all patterns spares most texts the search for positions."""
     any_pattern = "|".join([*(pattern for _, pattern, _ in BASE_PATTERNS), *CONTEXTS])
     for row, suspect in enumerate(pc.match_substring_regex(texts, any_pattern).to_pylist()):
-        yield scan_text(texts[row].as_py(), guesser) if suspect else []
+        yield scan_text(texts[row].as_py(), guesser, values_only) if suspect else []
 
 
-def scan_text(text: str, guesser: Guesser) -> list[Span]:
-    """The spans of one text."""
+def scan_text(text: str, guesser: Guesser, values_only: bool = False) -> list[Span]:
+    """The spans of one text. With ``values_only``, an ``assign`` span begins at its value."""
     spans: set[Span] = {
-        (kind, *match.span(1), None)
+        (kind, *match.span(1 if values_only else 0), None)
         for kind, pattern, least in BASE_PATTERNS
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least

@@ -34,7 +34,7 @@ def base_spans(text):
     assign = name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
-        (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -60,6 +60,26 @@ def test_spans_of_all_documents(spark, texts, tmp_path, guesser):
         )
 
 
+# The credentials are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "counts", "base", "masked"),
+    [
+        (f'é😀 Token = "{HEX}"', (1, 0, 1), "assign:3:44,hex:12:44", 'é😀 Token = "[SECRET]"'),
+        ("token=no db_passwd: q7Zp2x", (1, 0, 0), "assign:12:26", "token=no db_passwd: [SECRET]"),
+        (f"{ACCESS}TOKEN=q7Zp2x", (1, 1, 0), "access:0:25,assign:20:32", "[SECRET]=[SECRET]"),
+    ],
+)
+def test_an_assignment_spans_its_name_but_only_its_value_is_masked(
+    spark, tmp_path, guesser, text, counts, base, masked
+):
+    data_dir = write_table(tmp_path, "documents", [(1, text)])
+    [row] = queries.document_secrets(spark, data_dir).collect()
+    assert re.sub(r",(strong|guessable):\d+:\d+", "", row.spans) == base
+    assert row[1:5] == (*counts, hashlib.sha256(base.encode()).hexdigest())
+    [row] = redact_secrets(queries.read_table(spark, data_dir, "documents"), guesser).collect()
+    assert row.text == masked
+
+
 @pytest.mark.parametrize(
     ("value", "patterns"),
     [
