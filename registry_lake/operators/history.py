Shuffle each row once in establishment_history

Symptom: establishment_history shuffled 732 MB for 57 MB of input.
Evidence: Whole rows were shuffled by key and snapshot to choose the survivors (273 MB for the first four snapshots) and again by key to number the versions (248 MB). Adding the latest snapshot did the same.
Fix: New rows and open versions now share one shuffle by key and one sort. A count over the key columns finds the partitions that a hot key would crowd, and only those rows are deduplicated first. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 762 s, shuffle 7.63 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3089 -> 2680 s, shuffle 46.11 -> 25.58 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 12.48 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 705 -> 176 MB; with hot keys, at 1 GB of input CPU 1061 -> 805 s, shuffle 7.63 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 3.05 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.columns import HASH, IMPORTED_AT, SNAPSHOT, UPDATED_AT
 from registry_lake.operators.changes import deduplicate, is_complete, require_same_columns
-from registry_lake.operators.timeline import PACKED, pack, survivors
+from registry_lake.operators.timeline import PACKED, pack, survivors, thin_hot_keys
 
 
 def extend_history(history: DataFrame | None, silver: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -16,20 +16,24 @@ def extend_history(history: DataFrame | None, silver: DataFrame, key: Sequence[s
 
     A version starts when a complete key first appears and whenever its hash changes; absence
     changes nothing. It is valid from ``valid_from`` up to, but not including, ``valid_to``.
-    Versions that are already closed are copied without a shuffle.
+    Versions that are already closed are copied without a shuffle. The open ones and the new rows
+    share one shuffle and one sort.
     """
     rows = silver.drop(IMPORTED_AT, UPDATED_AT).withColumn("version", F.lit(None).cast("int"))
-    identity = [*key, HASH, SNAPSHOT, "version"]
-    candidates = survivors(pack(rows, *identity), key)
+    # Null for a stored version, which thus stays and comes first if its snapshot is added again.
+    incoming = rows.withColumn("_delivered", F.col(SNAPSHOT))
+    candidates = thin_hot_keys(incoming.where(is_complete(key)), key)
     if history is not None:
         current = history.where("is_current").drop("valid_to", "is_current")
         current = current.withColumnRenamed("valid_from", SNAPSHOT)
         require_same_columns(current, rows)
-        candidates = candidates.union(pack(current.select(*rows.columns), *identity))
-    in_order = Window.partitionBy(*key).orderBy(SNAPSHOT, F.asc_nulls_last("version"))
+        candidates = candidates.unionByName(current, allowMissingColumns=True)
+    by_key = pack(candidates.repartition(*key), *key, HASH, SNAPSHOT, "version", "_delivered")
+    in_order = Window.partitionBy(*key).orderBy(SNAPSHOT, "_delivered")
     first_number = F.coalesce(F.first("version").over(in_order), F.lit(1))
     versions = (
-        candidates.withColumn("_repeat", F.lag(HASH).over(in_order).eqNullSafe(F.col(HASH)))
+        survivors(by_key, key, apart=["_delivered"])
+        .withColumn("_repeat", F.lag(HASH).over(in_order).eqNullSafe(F.col(HASH)))
         .where("NOT _repeat")
         .withColumns(
             {

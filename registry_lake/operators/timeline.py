@@ -27,6 +27,10 @@ from registry_lake.operators.changes import deduplicate, is_complete
 
 PACKED = "packed"
 
+# A shuffle partition is crowded above this multiple of an even share, unless its rows are few.
+CROWDED_SHARE = 1.2
+FEW_ROWS = 1000
+
 
 def pack(rows: DataFrame, *kept: str) -> DataFrame:
     """Gather all columns but the ``kept`` ones in the struct ``packed``.
@@ -38,9 +42,30 @@ def pack(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.selectExpr(*(f"`{name}`" for name in kept), f"struct({fields}) AS {PACKED}")
 
 
-def survivors(silver: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per snapshot and complete key: the one with the greatest hash."""
-    return deduplicate(silver.where(is_complete(key)), [*key, SNAPSHOT])
+def survivors(silver: DataFrame, key: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
+    """One row per snapshot and complete key: the one with the greatest hash.
+
+    Rows that differ in one of the ``apart`` columns do not compete with each other.
+    """
+    return deduplicate(silver.where(is_complete(key)), [*key, SNAPSHOT, *apart])
+
+
+def thin_hot_keys(silver: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows with the same survivors, which can be shuffled by key without overloading a task.
+
+    One shuffle by key serves both to choose the survivors and to follow them over time, but Spark
+    does not thin out a hot key before it. So the rows of each partition are counted at once, from
+    the key columns alone, and only those of crowded partitions are deduplicated beforehand.
+    """
+    n_partitions = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*key), F.lit(n_partitions))
+    sizes = dict(silver.groupBy(partition).count().collect())
+    limit = max(CROWDED_SHARE * sum(sizes.values()) / n_partitions, FEW_ROWS)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    if not crowded:
+        return silver
+    is_crowded = F.array_contains(F.lit(crowded), partition)
+    return silver.where(~is_crowded).union(deduplicate(silver.where(is_crowded), [*key, SNAPSHOT]))
 
 
 def appearances(key: Sequence[str]) -> WindowSpec:

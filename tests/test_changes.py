@@ -31,7 +31,7 @@ from registry_lake.operators.changes import (
 )
 from registry_lake.operators.timeline import rebuild
 from registry_lake.plans.gold import add_to_gold, load_snapshot
-from registry_lake.plans.history import OutOfOrder, add_to_history, sync_mirror
+from registry_lake.plans.history import OutOfOrder, add_to_history, rebuild_history, sync_mirror
 from registry_lake.sources.literals import literal_rows
 from tests import by_hand
 from tests.compare import assert_same_rows, tuples
@@ -178,6 +178,33 @@ def test_a_repeated_snapshot_changes_nothing_and_an_older_one_is_refused(spark,
         merge(lake, THINGS, silver, JANUARY)
 
 
+def test_history_passes_over_null_keys_repeats_and_absence(spark, lake):
+    first = [("1", "A", "X"), ("1", "A", "X"), ("2", "A", None), ("", None, None), (None, "A", "X")]
+    last = [("1", "A", "X"), ("1", "A", "X"), ("2", None, "A"), (None, "B", "X")]
+    silver = series(spark, first, [("1", "B", None)], last)
+    rebuild_history(lake, THINGS, silver, FEBRUARY)
+    history = add_to_history(lake, THINGS, silver, MARCH).read()
+    assert tuples(history, "id", "version", "a", "b", "valid_from", "valid_to") == [
+        ("", 1, None, None, JANUARY, None),
+        ("1", 1, "A", "X", JANUARY, FEBRUARY),
+        ("1", 2, "B", None, FEBRUARY, MARCH),
+        ("1", 3, "A", "X", MARCH, None),
+        ("2", 1, "A", None, JANUARY, None),
+    ]
+
+
+def test_a_snapshot_that_comes_again_with_other_values_follows_its_stored_version(spark, lake):
+    for one, two in ("AB", "BA"):
+        silver = series(spark, [("1", one, "X"), ("2", two, "X")])
+        history = add_to_history(lake, THINGS, silver, JANUARY).read()
+    assert tuples(history, "id", "version", "a", "valid_to") == [
+        ("1", 1, "A", JANUARY),
+        ("1", 2, "B", None),
+        ("2", 1, "B", JANUARY),
+        ("2", 2, "A", None),
+    ]
+
+
 def test_the_mirror_sets_null_keys_aside_once(spark, lake):
     for _ in range(2):
         sync_mirror(lake, THINGS, series(spark, [("1", "A", "X"), (None, "B", "X")]), JANUARY)

@@ -8,7 +8,8 @@ import pytest
 from registry_lake import ESTABLISHMENTS, MUNICIPALITIES, Dataset, Lake
 from registry_lake.columns import HASH, SNAPSHOT
 from registry_lake.operators.changes import classify, upsert
-from registry_lake.operators.timeline import rebuild, survivors
+from registry_lake.operators.history import extend_history
+from registry_lake.operators.timeline import FEW_ROWS, rebuild, survivors
 from registry_lake.plans.files import file_routing
 from registry_lake.plans.gold import load_snapshot
 from registry_lake.plans.labels import label_against
@@ -20,6 +21,8 @@ from registry_lake.reports.offices import count_offices
 from registry_lake.reports.states import tabulate_statuses
 from registry_lake.reports.stored import REPORTS, StoredGold
 from registry_lake.sources.landing import LandingFolder
+from registry_lake.sources.scratch import materialize
+from tests.samples import DAYS, delivered, establishment, write_tables
 
 KEY = ESTABLISHMENTS.key
 N_BUCKETS = 3
@@ -70,6 +73,13 @@ def test_any_number_of_snapshots_takes_one_scan_and_two_shuffles(plan, data):
     assert "row_number(), 1, Partial" in text
 
 
+def test_starting_or_extending_a_history_takes_one_shuffle_and_one_sort(plan, data):
+    started = extend_history(None, data.silver(), KEY)
+    for versions in (started, extend_history(materialize(started), data.silver(), KEY)):
+        text = plan(versions)
+        assert (steps(text, "Exchange"), steps(text, "Sort")) == (1, 1)
+
+
 def test_a_report_on_derived_gold_shuffles_only_its_own_columns(plan, data):
     for report in (
         tabulate_statuses, summarize_companies, find_shared_addresses, unfold_activities
@@ -144,6 +154,15 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, capsys
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_thinning_a_hot_key_leaves_the_methods_short_enough_too(spark, capsys, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = [delivered(establishment(), DAYS[0])] * (FEW_ROWS + 1)
+    silver = Dataset(session, write_tables(tmp_path, establishments=copies)).silver()
+    extend_history(None, silver.where(silver[SNAPSHOT] <= DAYS[0]), KEY).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_finer_splits_end_with_their_block_and_yield_to_the_sessions_choice(spark, data):
     session, splits = spark.newSession(), "spark.sql.files.minPartitionNum"
     with Dataset(session, data.folder).by_snapshot() as days:
