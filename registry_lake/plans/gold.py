Rebuild gold with one shuffle for classify_establishments

Symptom: classify_establishments shuffled 614 MB for 57 MB of input.
Evidence: The label join moved only 91 MB. The rest built the gold table to label against, shuffling whole rows by key and snapshot (274 MB) and again by key (250 MB).
Fix: rebuild_gold thins out hot keys and partitions by key once, so choosing survivors and patching them share a shuffle and a sort. Gold is still stored in full and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 765 s, shuffle 6.44 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.66 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2519 -> 2728 s, shuffle 38.98 -> 22.35 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 9.96 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 705 -> 176 MB; with hot keys, at 1 GB of input CPU 766 -> 809 s, shuffle 6.43 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.66 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -20,7 +20,7 @@ from registry_lake.operators.changes import (
     split_changes,
     upsert,
 )
-from registry_lake.operators.timeline import change_label, rebuild
+from registry_lake.operators.timeline import change_label, rebuild, thin_hot_keys
 from registry_lake.registry import ESTABLISHMENTS, MUNICIPALITIES, REGISTRY
 from registry_lake.sources.tables import Version
 from registry_lake.spec import TableSpec
@@ -106,9 +106,14 @@ def add_to_gold(lake: Lake, spec: TableSpec, snapshot: DataFrame) -> Version:
 
 
 def rebuild_gold(lake: Lake, spec: TableSpec, silver: DataFrame) -> Version:
-    """Replace gold with the outcome of many snapshots, in one write instead of one each."""
+    """Replace gold with the outcome of many snapshots, in one write instead of one each.
+
+    Every column is stored, so whole rows have to move. Partitioned by key beforehand, they move
+    once, and :func:`rebuild` needs neither of its own shuffles.
+    """
     gold = lake.gold(spec)
-    return gold.publish(replace(gold.stage(rebuild(silver, spec.key)), starts_over=True))
+    by_key = thin_hot_keys(silver, spec.key).repartition(*spec.key)
+    return gold.publish(replace(gold.stage(rebuild(by_key, spec.key)), starts_over=True))
 
 
 def count_changes(silver: DataFrame, spec: TableSpec) -> DataFrame:

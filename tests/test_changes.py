@@ -30,7 +30,7 @@ from registry_lake.operators.changes import (
     upsert,
 )
 from registry_lake.operators.timeline import rebuild
-from registry_lake.plans.gold import add_to_gold, load_snapshot
+from registry_lake.plans.gold import add_to_gold, load_snapshot, rebuild_gold
 from registry_lake.plans.history import OutOfOrder, add_to_history, rebuild_history, sync_mirror
 from registry_lake.sources.literals import literal_rows
 from tests import by_hand
@@ -161,6 +161,18 @@ def test_gold_can_become_bucketed_and_then_stays_so(spark, lake):
     assert_same_rows(lake.gold(THINGS).read(), rebuild(silver, KEY))
 
 
+def test_rebuilt_gold_patches_drops_repeats_and_keeps_a_null_key_per_snapshot(spark, lake):
+    assert rebuild_gold(lake, THINGS, series(spark)).facts["rows_written"] == 0
+    first = [("1", "A", "X"), ("1", "A", "X"), ("", None, None), (None, "A", "X"), (None, "A", "X")]
+    rebuild_gold(lake, THINGS, series(spark, first, [("1", "B", None), (None, "B", None)]))
+    assert tuples(lake.gold(THINGS).read(), "id", "a", "b", UPDATED_AT, LAST_SEEN) == [
+        ("", None, None, None, T1),
+        ("1", "B", "X", T2, T2),
+        (None, "A", "X", None, T1),
+        (None, "B", None, None, T2),
+    ]
+
+
 def test_additions_leave_the_stored_files_alone(lake, snapshot, target):
     lake.gold(THINGS).overwrite(target)
     before = set(lake.read_gold(THINGS).inputFiles())

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from registry_lake.columns import HASH, SNAPSHOT
 from registry_lake.operators.changes import deduplicate
 from registry_lake.operators.history import extend_history
-from registry_lake.operators.timeline import thin_hot_keys
+from registry_lake.operators.timeline import rebuild, thin_hot_keys
+from registry_lake.plans.gold import rebuild_gold
+from registry_lake.sources.tables import Table
 from tests.compare import assert_same_rows, tuples
-from tests.test_changes import DAYS, KEY, series
+from tests.test_changes import DAYS, KEY, THINGS, series
 
 N_KEYS = 2000
 
@@ -44,3 +46,18 @@ def test_a_history_thins_out_hot_keys_before_they_meet_in_one_task(capsys, crowd
     assert history.count() == N_KEYS + len(DAYS) + 1
     greatest = crowded.where("id = 'VARIED'").groupBy(SNAPSHOT).agg(F.max(HASH))
     assert tuples(history.where("id = 'VARIED'"), "valid_from", HASH) == tuples(greatest)
+
+
+def test_stored_gold_thins_out_hot_keys_too(capsys, monkeypatch, lake, crowded):
+    stage = Table.stage
+
+    def explained(table, rows, **options):
+        if table.path == lake.gold(THINGS).path:
+            rows.explain()
+        return stage(table, rows, **options)
+
+    monkeypatch.setattr(Table, "stage", explained)
+    version = rebuild_gold(lake, THINGS, crowded)
+    assert "row_number(), 1, Partial" in capsys.readouterr().out
+    assert version.facts["rows_written"] == N_KEYS + 2 + len(DAYS)
+    assert_same_rows(lake.gold(THINGS).read(), rebuild(crowded, KEY))

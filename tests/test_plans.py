@@ -12,7 +12,7 @@ from registry_lake.operators.history import extend_history
 from registry_lake.operators.timeline import FEW_ROWS, rebuild, survivors
 from registry_lake.plans.files import file_routing
 from registry_lake.plans.gold import load_snapshot
-from registry_lake.plans.labels import label_against
+from registry_lake.plans.labels import classify_establishments, label_against
 from registry_lake.quality.records import judge_tax_ids
 from registry_lake.reports.activities import unfold_activities
 from registry_lake.reports.companies import find_shared_addresses, summarize_companies
@@ -22,6 +22,7 @@ from registry_lake.reports.states import tabulate_statuses
 from registry_lake.reports.stored import REPORTS, StoredGold
 from registry_lake.sources.landing import LandingFolder
 from registry_lake.sources.scratch import materialize
+from registry_lake.sources.tables import Table
 from tests.samples import DAYS, delivered, establishment, write_tables
 
 KEY = ESTABLISHMENTS.key
@@ -93,6 +94,19 @@ def test_labelling_reads_only_the_keys_and_hashes_of_gold(plan, data, loaded):
     assert {*KEY, HASH} in columns_read(plan(labelled))
 
 
+def test_the_gold_to_label_against_takes_one_shuffle_and_one_sort(plan, data, lake, monkeypatch):
+    staged, stage = {}, Table.stage
+
+    def recorded(table, rows, **options):
+        staged[table.path] = rows
+        return stage(table, rows, **options)
+
+    monkeypatch.setattr(Table, "stage", recorded)
+    classify_establishments(data.spark, data.folder, lake.root)
+    text = plan(staged[lake.gold(ESTABLISHMENTS).path])
+    assert (steps(text, "Exchange"), steps(text, "Sort")) == (1, 1)
+
+
 def test_an_upsert_thins_out_hot_keys_and_shuffles_each_side_once(plan, data, loaded):
     text = plan(upsert(loaded.read_gold(ESTABLISHMENTS), data.silver().drop(SNAPSHOT), KEY))
     assert steps(text, "Exchange") == 2
